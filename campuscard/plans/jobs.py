@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from campuscard.operators import accounts as acct
 from campuscard.operators import classifier, clustering, dimensions, joins, merchants, quality
-from campuscard.operators import similarity, spending, visits
+from campuscard.operators import similarity, spending, splitting, visits
+from campuscard.plans import reports
 from campuscard.session import join_path, new_output_dir
-from campuscard.sources import sinks
-from campuscard.sources.tables import read_accounts, read_merchants, read_trades
+from campuscard.sources import landing, positional, sinks
+from campuscard.sources.tables import read_accounts, read_landing_lines, read_merchants, read_trades
 
 
 def _inputs(spark: SparkSession, folder: str):
@@ -215,3 +216,133 @@ def cohort_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted cohort of every student from their shopping."""
     a, _, t = _inputs(spark, folder)
     return classifier.cohort_classifier(a, t)
+
+
+# --------------------------------------------------------------------------
+# raw export lines: reports, loaders, quarantines and shape splits
+
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_landing_lines(spark, folder)
+
+
+def _report(job: str, spark: SparkSession, folder: str) -> DataFrame:
+    return getattr(reports, job)(_lines(spark, folder), new_output_dir(spark, job))
+
+
+def student_headcount_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Account-file lines per degree and gender label, written as a TSV report."""
+    return _report("student_headcount_report", spark, folder)
+
+
+def hourly_revenue_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per hour from the hour-split files of batches 1..7, hours 1..22."""
+    return _report("hourly_revenue_report", spark, folder)
+
+
+def account_hour_ledger_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-hour ledger of account profiles and purchase lines, one folder per hour."""
+    return _report("account_hour_ledger_report", spark, folder)
+
+
+def cohort_hourly_spend_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases and spend per hour and cohort from the raw files."""
+    return _report("cohort_hourly_spend_report", spark, folder)
+
+
+def cohort_quota_sample_file(spark: SparkSession, folder: str) -> DataFrame:
+    """The quota sample of the account files, written as the selected lines."""
+    return _report("cohort_quota_sample_file", spark, folder)
+
+
+def student_merchant_visit_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases per student and merchant over the raw trade files."""
+    return _report("student_merchant_visit_report", spark, folder)
+
+
+def sampled_visit_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw-file visit counts of the sampled students."""
+    return _report("sampled_visit_report", spark, folder)
+
+
+def merchant_directory_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw merchant file listed zone by zone."""
+    return _report("merchant_directory_report", spark, folder)
+
+
+def merchant_revenue_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per merchant from the mixed trade folder."""
+    return _report("merchant_revenue_report", spark, folder)
+
+
+def merchant_hourly_revenue_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per merchant and hour from the raw merchant and hour-split files."""
+    return _report("merchant_hourly_revenue_report", spark, folder)
+
+
+def student_distance_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Distances between the sampled students' raw-file visit vectors."""
+    return _report("student_distance_report", spark, folder)
+
+
+def merchant_ranking_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Merchants of the mixed trade folder ranked by revenue."""
+    return _report("merchant_ranking_report", spark, folder)
+
+
+def load_account_file(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("load_account_file", spark, folder)
+
+
+def load_merchant_file(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("load_merchant_file", spark, folder)
+
+
+def load_trade_files(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("load_trade_files", spark, folder)
+
+
+def scan_hourly_files(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("scan_hourly_files", spark, folder)
+
+
+def account_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.account_line_quarantine(_lines(spark, folder))
+
+
+def hourly_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.hourly_line_quarantine(_lines(spark, folder))
+
+
+def trade_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.trade_line_quarantine(_lines(spark, folder))
+
+
+def merchant_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.merchant_line_quarantine(_lines(spark, folder))
+
+
+def parse_positional_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Account lines cut at fixed character offsets; malformed lines quarantined."""
+    checked = positional.checked_positional_accounts(_lines(spark, folder))
+    sinks.write_table(landing.quarantined(checked), join_path(new_output_dir(spark, "positional"), "quarantine"))
+    return positional.parse_positional_accounts(checked)
+
+
+def parse_positional_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Hour-split lines cut at width-dependent offsets; malformed lines quarantined."""
+    checked = positional.checked_positional_hourly(_lines(spark, folder))
+    sinks.write_table(landing.quarantined(checked), join_path(new_output_dir(spark, "positional"), "quarantine"))
+    return positional.parse_positional_hourly(checked)
+
+
+def split_hourly_and_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    return splitting.split_hourly_and_accounts(_lines(spark, folder))
+
+
+def split_merchants_and_trades(spark: SparkSession, folder: str) -> DataFrame:
+    return splitting.split_merchants_and_trades(_lines(spark, folder))
+
+
+def split_merchants_and_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    return splitting.split_merchants_and_hourly(_lines(spark, folder))

@@ -176,8 +176,16 @@ def checked_hourly_lines(lines: DataFrame, batches=None, hours=None,
     return check(prepare(hourly_files(lines, batches, hours), strip_bom), hourly_rules())
 
 
-def checked_trade_lines(lines: DataFrame, strip_bom: bool = True) -> DataFrame:
-    return check(prepare(trade_files(lines), strip_bom), trade_rules())
+def checked_trade_lines(lines: DataFrame, strip_bom: bool = True,
+                        require_batch: bool = True) -> DataFrame:
+    """Trade lines, checked.  ``require_batch`` keeps only ``tradejia/<batch>/<file>``;
+    without it every file under ``tradejia/`` is read (its batch may be null)."""
+    if require_batch:
+        files = trade_files(lines)
+    else:
+        files = (under(lines, TRADE_PREFIX)
+                 .withColumn("file_batch", F.regexp_extract("path", TRADE_FILE, 1).try_cast("int")))
+    return check(prepare(files, strip_bom), trade_rules())
 
 
 def checked_merchant_lines(lines: DataFrame, strip_bom: bool = True,

@@ -18,9 +18,9 @@ def _cut(s: Column, start: int | Column, end: int | Column | None = None) -> Col
     """Characters [start, end) of ``s``; to the end when ``end`` is None."""
     start_col = F.lit(start) if isinstance(start, int) else start
     if end is None:
-        return F.substring(s, start_col + 1, F.lit(1 << 30))
+        return s.substr(start_col + 1, F.lit(1 << 30))
     end_col = F.lit(end) if isinstance(end, int) else end
-    return F.substring(s, start_col + 1, end_col - start_col)
+    return s.substr(start_col + 1, end_col - start_col)
 
 
 def checked_positional_accounts(lines: DataFrame) -> DataFrame:
@@ -54,23 +54,35 @@ def checked_positional_hourly(lines: DataFrame) -> DataFrame:
     [9+d,16+d), zone [17+d,20+d), amount from 20+d (21+d for a three-digit
     zone).  Pieces are trimmed like Java's ``trim``.  Reasons: 'hour' (not
     0-23), 'zone_id', 'amount' (not integers).
+
+    The hour is two-digit exactly when its two characters are a digit 1-9 and
+    a digit, so ``d`` is read from the line itself; every piece then depends
+    on the line and at most one earlier piece, which keeps the generated code
+    small.
     """
     s = F.col("clean")
-    hour_txt = strip_control(_cut(s, 0, 2))
-    hour = F.when(is_int_text(hour_txt), hour_txt.try_cast("int"))
-    d = F.when(hour >= 10, F.lit(1)).otherwise(F.lit(0))
-    zone_txt = strip_control(_cut(s, F.lit(17) + d, F.lit(20) + d))
-    zone = F.when(is_int_text(zone_txt), zone_txt.try_cast("int"))
-    amount_start = F.when(zone < 100, F.lit(20) + d).otherwise(F.lit(21) + d)
-    amount_txt = strip_control(_cut(s, amount_start))
+    two_digit = s.substr(1, 2).rlike("^[1-9][0-9]\\z")
+    shift = F.when(two_digit, F.lit(1)).otherwise(F.lit(0))
+
+    def piece(start: int, length: int) -> Column:
+        return F.when(two_digit, strip_control(s.substr(start + 2, length))).otherwise(
+            strip_control(s.substr(start + 1, length)))
+
+    integer = "^[+-]?[0-9]+\\z"
+    hour_txt = strip_control(s.substr(1, 2))
+    zone_txt = F.col("_zone_txt")
+    wide = F.when(F.col("zone_id") >= 100, F.lit(1)).otherwise(F.lit(0))
     return (under(lines, HOURLY_PREFIX)
             .withColumn("clean", clean_line("line", strip_bom=False))
             .where(F.col("clean") != "")
-            .withColumn("hour", hour)
-            .withColumn("account_id", strip_control(_cut(s, F.lit(2) + d, F.lit(8) + d)))
-            .withColumn("merchant_id", strip_control(_cut(s, F.lit(9) + d, F.lit(16) + d)))
-            .withColumn("zone_id", zone)
-            .withColumn("amount_txt", amount_txt)
+            .select("*",
+                    F.when(hour_txt.rlike(integer), hour_txt.try_cast("int")).alias("hour"),
+                    piece(2, 6).alias("account_id"),
+                    piece(9, 7).alias("merchant_id"),
+                    piece(17, 3).alias("_zone_txt"),
+                    shift.alias("_d"))
+            .withColumn("zone_id", F.when(zone_txt.rlike(integer), zone_txt.try_cast("int")))
+            .withColumn("amount_txt", strip_control(s.substr(F.lit(21) + F.col("_d") + wide, F.lit(1 << 30))))
             .withColumn("reason", first_failure([
                 ("hour", F.col("hour").between(0, 23)),
                 ("zone_id", F.col("zone_id").isNotNull()),
