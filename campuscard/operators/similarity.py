@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from campuscard.operators.ordering import with_position
+from campuscard.session import shared_dir, ship_package
 
 NEIGHBOUR_SCHEMA = T.StructType([
     T.StructField("account_id", T.StringType()),
@@ -85,7 +86,9 @@ def _dense(slots: pd.Series, counts: pd.Series, columns: dict[int, int]) -> np.n
 def _tile_kernel(k: int):
     def kernel(queries: pd.DataFrame, refs: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or refs.empty:
-            return pd.DataFrame({"account_id": [], "neighbour_id": [], "dist_sq": []})
+            return pd.DataFrame({"account_id": pd.Series([], dtype=object),
+                                 "neighbour_id": pd.Series([], dtype=object),
+                                 "dist_sq": pd.Series([], dtype=np.int64)})
         refs = refs.sort_values("account_id", kind="stable").reset_index(drop=True)
         used = sorted({int(x) for s in pd.concat([queries["slots"], refs["slots"]]) for x in s})
         columns = {slot: j for j, slot in enumerate(used)}
@@ -106,7 +109,6 @@ def _tile_kernel(k: int):
         keep = min(k, len(ref_ids))
         # Columns are in id order, so a stable sort orders ties by neighbour id.
         order = np.argsort(dist, axis=1, kind="stable")[:, :keep]
-        rows, owners, nbrs, dists = [], [], [], []
         picked = np.take_along_axis(dist, order, axis=1)
         valid = picked != big
         owners = np.repeat(q_ids, keep).reshape(len(q_ids), keep)[valid]
@@ -135,6 +137,7 @@ def _tiled_neighbours(tiled: DataFrame, pairs_of, k: int) -> DataFrame:
     refs = tiled.select("*", F.explode(pairs_of(F.col("tile"))).alias("partner"))
     refs = refs.select("account_id", "slots", "counts", "norm_sq",
                        F.col("partner").alias("q_tile"), F.col("tile").alias("r_tile"))
+    ship_package(tiled.sparkSession)
     candidates = (queries.groupBy("q_tile", "r_tile")
                   .cogroup(refs.groupBy("q_tile", "r_tile"))
                   .applyInPandas(_tile_kernel(k), NEIGHBOUR_SCHEMA))
@@ -147,6 +150,7 @@ def nearest_neighbours(long_counts: DataFrame, k: int = 10, tile_rows: int = 204
     ``long_counts`` holds (account_id, idx, visits).  Returns (account_id,
     rank, neighbour_id, dist_sq) with min(k, students - 1) rows per student.
     """
+    shared_dir(long_counts.sparkSession)
     vectors = sparse_vectors(long_counts).checkpoint(eager=True)
     n = vectors.count()
     tiles = max(1, math.ceil(n / tile_rows))
@@ -165,14 +169,12 @@ def approximate_neighbours(long_counts: DataFrame, k: int = 10, tile_rows: int =
     """
     vectors = sparse_vectors(long_counts)
     ranked = with_position(vectors, [F.col("norm_sq").asc(), F.col("account_id").asc()], "pos", start=0)
-    tiled = ranked.withColumn("tile", F.floor(F.col("pos") / F.lit(tile_rows)).cast("int")).drop("pos")
-    last = tiled.agg(F.max("tile").alias("_last"))
-    tiled = tiled.join(F.broadcast(last))
+    tiled = (ranked.withColumn("tile", F.floor(F.col("pos") / F.lit(tile_rows)).cast("int")).drop("pos")
+             .checkpoint(eager=True))
 
     def partners(tile):
-        lo = F.greatest(tile - reach, F.lit(0))
-        hi = F.least(tile + reach, F.col("_last"))
-        return F.sequence(lo, hi)
+        # Tiles past the last one simply have no members; their groups are empty.
+        return F.sequence(F.greatest(tile - reach, F.lit(0)), tile + reach)
 
     best = _tiled_neighbours(tiled, partners, k)
     return best.select("account_id", "neighbour_id", "dist_sq")

@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from campuscard.operators import accounts as acct
 from campuscard.operators import classifier, clustering, dimensions, joins, merchants, quality
 from campuscard.operators import similarity, spending, splitting, visits
-from campuscard.plans import reports
+from campuscard.plans import exports, reports
 from campuscard.session import join_path, new_output_dir
 from campuscard.sources import landing, positional, sinks
+from campuscard.streaming import incremental
+from campuscard.streaming import jobs as stream_jobs
 from campuscard.sources.tables import read_accounts, read_landing_lines, read_merchants, read_trades
 
 
@@ -346,3 +348,63 @@ def split_merchants_and_trades(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_merchants_and_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return splitting.split_merchants_and_hourly(_lines(spark, folder))
+
+
+# --------------------------------------------------------------------------
+# exports, incremental loads and streams
+
+
+def hour_partition_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases written to batch/hour folders, read back."""
+    out = new_output_dir(spark, "hour_partition_export")
+    return exports.export_by_hour(read_trades(spark, folder), join_path(out, "table"), join_path(out, "quarantine"))
+
+
+def tsv_report_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly revenue written as one text folder per hour, read back as lines."""
+    out = new_output_dir(spark, "tsv_report_write")
+    return exports.write_hourly_revenue_report(read_trades(spark, folder), join_path(out, "report"))
+
+
+def incremental_batch_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly revenue folded in batch by batch; the last batch is loaded twice to show
+    that a repeated load changes nothing."""
+    trades = read_trades(spark, folder)
+    root = join_path(new_output_dir(spark, "incremental_batch_revenue"), "totals")
+    incremental.incremental_batch_revenue(spark, trades, root)
+    return incremental.incremental_batch_revenue(spark, trades, root)
+
+
+TRADE_FILES = "card_trades.parquet"
+
+
+def streaming_hourly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly revenue kept by a stream over the purchase files."""
+    return stream_jobs.streaming_hourly_revenue(spark, folder,
+                                                new_output_dir(spark, "streaming_hourly_revenue"), file_glob=TRADE_FILES)
+
+
+def streaming_merchant_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Merchant revenue kept by a stream joined to the static merchant table."""
+    return stream_jobs.streaming_merchant_revenue(spark, folder, read_merchants(spark, folder),
+                                                  new_output_dir(spark, "streaming_merchant_revenue"), file_glob=TRADE_FILES)
+
+
+def streaming_cohort_hourly_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Cohort spend per hour kept by a stream joined to the static account table."""
+    return stream_jobs.streaming_cohort_hourly_spend(spark, folder, read_accounts(spark, folder),
+                                                     new_output_dir(spark, "streaming_cohort_hourly_spend"),
+                                                     file_glob=TRADE_FILES)
+
+
+def streaming_hour_partition_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Arriving purchases landed exactly once in the batch/hour table."""
+    return stream_jobs.streaming_hour_partition_ingest(spark, folder,
+                                                       new_output_dir(spark, "streaming_hour_partition_ingest"),
+                                                       file_glob=TRADE_FILES)
+
+
+def visit_count_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Visit counts merged micro-batch by micro-batch into a keyed table."""
+    return stream_jobs.visit_count_upsert(spark, folder, new_output_dir(spark, "visit_count_upsert"),
+                                      file_glob=TRADE_FILES)

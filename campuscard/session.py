@@ -80,3 +80,31 @@ def join_path(root: str, *parts: str) -> str:
     for part in parts:
         out = f"{out}/{part.strip('/')}"
     return out
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per session).
+
+    Python tasks (pandas UDFs) unpickle functions by module reference, so the
+    workers need the package.  When it is not installed on the cluster, a zip
+    of it is written to the shared folder and added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_campuscard_shipped", False):
+        return
+    import os
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = join_path(shared_dir(spark), "campuscard-py", uuid.uuid4().hex)
+    local_target = target[len("file:"):] if target.startswith("file:") else target
+    if "://" in local_target:
+        staging = tempfile.mkdtemp(prefix="campuscard-zip-")
+        archive = shutil.make_archive(os.path.join(staging, "campuscard"), "zip",
+                                      os.path.dirname(package_dir), os.path.basename(package_dir))
+    else:
+        os.makedirs(local_target, exist_ok=True)
+        archive = shutil.make_archive(os.path.join(local_target, "campuscard"), "zip",
+                                      os.path.dirname(package_dir), os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    sc._campuscard_shipped = True

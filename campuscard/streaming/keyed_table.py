@@ -1,0 +1,105 @@
+"""A keyed table that takes idempotent merges, stored as parquet versions.
+
+Structured Streaming's ``foreachBatch`` may run a micro-batch again after a
+failure, and batch loads get rerun by hand.  Both are safe when every merge
+carries a *tag* (the micro-batch id, the export batch number) and the table
+remembers which tags it has merged:
+
+* ``<root>/versions/v=<n>/`` holds complete versions of the table;
+* ``<root>/commits/`` holds one small parquet file per merge, (tag, version).
+
+A merge reads the latest committed version, combines it with the new rows,
+writes the next version and only then appends its commit.  A crash before the
+commit leaves an uncommitted version folder that the retry overwrites; a merge
+whose tag is already committed does nothing.  Readers only ever see committed
+versions, so the table is always whole.
+
+Combining is a full outer join on the keys followed by either adding the
+value columns (``how="add"``, for counts and sums that arrive as deltas) or
+taking the new values (``how="replace"``, for totals emitted by a stateful
+stream).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from campuscard.session import join_path
+
+COMMIT_SCHEMA = T.StructType([
+    T.StructField("tag", T.StringType()),
+    T.StructField("version", T.LongType()),
+])
+
+
+class KeyedTable:
+    """A parquet table keyed by ``keys`` with numeric ``values``."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
+                 keys: Sequence[str], values: Sequence[str]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.keys = list(keys)
+        self.values = list(values)
+
+    @property
+    def _commits_path(self) -> str:
+        return join_path(self.root, "commits")
+
+    def _version_path(self, version: int) -> str:
+        return join_path(self.root, "versions", f"v={version}")
+
+    def commits(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commits_path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+
+    def _latest(self) -> tuple[int | None, set[str]]:
+        rows = self.commits().collect()
+        tags = {r["tag"] for r in rows}
+        version = max((r["version"] for r in rows), default=None)
+        return version, tags
+
+    def merged_tags(self) -> set[str]:
+        return self._latest()[1]
+
+    def current(self) -> DataFrame:
+        """The latest committed version (empty before the first merge)."""
+        version, _ = self._latest()
+        if version is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self._version_path(version))
+
+    def merge(self, rows: DataFrame, tag: str, how: str = "add") -> bool:
+        """Merge ``rows`` (keys and values) under ``tag``; False if already merged."""
+        version, tags = self._latest()
+        if tag in tags:
+            return False
+        new_version = 0 if version is None else version + 1
+        old = (self.spark.createDataFrame([], self.schema) if version is None
+               else self.spark.read.schema(self.schema).parquet(self._version_path(version)))
+        incoming = rows.select(*self.keys, *[F.col(v).alias(f"_new_{v}") for v in self.values],
+                               F.lit(True).alias("_incoming"))
+        joined = old.join(incoming, self.keys, "full")
+        out = []
+        for v in self.values:
+            new = F.col(f"_new_{v}")
+            if how == "add":
+                value = F.coalesce(F.col(v), F.lit(0)) + F.coalesce(new, F.lit(0))
+            elif how == "replace":
+                value = F.when(F.col("_incoming"), new).otherwise(F.col(v))
+            else:
+                raise ValueError(f"unknown merge: {how}")
+            out.append(value.cast(self.schema[v].dataType).alias(v))
+        merged = joined.select(*self.keys, *out)
+        merged.write.mode("overwrite").parquet(self._version_path(new_version))
+        commit = self.spark.createDataFrame([(tag, new_version)], COMMIT_SCHEMA)
+        commit.coalesce(1).write.mode("append").parquet(self._commits_path)
+        return True
