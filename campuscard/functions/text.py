@@ -22,10 +22,16 @@ def _col(c: str | Column) -> Column:
 
 
 def clean_line(line: str | Column = "line", strip_bom: bool = True) -> Column:
-    """The line without one trailing carriage return and, optionally, a leading BOM."""
-    out = F.regexp_replace(_col(line), "\r\\z", "")
+    """The line without one trailing carriage return and, optionally, a leading BOM.
+
+    Written with ``endswith`` and ``substr`` rather than regular expressions:
+    the rules of a line refer to its fields many times and Spark may inline
+    this expression into each reference, so it must be cheap.
+    """
+    c = _col(line)
+    out = F.when(c.endswith("\r"), c.substr(F.lit(1), F.length(c) - 1)).otherwise(c)
     if strip_bom:
-        out = F.regexp_replace(out, "^\\x{FEFF}", "")
+        out = F.when(out.startswith("\ufeff"), out.substr(F.lit(2), F.length(out))).otherwise(out)
     return out
 
 
@@ -36,7 +42,7 @@ def is_blank(clean: str | Column) -> Column:
 
 def split_fields(clean: str | Column) -> Column:
     """Tab-separated fields with trailing empty fields dropped, as Java splits."""
-    return F.split(F.regexp_replace(_col(clean), "\t+\\z", ""), "\t", -1)
+    return F.split(F.rtrim(_col(clean), F.lit("\t")), "\t", -1)
 
 
 def field_count(fields: str | Column) -> Column:
@@ -53,9 +59,13 @@ def last_field(fields: str | Column) -> Column:
     return F.get(f, F.size(f) - 1)
 
 
+# Every character up to U+0020: what Java's String.trim removes.
+CONTROL_AND_SPACE = "".join(chr(i) for i in range(0x21))
+
+
 def strip_control(c: str | Column) -> Column:
     """Remove leading and trailing characters up to U+0020, like Java's trim."""
-    return F.regexp_replace(_col(c), "^[\\x00-\\x20]+|[\\x00-\\x20]+\\z", "")
+    return F.trim(_col(c), F.lit(CONTROL_AND_SPACE))
 
 
 def is_digits(c: str | Column, n: int) -> Column:
@@ -66,10 +76,9 @@ def is_digits(c: str | Column, n: int) -> Column:
 def is_int_text(c: str | Column, min_len: int = 1, max_len: int | None = None) -> Column:
     """An optionally signed decimal that fits a 32-bit int, of the given length."""
     col = _col(c)
-    ok = col.rlike("^[+-]?[0-9]+\\z") & col.try_cast("int").isNotNull()
-    ok = ok & (F.length(col) >= min_len)
-    if max_len is not None:
-        ok = ok & (F.length(col) <= max_len)
+    upper = "" if max_len is None else str(max_len)
+    shape = f"^(?=.{{{min_len},{upper}}}\\z)[+-]?[0-9]+\\z" if (min_len > 1 or max_len) else "^[+-]?[0-9]+\\z"
+    ok = col.rlike(shape) & col.try_cast("int").isNotNull()
     return F.coalesce(ok, F.lit(False))
 
 
