@@ -1,127 +1,165 @@
 """Clustering students by visit-count vectors (Lloyd's k-means to a fixed point).
 
-Vectors stay in sparse long form, (account_id, idx, visits).  Each round:
-
-* distances to the k centres come from a join of the visits with the centre
-  coordinates on ``idx`` (the centres are k x merchants numbers, broadcast)
-  and ``|x|^2 - 2 x.c + |c|^2``;
-* every student takes its nearest centre, ties to the smaller cluster number;
-* centres become the means of their members, via a grouped sum.
-
-The loop stops when no student changes cluster, which is the fixed point the
-algorithm guarantees to reach (each round lowers the total squared distance
-or changes nothing).  A cluster left empty is re-seeded with the student
-farthest from its centre, so no cluster stays empty while there are at least
-k distinct vectors.  Only the centres (k x merchants numbers) and per-round
-counts travel to the driver.
+Vectors are kept sparse, one row per student with parallel ``slots`` and
+``counts`` arrays, and checkpointed once.  Each round is one Spark job:
+
+* ``mapInPandas`` assigns every student of an Arrow batch to its nearest
+  centre with numpy (the k centres, k x merchants numbers, travel with the
+  function); ties go to the smaller cluster number;
+* the assigned vectors are exploded and summed per (cluster, slot) as exact
+  integers, together with the cluster sizes -- a grouped aggregate that
+  combines map-side, so only k x merchants partial sums per task shuffle.
+
+Centres are those integer sums divided by the sizes.  The loop stops when a
+round reproduces exactly the sums and sizes of the centres it started from:
+then every centre is the mean of its members and every member is at a
+nearest centre, which is the fixed point Lloyd's algorithm always reaches.
+A cluster left empty is re-seeded with the student farthest from its centre,
+so no cluster stays empty while at least k distinct vectors exist.  Only the
+k x merchants sums and a few counts reach the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from campuscard.session import shared_dir
+from campuscard.operators.similarity import sparse_vectors
+from campuscard.session import shared_dir, ship_package
 
-CENTRE_SCHEMA = T.StructType([
+ASSIGNED_SCHEMA = T.StructType([
+    T.StructField("account_id", T.StringType()),
     T.StructField("cluster", T.IntegerType()),
-    T.StructField("idx", T.IntegerType()),
-    T.StructField("value", T.DoubleType()),
+    T.StructField("dist_sq", T.DoubleType()),
+    T.StructField("slots", T.ArrayType(T.IntegerType())),
+    T.StructField("counts", T.ArrayType(T.LongType())),
 ])
 
 
-def _centres_frame(spark: SparkSession, centres: dict[int, dict[int, float]]) -> DataFrame:
-    rows = [(c, i, float(v)) for c, coords in centres.items() for i, v in coords.items() if v != 0.0]
-    return spark.createDataFrame(rows, CENTRE_SCHEMA)
-
-
-def _assign(points: DataFrame, norms: DataFrame, centres: dict[int, dict[int, float]],
-            spark: SparkSession) -> DataFrame:
-    centre_df = _centres_frame(spark, centres)
-    centre_norm = {c: sum(v * v for v in coords.values()) for c, coords in centres.items()}
-    dots = (points.join(F.broadcast(centre_df), "idx")
-            .groupBy("account_id", "cluster")
-            .agg(F.sum(F.col("visits") * F.col("value")).alias("dot")))
-    norm_map = F.create_map(*[x for c, n in centre_norm.items() for x in (F.lit(c), F.lit(float(n)))])
-    every = norms.select("account_id", "norm_sq",
-                         F.explode(F.array(*[F.lit(c) for c in sorted(centres)])).alias("cluster"))
-    dist = (every.join(dots, ["account_id", "cluster"], "left")
-            .withColumn("dist_sq", F.col("norm_sq").cast("double")
-                        - 2 * F.coalesce("dot", F.lit(0.0))
-                        + F.try_element_at(norm_map, F.col("cluster"))))
-    best = dist.groupBy("account_id").agg(F.min(F.struct("dist_sq", "cluster")).alias("b"))
-    return best.select("account_id", F.col("b.cluster").alias("cluster"),
-                       F.greatest(F.col("b.dist_sq"), F.lit(0.0)).alias("dist_sq"))
-
-
-def _means(points: DataFrame, assignment: DataFrame) -> dict[int, dict[int, float]]:
-    sizes = assignment.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
-    sums = (points.join(assignment.select("account_id", "cluster"), "account_id")
-            .groupBy("cluster", "idx").agg(F.sum("visits").alias("total"))
-            .join(sizes, "cluster")
-            .select("cluster", "idx", (F.col("total") / F.col("size")).alias("value")))
-    out: dict[int, dict[int, float]] = {}
-    for row in sums.collect():
-        out.setdefault(int(row["cluster"]), {})[int(row["idx"])] = float(row["value"])
-    for row in sizes.collect():
-        out.setdefault(int(row["cluster"]), {})
-    return out
-
-
-def _initial_centres(points: DataFrame, k: int) -> dict[int, dict[int, float]]:
-    """k distinct vectors, chosen by a hash of their content (deterministic)."""
-    vectors = (points.groupBy("account_id")
-               .agg(F.sort_array(F.collect_list(F.struct("idx", "visits"))).alias("entries")))
-    distinct = vectors.groupBy("entries").agg(F.min("account_id").alias("account_id"))
-    chosen = distinct.orderBy(F.xxhash64("entries"), "account_id").limit(k).collect()
-    return {c: {int(e["idx"]): float(e["visits"]) for e in row["entries"]} for c, row in enumerate(chosen)}
-
-
-def kmeans_fixed_point(long_counts: DataFrame, k: int = 6, max_rounds: int = 1000) -> DataFrame:
+def _assigner(centres: np.ndarray):
+    """A mapInPandas function assigning sparse vectors to the nearest of ``centres``."""
+    centre_norms = (centres * centres).sum(axis=1)
+    width = centres.shape[1]
+
+    def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            n = len(pdf)
+            dense = np.zeros((n, width), dtype=np.float64)
+            for row, (slots, counts) in enumerate(zip(pdf["slots"], pdf["counts"])):
+                if len(slots):
+                    dense[row, np.asarray(slots, dtype=np.int64)] = np.asarray(counts, dtype=np.float64)
+            norms = (dense * dense).sum(axis=1)
+            dist = norms[:, None] - 2.0 * (dense @ centres.T) + centre_norms[None, :]
+            best = np.argmin(dist, axis=1)  # first minimum: ties go to the smaller cluster
+            yield pd.DataFrame({
+                "account_id": pdf["account_id"],
+                "cluster": best.astype(np.int32),
+                "dist_sq": np.maximum(dist[np.arange(n), best], 0.0),
+                "slots": pdf["slots"],
+                "counts": pdf["counts"],
+            })
+    return assign
+
+
+def _round_stats(assigned: DataFrame) -> tuple[dict[int, int], dict[tuple[int, int], int]]:
+    """Cluster sizes and exact per-(cluster, slot) sums of an assignment, in one job."""
+    entries = assigned.select("cluster", F.explode(F.arrays_zip("slots", "counts")).alias("e"))
+    sums = entries.groupBy("cluster", F.col("e.slots").alias("slot")).agg(F.sum("e.counts").alias("total"))
+    sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("total")).withColumn("slot", F.lit(-1))
+    sizes_out: dict[int, int] = {}
+    sums_out: dict[tuple[int, int], int] = {}
+    for row in sums.unionByName(sizes).collect():
+        if row["slot"] == -1:
+            sizes_out[int(row["cluster"])] = int(row["total"])
+        else:
+            sums_out[(int(row["cluster"]), int(row["slot"]))] = int(row["total"])
+    return sizes_out, sums_out
+
+
+def _centres_from(sizes: dict[int, int], sums: dict[tuple[int, int], int], previous: np.ndarray) -> np.ndarray:
+    centres = previous.copy()
+    for c in range(previous.shape[0]):
+        if sizes.get(c, 0):
+            centres[c, :] = 0.0
+    for (c, slot), total in sums.items():
+        centres[c, slot] = total / sizes[c]
+    return centres
+
+
+def _seed(vectors: DataFrame, k: int, width: int) -> np.ndarray:
+    """k-means++ seeding, made deterministic.
+
+    The first centre is the student with the smallest id hash; each next one
+    is drawn with probability proportional to its squared distance from the
+    centres chosen so far, using a hash of the student id as the random
+    number (the largest ``log(u) / d`` wins, a weighted draw).  Only students
+    at a positive distance qualify, so the centres are distinct vectors; fewer
+    than k come back when fewer distinct vectors exist.
+    """
+    def dense(row) -> np.ndarray:
+        out = np.zeros(width, dtype=np.float64)
+        out[list(row["slots"])] = list(row["counts"])
+        return out
+
+    first = vectors.orderBy(F.xxhash64("account_id"), "account_id").limit(1).collect()
+    if not first:
+        return np.zeros((0, width))
+    centres = [dense(first[0])]
+    for j in range(1, k):
+        scored = vectors.mapInPandas(_assigner(np.stack(centres)), ASSIGNED_SCHEMA)
+        uniform = (F.pmod(F.xxhash64("account_id", F.lit(j)), F.lit(1 << 31)) + 1) / F.lit(float((1 << 31) + 1))
+        pick = (scored.where(F.col("dist_sq") > 0)
+                .withColumn("_key", F.log(uniform) / F.col("dist_sq"))
+                .orderBy(F.col("_key").desc(), "account_id")
+                .limit(1).collect())
+        if not pick:
+            break
+        centres.append(dense(pick[0]))
+    return np.stack(centres)
+
+
+def kmeans_fixed_point(long_counts: DataFrame, k: int = 6, max_rounds: int = 500) -> DataFrame:
     """Assign every student to one of ``k`` clusters at a k-means fixed point.
 
-    ``long_counts`` holds (account_id, idx, visits) with visits > 0.
-    Returns (account_id, cluster, dist_sq) where dist_sq is the squared
-    distance to the student's cluster centre.
+    ``long_counts`` holds (account_id, idx, visits) with visits > 0 and idx
+    in 0..n-1.  Returns (account_id, cluster, dist_sq), dist_sq being the
+    squared distance to the student's cluster centre.
     """
     spark = long_counts.sparkSession
     shared_dir(spark)
-    points = long_counts.select("account_id", F.col("idx").cast("int").alias("idx"),
-                                F.col("visits").cast("double").alias("visits")).checkpoint(eager=True)
-    norms = (points.groupBy("account_id")
-             .agg(F.sum(F.col("visits") * F.col("visits")).alias("norm_sq"))
-             .checkpoint(eager=True))
-    centres = _initial_centres(points, k)
-    if not centres:
+    ship_package(spark)
+    vectors = (sparse_vectors(long_counts).select("account_id", "slots", "counts")
+               .checkpoint(eager=True))
+    width_row = vectors.agg(F.max(F.array_max("slots")).alias("m")).collect()[0]
+    width = 0 if width_row["m"] is None else int(width_row["m"]) + 1
+    centres = _seed(vectors, k, max(width, 1))
+    n_distinct = centres.shape[0]
+    if n_distinct == 0:
         return spark.createDataFrame([], "account_id string, cluster int, dist_sq double")
-    n_distinct = len(centres)
-    previous = None
+
+    def assign(current: np.ndarray) -> DataFrame:
+        return vectors.mapInPandas(_assigner(current), ASSIGNED_SCHEMA)
+
     for _ in range(max_rounds):
-        assignment = _assign(points, norms, centres, spark).checkpoint(eager=True)
-        sizes = {int(r["cluster"]): int(r["n"]) for r in
-                 assignment.groupBy("cluster").agg(F.count(F.lit(1)).alias("n")).collect()}
-        empty = [c for c in centres if sizes.get(c, 0) == 0]
+        assigned = assign(centres)
+        sizes, sums = _round_stats(assigned)
+        empty = [c for c in range(centres.shape[0]) if sizes.get(c, 0) == 0]
         if empty and n_distinct >= k:
-            # Re-seed each empty cluster with a far-away student of a cluster
-            # that has more than one distinct vector.
-            far = (assignment.join(points, "account_id")
-                   .groupBy("account_id", "dist_sq").agg(
-                       F.sort_array(F.collect_list(F.struct("idx", "visits"))).alias("entries"))
-                   .where(F.col("dist_sq") > 0)
+            far = (assigned.where(F.col("dist_sq") > 0)
                    .orderBy(F.col("dist_sq").desc(), "account_id")
                    .limit(len(empty)).collect())
             if far:
                 for c, row in zip(empty, far):
-                    centres[c] = {int(e["idx"]): float(e["visits"]) for e in row["entries"]}
-                previous = None
+                    centres[c, :] = 0.0
+                    centres[c, list(row["slots"])] = list(row["counts"])
                 continue
-        if previous is not None:
-            changed = (assignment.alias("a").join(previous.alias("p"), "account_id")
-                       .where(F.col("a.cluster") != F.col("p.cluster")).count())
-            if changed == 0:
-                return assignment
-        means = _means(points, assignment)
-        centres = {c: means.get(c, centres[c]) for c in centres}
-        previous = assignment
-    return assignment
+        updated = _centres_from(sizes, sums, centres)
+        if np.array_equal(updated, centres):
+            return assigned.select("account_id", "cluster", "dist_sq")
+        centres = updated
+    return assign(centres).select("account_id", "cluster", "dist_sq")
