@@ -159,22 +159,45 @@ def nearest_neighbours(long_counts: DataFrame, k: int = 10, tile_rows: int = 204
     return _tiled_neighbours(tiled, lambda _t: every_tile, k)
 
 
-def approximate_neighbours(long_counts: DataFrame, k: int = 10, tile_rows: int = 2048,
-                           reach: int = 1) -> DataFrame:
-    """Approximate k nearest students: each tile meets its ``reach`` neighbours in norm order.
+def _projection(j: int) -> F.Column:
+    """A pseudo-random projection of a sparse vector: sum of counts times a weight
+    in [-1, 1] hashed from (slot, j).  j = 0 is the vector's squared norm."""
+    if j == 0:
+        return F.col("norm_sq").cast("double")
+    return F.aggregate(
+        F.arrays_zip("slots", "counts"), F.lit(0.0),
+        lambda acc, e: acc + e["counts"] * ((F.pmod(F.xxhash64(e["slots"], F.lit(j)), F.lit(2001)) - 1000) / 1000.0))
+
 
-    Returns (account_id, neighbour_id, dist_sq); distances of reported pairs
-    are exact.  When all students fit in ``reach * 2 + 1`` tiles the answer
-    is exact.
+def approximate_neighbours(long_counts: DataFrame, k: int = 10, tile_rows: int = 2048,
+                           reach: int = 1, orderings: int = 4) -> DataFrame:
+    """Approximate k nearest students from a few one-dimensional orderings.
+
+    Students are ordered by their squared norm and by ``orderings - 1``
+    pseudo-random projections; in each ordering they are cut into tiles of
+    ``tile_rows`` and every tile meets its ``reach`` neighbours on both sides.
+    Near vectors have near norms and near projections, so a true neighbour is
+    missed only if it falls outside the window in every ordering.  The
+    candidates of all orderings are merged and the best k kept.  Returns
+    (account_id, neighbour_id, dist_sq) with exact distances; when all students
+    fit in ``2 * reach + 1`` tiles the answer is exact.
     """
-    vectors = sparse_vectors(long_counts)
-    ranked = with_position(vectors, [F.col("norm_sq").asc(), F.col("account_id").asc()], "pos", start=0)
-    tiled = (ranked.withColumn("tile", F.floor(F.col("pos") / F.lit(tile_rows)).cast("int")).drop("pos")
-             .checkpoint(eager=True))
+    spark = long_counts.sparkSession
+    shared_dir(spark)
+    vectors = sparse_vectors(long_counts).checkpoint(eager=True)
 
     def partners(tile):
         # Tiles past the last one simply have no members; their groups are empty.
         return F.sequence(F.greatest(tile - reach, F.lit(0)), tile + reach)
 
-    best = _tiled_neighbours(tiled, partners, k)
+    candidates = None
+    for j in range(max(1, orderings)):
+        keyed = vectors.withColumn("_key", _projection(j))
+        ranked = with_position(keyed, [F.col("_key").asc(), F.col("account_id").asc()], "pos", start=0)
+        tiled = (ranked.withColumn("tile", F.floor(F.col("pos") / F.lit(tile_rows)).cast("int"))
+                 .drop("pos", "_key")
+                 .checkpoint(eager=True))
+        found = _tiled_neighbours(tiled, partners, k).select("account_id", "neighbour_id", "dist_sq")
+        candidates = found if candidates is None else candidates.unionByName(found)
+    best = _best_k(candidates.distinct(), k)
     return best.select("account_id", "neighbour_id", "dist_sq")

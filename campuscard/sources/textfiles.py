@@ -40,7 +40,8 @@ def read_text_lines(spark: SparkSession, root: str, pattern: str = "**") -> Data
 
     ``path`` is relative to ``root``; ``line_no`` counts from 1 in each file.
     Lines are split on ``\\n`` only, so a carriage return stays part of the
-    line for the cleaning rules to remove.
+    line for the cleaning rules to remove; the reader itself drops a UTF-8
+    byte-order mark at the very start of a file.
     """
     glob = f"{root.rstrip('/')}/{pattern}" if pattern else root
     raw = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", pattern == "**")
