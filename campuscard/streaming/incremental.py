@@ -21,7 +21,7 @@ from campuscard.streaming.keyed_table import KeyedTable
 
 
 def hourly_totals_table(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(spark, root, HOURLY_REVENUE_SCHEMA, ["hour"], ["revenue"])
+    return KeyedTable(spark, root, HOURLY_REVENUE_SCHEMA, ["hour"], ["revenue"], how="add")
 
 
 def fold_batch(trades: DataFrame, batch: int, table: KeyedTable,
@@ -30,7 +30,7 @@ def fold_batch(trades: DataFrame, batch: int, table: KeyedTable,
     if f"batch-{int(batch)}" in table.merged_tags():
         return False
     delta = hourly_revenue(trades.where(F.col("batch") == int(batch)), hours)
-    return table.merge(delta, f"batch-{int(batch)}", how="add")
+    return table.merge(delta, f"batch-{int(batch)}")
 
 
 def incremental_batch_revenue(spark: SparkSession, trades: DataFrame, root: str,

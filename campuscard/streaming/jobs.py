@@ -81,16 +81,16 @@ def _run(writer, available_now: bool) -> StreamingQuery:
     return query
 
 
-def _upsert(table: KeyedTable, how: str) -> Callable[[DataFrame, int], None]:
+def _upsert(table: KeyedTable) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, epoch_id: int) -> None:
-        table.merge(batch, f"epoch-{epoch_id}", how=how)
+        table.merge(batch, f"epoch-{epoch_id}")
     return write
 
 
 def _totals_query(totals: DataFrame, table: KeyedTable, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = (totals.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(_upsert(table, "replace")))
+              .foreachBatch(_upsert(table)))
     return _run(writer, available_now)
 
 
@@ -101,7 +101,8 @@ def streaming_hourly_revenue(spark: SparkSession, source: str, work_dir: str,
 
     Returns the stored totals: one row per hour with counted purchases.
     """
-    table = KeyedTable(spark, join_path(work_dir, "table"), HOURLY_REVENUE_SCHEMA, ["hour"], ["revenue"])
+    table = KeyedTable(spark, join_path(work_dir, "table"), HOURLY_REVENUE_SCHEMA, ["hour"], ["revenue"],
+                       how="replace")
     stream = read_trade_stream(spark, source, max_files_per_trigger, file_glob)
     totals = positive_zone_trades(stream, hours).groupBy("hour").agg(F.sum("amount").alias("revenue"))
     _totals_query(totals, table, join_path(work_dir, "checkpoint"), available_now)
@@ -113,7 +114,8 @@ def streaming_merchant_revenue(spark: SparkSession, source: str, merchants: Data
                                max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
     """Revenue per listed merchant, kept current as purchases arrive; 0 for idle merchants."""
     names = merchant_name_lookup(merchants)
-    table = KeyedTable(spark, join_path(work_dir, "table"), MERCHANT_REVENUE_SCHEMA, ["merchant_id"], ["revenue"])
+    table = KeyedTable(spark, join_path(work_dir, "table"), MERCHANT_REVENUE_SCHEMA, ["merchant_id"], ["revenue"],
+                       how="replace")
     stream = read_trade_stream(spark, source, max_files_per_trigger, file_glob)
     listed = stream.join(names.select("merchant_id"), "merchant_id", "left_semi")
     totals = listed.groupBy("merchant_id").agg(F.sum("amount").alias("revenue"))
@@ -130,7 +132,7 @@ def streaming_cohort_hourly_spend(spark: SparkSession, source: str, accounts: Da
     """Purchases and spend per hour and cohort, kept current; all cells reported."""
     known = account_cohort_lookup(accounts).where(is_known_cohort("cohort", tuple(cohorts)))
     table = KeyedTable(spark, join_path(work_dir, "table"), COHORT_SPEND_SCHEMA, ["hour", "cohort"],
-                       ["n_trades", "amount"])
+                       ["n_trades", "amount"], how="replace")
     stream = read_trade_stream(spark, source, max_files_per_trigger, file_glob)
     totals = (reporting_hour_trades(stream, hours)
               .join(known, "account_id")
@@ -149,11 +151,11 @@ def visit_count_upsert(spark: SparkSession, source: str, work_dir: str, availabl
                        max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
     """Purchases per (card, merchant), merged into a keyed table micro-batch by micro-batch."""
     table = KeyedTable(spark, join_path(work_dir, "table"), VISITS_SCHEMA,
-                       ["account_id", "merchant_id"], ["visits"])
+                       ["account_id", "merchant_id"], ["visits"], how="add")
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         counts = batch.groupBy("account_id", "merchant_id").agg(F.count(F.lit(1)).alias("visits"))
-        table.merge(counts, f"epoch-{epoch_id}", how="add")
+        table.merge(counts, f"epoch-{epoch_id}")
 
     stream = read_trade_stream(spark, source, max_files_per_trigger, file_glob)
     writer = (stream.writeStream.option("checkpointLocation", join_path(work_dir, "checkpoint"))

@@ -1,23 +1,28 @@
-"""A keyed table that takes idempotent merges, stored as parquet versions.
+"""A keyed table that takes idempotent merges, stored as parquet files.
 
 Structured Streaming's ``foreachBatch`` may run a micro-batch again after a
 failure, and batch loads get rerun by hand.  Both are safe when every merge
 carries a *tag* (the micro-batch id, the export batch number) and the table
-remembers which tags it has merged:
-
-* ``<root>/versions/v=<n>/`` holds complete versions of the table;
-* ``<root>/commits/`` holds one small parquet file per merge, (tag, version).
-
-A merge reads the latest committed version, combines it with the new rows,
-writes the next version and only then appends its commit.  A crash before the
-commit leaves an uncommitted version folder that the retry overwrites; a merge
-whose tag is already committed does nothing.  Readers only ever see committed
-versions, so the table is always whole.
-
-Combining is a full outer join on the keys followed by either adding the
-value columns (``how="add"``, for counts and sums that arrive as deltas) or
-taking the new values (``how="replace"``, for totals emitted by a stateful
-stream).
+remembers which tags it has merged.
+
+Layout under ``root``:
+
+* ``data/v=<n>/``  the rows written by merge ``n`` (only the keys it touched),
+  or, for a compaction, the whole table as of that version;
+* ``commits/``     one small parquet file per merge or compaction:
+  (tag, version, kind) with kind ``delta`` or ``base``.
+
+A merge writes only its own rows, so its cost follows the micro-batch, not
+the table.  Reading combines the latest base with the deltas after it --
+summing values for an ``add`` table, taking the newest value of each key for
+a ``replace`` table -- in one grouped aggregate.  Every ``compact_every``
+merges the combined table is written as a new base, which bounds how many
+deltas a read has to combine.
+
+A merge writes its folder and only then appends its commit.  A crash before
+the commit leaves an uncommitted folder that the retry overwrites; a merge
+whose tag is already committed does nothing; readers only see committed
+versions.
 """
 
 from __future__ import annotations
@@ -34,72 +39,96 @@ from campuscard.session import join_path
 COMMIT_SCHEMA = T.StructType([
     T.StructField("tag", T.StringType()),
     T.StructField("version", T.LongType()),
+    T.StructField("kind", T.StringType()),
 ])
 
 
 class KeyedTable:
-    """A parquet table keyed by ``keys`` with numeric ``values``."""
+    """A parquet table keyed by ``keys`` whose ``values`` are added to or replaced."""
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
-                 keys: Sequence[str], values: Sequence[str]):
+                 keys: Sequence[str], values: Sequence[str], how: str = "add",
+                 compact_every: int = 16):
+        if how not in ("add", "replace"):
+            raise ValueError(f"unknown merge: {how}")
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.keys = list(keys)
         self.values = list(values)
+        self.how = how
+        self.compact_every = compact_every
+
+    # -- bookkeeping ------------------------------------------------------
 
     @property
     def _commits_path(self) -> str:
         return join_path(self.root, "commits")
 
-    def _version_path(self, version: int) -> str:
-        return join_path(self.root, "versions", f"v={version}")
+    def _data_path(self, version: int) -> str:
+        return join_path(self.root, "data", f"v={version}")
 
-    def commits(self) -> DataFrame:
+    def commits(self) -> list:
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commits_path)
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commits_path).collect()
         except AnalysisException:
-            return self.spark.createDataFrame([], COMMIT_SCHEMA)
-
-    def _latest(self) -> tuple[int | None, set[str]]:
-        rows = self.commits().collect()
-        tags = {r["tag"] for r in rows}
-        version = max((r["version"] for r in rows), default=None)
-        return version, tags
+            return []
 
     def merged_tags(self) -> set[str]:
-        return self._latest()[1]
+        return {r["tag"] for r in self.commits() if r["kind"] == "delta"}
+
+    def _commit(self, tag: str, version: int, kind: str) -> None:
+        row = self.spark.createDataFrame([(tag, version, kind)], COMMIT_SCHEMA)
+        row.coalesce(1).write.mode("append").parquet(self._commits_path)
+
+    # -- reading ----------------------------------------------------------
+
+    def _live_versions(self, commits: list) -> tuple[int | None, list[int]]:
+        bases = [r["version"] for r in commits if r["kind"] == "base"]
+        base = max(bases) if bases else None
+        deltas = sorted(r["version"] for r in commits
+                        if r["kind"] == "delta" and (base is None or r["version"] > base))
+        return base, deltas
 
     def current(self) -> DataFrame:
-        """The latest committed version (empty before the first merge)."""
-        version, _ = self._latest()
-        if version is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._version_path(version))
+        """The table as of the latest commit (empty before the first merge)."""
+        return self._combine(self.commits())
 
-    def merge(self, rows: DataFrame, tag: str, how: str = "add") -> bool:
+    def _combine(self, commits: list) -> DataFrame:
+        base, deltas = self._live_versions(commits)
+        versions = ([base] if base is not None else []) + deltas
+        if not versions:
+            return self.spark.createDataFrame([], self.schema)
+        paths = [self._data_path(v) for v in versions]
+        parts = (self.spark.read.schema(self.schema).option("basePath", join_path(self.root, "data"))
+                 .parquet(*paths)
+                 .withColumn("v", F.col("v").cast("bigint")))
+        if base is not None and not deltas:
+            return parts.select(*[f.name for f in self.schema.fields])
+        if self.how == "add":
+            aggs = [F.sum(v).cast(self.schema[v].dataType).alias(v) for v in self.values]
+        else:
+            aggs = [F.max_by(v, "v").cast(self.schema[v].dataType).alias(v) for v in self.values]
+        return parts.groupBy(*self.keys).agg(*aggs).select(*[f.name for f in self.schema.fields])
+
+    # -- writing ----------------------------------------------------------
+
+    def merge(self, rows: DataFrame, tag: str) -> bool:
         """Merge ``rows`` (keys and values) under ``tag``; False if already merged."""
-        version, tags = self._latest()
-        if tag in tags:
+        commits = self.commits()
+        if any(r["tag"] == tag and r["kind"] == "delta" for r in commits):
             return False
-        new_version = 0 if version is None else version + 1
-        old = (self.spark.createDataFrame([], self.schema) if version is None
-               else self.spark.read.schema(self.schema).parquet(self._version_path(version)))
-        incoming = rows.select(*self.keys, *[F.col(v).alias(f"_new_{v}") for v in self.values],
-                               F.lit(True).alias("_incoming"))
-        joined = old.join(incoming, self.keys, "full")
-        out = []
-        for v in self.values:
-            new = F.col(f"_new_{v}")
-            if how == "add":
-                value = F.coalesce(F.col(v), F.lit(0)) + F.coalesce(new, F.lit(0))
-            elif how == "replace":
-                value = F.when(F.col("_incoming"), new).otherwise(F.col(v))
-            else:
-                raise ValueError(f"unknown merge: {how}")
-            out.append(value.cast(self.schema[v].dataType).alias(v))
-        merged = joined.select(*self.keys, *out)
-        merged.write.mode("overwrite").parquet(self._version_path(new_version))
-        commit = self.spark.createDataFrame([(tag, new_version)], COMMIT_SCHEMA)
-        commit.coalesce(1).write.mode("append").parquet(self._commits_path)
+        version = 1 + max((r["version"] for r in commits), default=-1)
+        (rows.select(*self.keys, *self.values)
+         .write.mode("overwrite").parquet(self._data_path(version)))
+        self._commit(tag, version, "delta")
+        commits = self.commits()
+        base, deltas = self._live_versions(commits)
+        if len(deltas) >= self.compact_every:
+            self._compact(commits, version + 1)
         return True
+
+    def _compact(self, commits: list, version: int) -> None:
+        (self._combine(commits).select(*self.keys, *self.values)
+         .write.mode("overwrite").parquet(self._data_path(version)))
+        self._commit(f"compact-{version}", version, "base")

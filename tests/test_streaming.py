@@ -90,16 +90,27 @@ def test_cohort_spend_stream_matches_batch(spark, tmp_path, trade_rows):
     assert as_set(out, *cols) == as_set(batch, *cols)
 
 
-def test_keyed_table_merges_each_tag_once(spark, tmp_path):
-    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
-    table = KeyedTable(spark, str(tmp_path / "t"), schema, ["k"], ["v"])
+def test_keyed_table_merges_each_tag_once_and_compacts(spark, tmp_path):
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
+    table = KeyedTable(spark, str(tmp_path / "t"), schema, ["k"], ["n"], how="add", compact_every=3)
     delta = spark.createDataFrame([("a", 1), ("b", 2)], schema)
     assert table.merge(delta, "epoch-0") is True
     assert table.merge(delta, "epoch-0") is False
     assert table.merge(spark.createDataFrame([("a", 5)], schema), "epoch-1") is True
-    assert as_set(table.current(), "k", "v") == [("a", 6), ("b", 2)]
-    assert table.merge(spark.createDataFrame([("b", 9)], schema), "epoch-2", how="replace") is True
-    assert as_set(table.current(), "k", "v") == [("a", 6), ("b", 9)]
+    assert as_set(table.current(), "k", "n") == [("a", 6), ("b", 2)]
+    for i in range(2, 6):
+        assert table.merge(spark.createDataFrame([("c", i)], schema), f"epoch-{i}") is True
+    assert table.merge(delta, "epoch-1") is False
+    assert any(r["kind"] == "base" for r in table.commits())
+    assert as_set(table.current(), "k", "n") == [("a", 6), ("b", 2), ("c", 14)]
+
+
+def test_keyed_table_replace_keeps_the_newest_value(spark, tmp_path):
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
+    table = KeyedTable(spark, str(tmp_path / "t"), schema, ["k"], ["n"], how="replace", compact_every=2)
+    for i, rows in enumerate([[("a", 1), ("b", 2)], [("b", 9)], [("a", 4)], [("c", 0)]]):
+        table.merge(spark.createDataFrame(rows, schema), f"epoch-{i}")
+    assert as_set(table.current(), "k", "n") == [("a", 4), ("b", 9), ("c", 0)]
 
 
 def test_incremental_batches_are_rerunnable(spark, tmp_path, trade_rows):
