@@ -185,6 +185,8 @@ def approximate_neighbours(long_counts: DataFrame, k: int = 10, tile_rows: int =
     spark = long_counts.sparkSession
     shared_dir(spark)
     vectors = sparse_vectors(long_counts).checkpoint(eager=True)
+    if vectors.count() <= tile_rows * (2 * reach + 1):
+        orderings = 1  # every tile meets every other: one ordering is already exact
 
     def partners(tile):
         # Tiles past the last one simply have no members; their groups are empty.

@@ -27,8 +27,6 @@ def hourly_totals_table(spark: SparkSession, root: str) -> KeyedTable:
 def fold_batch(trades: DataFrame, batch: int, table: KeyedTable,
                hours: Sequence[int] = REPORTING_HOURS) -> bool:
     """Add one export batch's hourly revenue to ``table``; False if it was already merged."""
-    if f"batch-{int(batch)}" in table.merged_tags():
-        return False
     delta = hourly_revenue(trades.where(F.col("batch") == int(batch)), hours)
     return table.merge(delta, f"batch-{int(batch)}")
 

@@ -122,7 +122,7 @@ class KeyedTable:
         (rows.select(*self.keys, *self.values)
          .write.mode("overwrite").parquet(self._data_path(version)))
         self._commit(tag, version, "delta")
-        commits = self.commits()
+        commits = [*commits, {"tag": tag, "version": version, "kind": "delta"}]
         base, deltas = self._live_versions(commits)
         if len(deltas) >= self.compact_every:
             self._compact(commits, version + 1)
