@@ -63,16 +63,32 @@ def pair_distances(vectors: DataFrame) -> DataFrame:
 
 def sparse_vectors(long_counts: DataFrame) -> DataFrame:
     """(account_id, idx, visits) rows as one row per account with parallel arrays."""
-    return (long_counts
-            .groupBy("account_id")
-            .agg(F.sort_array(F.collect_list(F.struct(F.col("idx").cast("int").alias("i"),
-                                                      F.col("visits").cast("bigint").alias("v"))))
-                 .alias("entries"))
-            .select("account_id",
-                    F.col("entries.i").alias("slots"),
-                    F.col("entries.v").alias("counts"),
-                    F.aggregate(F.col("entries.v"), F.lit(0).cast("bigint"),
-                                lambda acc, v: acc + v * v).alias("norm_sq")))
+    return _with_norm(long_counts
+                      .groupBy("account_id")
+                      .agg(F.sort_array(F.collect_list(F.struct(F.col("idx").cast("int").alias("i"),
+                                                                F.col("visits").cast("bigint").alias("v"))))
+                           .alias("entries")))
+
+
+def sparse_from_counts(visits: DataFrame, index: DataFrame) -> DataFrame:
+    """Sparse vectors over ``index`` (merchant_id, idx) for every account in ``visits``.
+
+    Visits to merchants outside the index are dropped; an account left with
+    none keeps an empty (all-zero) vector.
+    """
+    entry = F.when(F.col("idx").isNotNull(),
+                   F.struct(F.col("idx").cast("int").alias("i"), F.col("visits").cast("bigint").alias("v")))
+    return _with_norm(visits.join(index, "merchant_id", "left")
+                      .groupBy("account_id")
+                      .agg(F.sort_array(F.collect_list(entry)).alias("entries")))
+
+
+def _with_norm(entries: DataFrame) -> DataFrame:
+    return entries.select("account_id",
+                          F.col("entries.i").alias("slots"),
+                          F.col("entries.v").alias("counts"),
+                          F.aggregate(F.col("entries.v"), F.lit(0).cast("bigint"),
+                                      lambda acc, v: acc + v * v).alias("norm_sq"))
 
 
 def _dense(slots: pd.Series, counts: pd.Series, columns: dict[int, int]) -> np.ndarray:
@@ -118,6 +134,79 @@ def _tile_kernel(k: int):
     return kernel
 
 
+PAIR_SCHEMA = T.StructType([
+    T.StructField("account_a", T.StringType()),
+    T.StructField("account_b", T.StringType()),
+    T.StructField("dist_sq", T.LongType()),
+])
+
+
+def _squared_distances(queries: pd.DataFrame, refs: pd.DataFrame) -> np.ndarray:
+    used = sorted({int(x) for s in pd.concat([queries["slots"], refs["slots"]]) for x in s})
+    columns = {slot: j for j, slot in enumerate(used)}
+    q = _dense(queries["slots"], queries["counts"], columns)
+    r = _dense(refs["slots"], refs["counts"], columns)
+    qn = queries["norm_sq"].to_numpy(dtype=np.int64)
+    rn = refs["norm_sq"].to_numpy(dtype=np.int64)
+    if max(qn.max(initial=0), rn.max(initial=0)) < 2 ** 52:
+        dot = (q.astype(np.float64) @ r.T.astype(np.float64)).astype(np.int64)
+    else:
+        dot = q @ r.T
+    return qn[:, None] + rn[None, :] - 2 * dot
+
+
+def _pair_kernel(queries: pd.DataFrame, refs: pd.DataFrame) -> pd.DataFrame:
+    """All pairs between two tiles (or within one tile), each pair once as a < b."""
+    if queries.empty or refs.empty:
+        return pd.DataFrame({"account_a": pd.Series([], dtype=object), "account_b": pd.Series([], dtype=object),
+                             "dist_sq": pd.Series([], dtype=np.int64)})
+    refs = refs.rename(columns=lambda c: c[2:] if c.startswith("r_") and c != "r_tile" else c)
+    dist = _squared_distances(queries, refs)
+    a = queries["account_id"].to_numpy(dtype=object)
+    b = refs["account_id"].to_numpy(dtype=object)
+    if queries["q_tile"].iloc[0] == queries["r_tile"].iloc[0]:
+        rows, cols = np.nonzero(a[:, None] < b[None, :])
+    else:
+        rows, cols = np.nonzero(np.ones((len(a), len(b)), dtype=bool))
+    x, y = a[rows], b[cols]
+    first = x < y
+    return pd.DataFrame({"account_a": np.where(first, x, y), "account_b": np.where(first, y, x),
+                         "dist_sq": dist[rows, cols].astype(np.int64)})
+
+
+def all_pair_distances(vectors: DataFrame, tile_rows: int = 2048) -> DataFrame:
+    """Distance of every pair a < b of sparse vectors (account_id, slots, counts, norm_sq).
+
+    Meant for vector sets with a known bound, such as the quota sample: m
+    vectors give m(m-1)/2 rows.  Tiles of ``tile_rows`` meet pairwise (each
+    unordered pair of tiles once, plus each tile with itself) in a cogrouped
+    pandas task that densifies only the slots the two tiles use.
+    """
+    spark = vectors.sparkSession
+    shared_dir(spark)
+    stored = vectors.checkpoint(eager=True)
+    tiles = max(1, math.ceil(stored.count() / tile_rows))
+    tiled = stored.withColumn("tile", F.pmod(F.xxhash64("account_id"), F.lit(tiles)).cast("int"))
+    every = F.sequence(F.lit(0), F.lit(tiles - 1))
+    # Each unordered pair of tiles meets once: the query side takes partners at
+    # or after its tile, the reference side partners at or before its own.
+    queries = (tiled.select("*", F.explode(every).alias("partner")).where(F.col("tile") <= F.col("partner"))
+               .select("account_id", "slots", "counts", "norm_sq",
+                       F.col("tile").alias("q_tile"), F.col("partner").alias("r_tile")))
+    # The reference side carries its own column names: both sides come from the
+    # same frame, and distinct names keep the cogroup's two inputs apart.
+    refs = (tiled.select("*", F.explode(every).alias("partner")).where(F.col("partner") <= F.col("tile"))
+            .select(F.col("account_id").alias("r_account_id"), F.col("slots").alias("r_slots"),
+                    F.col("counts").alias("r_counts"), F.col("norm_sq").alias("r_norm_sq"),
+                    F.col("partner").alias("q_tile"), F.col("tile").alias("r_tile")))
+    ship_package(spark)
+    pairs = (queries.groupBy("q_tile", "r_tile")
+             .cogroup(refs.groupBy("q_tile", "r_tile"))
+             .applyInPandas(_pair_kernel, PAIR_SCHEMA))
+    return pairs.select("account_a", "account_b", "dist_sq",
+                        F.sqrt(F.col("dist_sq").cast("double")).alias("distance"))
+
+
 def _best_k(candidates: DataFrame, k: int) -> DataFrame:
     w = Window.partitionBy("account_id").orderBy(F.col("dist_sq").asc(), F.col("neighbour_id").asc())
     return (candidates.withColumn("rank", F.row_number().over(w))

@@ -188,8 +188,10 @@ def visit_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def student_distances(spark: SparkSession, folder: str) -> DataFrame:
-    """Euclidean distance of every pair of sampled students."""
-    return similarity.pair_distances(_sampled_vectors(spark, folder))
+    """Euclidean distance of every pair of sampled students' visit vectors."""
+    a, m, t = _inputs(spark, folder)
+    sparse = similarity.sparse_from_counts(visits.sampled_visit_counts(a, t), merchants.merchant_index(m))
+    return similarity.all_pair_distances(sparse)
 
 
 def indexed_visits(accounts: DataFrame, merchants_df: DataFrame, trades: DataFrame) -> DataFrame:

@@ -302,7 +302,8 @@ def student_distance_report(lines: DataFrame, out_dir: str) -> DataFrame:
     stored = lines.sparkSession.read.parquet(vectors_path)
     sinks.write_tsv_report(stored, join_path(out_dir, "vector_report"), ["account_id", "vector"],
                            sort_by=["account_id"])
-    result = _store(similarity.pair_distances(stored), out_dir)
+    sparse = similarity.sparse_from_counts(counts, index)
+    result = _store(similarity.all_pair_distances(sparse), out_dir)
     sinks.write_tsv_report(result, join_path(out_dir, "report"),
                            ["account_a", "account_b", "dist_sq", "distance"], sort_by=["account_a", "account_b"])
     return result

@@ -132,3 +132,18 @@ def test_cohort_classifier_learns_shopping_patterns_on_held_out_students(spark):
     assert (held.cohort == held.predicted_cohort).mean() >= 0.8
     assert out.account_id.is_unique
     assert "399999" not in set(out.account_id)
+
+
+def test_all_pair_distances_across_tiles_match_brute_force(spark):
+    rows = random_counts(n_students=90, seed=21)
+    long_counts = spark.createDataFrame(rows, "account_id string, idx int, visits long")
+    zero = spark.createDataFrame([("099999", [], [], 0)], "account_id string, slots array<int>, "
+                                 "counts array<bigint>, norm_sq bigint")
+    vectors = similarity.sparse_vectors(long_counts).unionByName(zero)
+    got = {(r["account_a"], r["account_b"]): r["dist_sq"]
+           for r in similarity.all_pair_distances(vectors, tile_rows=8).collect()}
+    ids, x = dense(rows)
+    ids, x = ["099999", *ids], np.vstack([np.zeros((1, x.shape[1]), dtype=np.int64), x])
+    want = {(ids[i], ids[j]): int(((x[i] - x[j]) ** 2).sum())
+            for i in range(len(ids)) for j in range(len(ids)) if ids[i] < ids[j]}
+    assert got == want
