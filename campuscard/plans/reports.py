@@ -17,8 +17,11 @@ Output folders under ``out_dir``:
 
 from __future__ import annotations
 
+import contextvars
+import functools
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +38,35 @@ from campuscard.sources import landing, sinks
 from campuscard.sources.landing import QUARANTINE_COLUMNS
 
 
+_HELD: contextvars.ContextVar[list[DataFrame] | None] = contextvars.ContextVar("held_caches", default=None)
+
+
+def _releasing_caches(job):
+    """Run a report job and drop the validation caches it made when it ends."""
+    @functools.wraps(job)
+    def run(*args, **kwargs):
+        held: list[DataFrame] = []
+        token = _HELD.set(held)
+        try:
+            return job(*args, **kwargs)
+        finally:
+            _HELD.reset(token)
+            for frame in held:
+                frame.unpersist()
+    return run
+
+
 def _write_quarantine(checked_frames: Sequence[DataFrame], out_dir: str) -> None:
+    """Write the failing lines of the checked frames.
+
+    Inside a report job the frames are persisted first, so the validation of
+    each line is computed once and shared by the quarantine and the result.
+    """
+    held = _HELD.get()
+    if held is not None:
+        for frame in checked_frames:
+            frame.persist(StorageLevel.MEMORY_AND_DISK)
+            held.append(frame)
     bad = None
     for frame in checked_frames:
         q = landing.quarantined(frame)
@@ -45,6 +76,7 @@ def _write_quarantine(checked_frames: Sequence[DataFrame], out_dir: str) -> None
 
 
 def _store(result: DataFrame, out_dir: str) -> DataFrame:
+    """Write the result table and read it back."""
     path = join_path(out_dir, "result")
     sinks.write_table(result, path)
     return result.sparkSession.read.parquet(path)
@@ -63,6 +95,7 @@ def _account_cohort_label() -> F.Column:
 # account file reports
 
 
+@_releasing_caches
 def student_headcount_report(lines: DataFrame, out_dir: str) -> DataFrame:
     """Valid account lines per (degree, gender) label, written as TSV."""
     checked = _account_lines(lines)
@@ -88,6 +121,7 @@ def quota_sample_lines(checked_accounts: DataFrame, quotas: dict[str, int] | Non
     return quota_sample(rows, quotas, order_by="file_order").drop("file_order")
 
 
+@_releasing_caches
 def cohort_quota_sample_file(lines: DataFrame, out_dir: str,
                              quotas: dict[str, int] | None = None) -> DataFrame:
     """Select the quota sample from the account files and write its lines unchanged."""
@@ -103,6 +137,7 @@ def cohort_quota_sample_file(lines: DataFrame, out_dir: str,
 # hour-split reports
 
 
+@_releasing_caches
 def hourly_revenue_report(lines: DataFrame, out_dir: str,
                           batches: Sequence[int] = EXPORT_BATCHES,
                           hours: Sequence[int] = REPORTING_HOURS) -> DataFrame:
@@ -123,6 +158,7 @@ def _account_cohorts_from_lines(checked_accounts: DataFrame) -> DataFrame:
             .agg(F.max(_account_cohort_label()).alias("cohort")))
 
 
+@_releasing_caches
 def account_hour_ledger_report(lines: DataFrame, out_dir: str,
                                batches: Sequence[int] = EXPORT_BATCHES,
                                hours: Sequence[int] = REPORTING_HOURS) -> DataFrame:
@@ -147,6 +183,7 @@ def account_hour_ledger_report(lines: DataFrame, out_dir: str,
     return result
 
 
+@_releasing_caches
 def cohort_hourly_spend_report(lines: DataFrame, out_dir: str,
                                cohorts: Sequence[str] = COHORTS,
                                batches: Sequence[int] = EXPORT_BATCHES,
@@ -183,6 +220,7 @@ def student_visit_counts(checked_trades: DataFrame) -> DataFrame:
         field("fields", 1).alias("account_id"), field("fields", 2).alias("merchant_id")))
 
 
+@_releasing_caches
 def student_merchant_visit_report(lines: DataFrame, out_dir: str) -> DataFrame:
     """Purchases per student and merchant over all valid trade lines, written as TSV."""
     trades = landing.checked_trade_lines(lines, require_batch=False)
@@ -193,6 +231,7 @@ def student_merchant_visit_report(lines: DataFrame, out_dir: str) -> DataFrame:
     return result
 
 
+@_releasing_caches
 def sampled_visit_report(lines: DataFrame, out_dir: str) -> DataFrame:
     """Raw-file visit counts of the students in the quota sample of the account files."""
     accounts = _account_lines(lines)
@@ -228,6 +267,7 @@ def _revenue_of_mixed_folder(lines: DataFrame, out_dir: str) -> DataFrame:
     return merch.revenue_by_merchant(names, amounts)
 
 
+@_releasing_caches
 def merchant_revenue_report(lines: DataFrame, out_dir: str) -> DataFrame:
     """Revenue per merchant from the trade folder where merchant and trade lines mix."""
     result = _store(_revenue_of_mixed_folder(lines, out_dir), out_dir)
@@ -236,6 +276,7 @@ def merchant_revenue_report(lines: DataFrame, out_dir: str) -> DataFrame:
     return result
 
 
+@_releasing_caches
 def merchant_ranking_report(lines: DataFrame, out_dir: str) -> DataFrame:
     """Merchants of the mixed trade folder ranked by revenue, written as TSV."""
     ranked = merch.rank_merchants(_revenue_of_mixed_folder(lines, out_dir))
@@ -253,6 +294,7 @@ def _merchant_file(lines: DataFrame) -> DataFrame:
     return landing.checked_merchant_lines(landing.at_path(lines, landing.MERCHANT_PATH))
 
 
+@_releasing_caches
 def merchant_directory_report(lines: DataFrame, out_dir: str) -> DataFrame:
     """The merchant file listed zone by zone, zones in text order, as TSV."""
     checked = _merchant_file(lines)
@@ -265,6 +307,7 @@ def merchant_directory_report(lines: DataFrame, out_dir: str) -> DataFrame:
     return result
 
 
+@_releasing_caches
 def merchant_hourly_revenue_report(lines: DataFrame, out_dir: str,
                                    batches: Sequence[int] = EXPORT_BATCHES,
                                    hours: Sequence[int] = REPORTING_HOURS) -> DataFrame:
@@ -281,6 +324,7 @@ def merchant_hourly_revenue_report(lines: DataFrame, out_dir: str,
     return result
 
 
+@_releasing_caches
 def student_distance_report(lines: DataFrame, out_dir: str) -> DataFrame:
     """Distances between the sampled students' visit vectors over the merchant index.
 
