@@ -32,20 +32,43 @@ def _outer_join(facts: DataFrame, dim: DataFrame, key: str, dim_only_side: str)
     return matched.unionByName(idle, allowMissingColumns=True)
 
 
-def account_trade_join(accounts: DataFrame, trades: DataFrame) -> DataFrame:
+_KEEP = ("full", "left", "right", "inner")
+
+
+def _restrict(out: DataFrame, how: str, dim_only_side: str) -> DataFrame:
+    if how not in _KEEP:
+        raise ValueError(f"unknown join type: {how}")
+    if how == "left":
+        return out.where(F.col("side") != "trade_only")
+    if how == "right":
+        return out.where(F.col("side") != dim_only_side)
+    if how == "inner":
+        return out.where(F.col("side") == "both")
+    return out
+
+
+def account_trade_join(accounts: DataFrame, trades: DataFrame, how: str = "full") -> DataFrame:
     """Every purchase with its card's cohort, plus accounts without purchases.
 
     side is 'both', 'trade_only' (unknown card, null cohort) or
     'account_only' (trade columns null).  A repeated registration never
     multiplies purchases because the accounts are reduced to one row per card.
+    ``how`` narrows the full result: 'left' keeps every account (drops unknown
+    cards), 'right' keeps every purchase, 'inner' only matched rows; the
+    literal ``side`` lets Catalyst drop the branch a narrower join does not need.
     """
     out = _outer_join(trades, account_cohort_lookup(accounts), "account_id", "account_only")
+    out = _restrict(out, how, "account_only")
     return out.select("account_id", "cohort", "side", "merchant_id", "zone_id", "ts", "amount", "batch")
 
 
-def merchant_trade_join(merchants: DataFrame, trades: DataFrame) -> DataFrame:
-    """Every purchase with its merchant's name, plus merchants without purchases."""
+def merchant_trade_join(merchants: DataFrame, trades: DataFrame, how: str = "full") -> DataFrame:
+    """Every purchase with its merchant's name, plus merchants without purchases.
+
+    ``how`` narrows the result as in :func:`account_trade_join`.
+    """
     out = _outer_join(trades, merchant_name_lookup(merchants), "merchant_id", "merchant_only")
+    out = _restrict(out, how, "merchant_only")
     return out.select("merchant_id", "merchant_name", "side", "account_id", "zone_id", "ts", "amount", "batch")
 
 

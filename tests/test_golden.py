@@ -128,3 +128,12 @@ def test_empty_index_gives_empty_vectors(spark):
     vectors = visits.vectors_from_counts(visits.visit_counts(t), empty_index)
     assert vectors.count() == 5  # every card with purchases; 100005 has none
     assert {len(r["vector"]) for r in vectors.collect()} == {0}
+
+
+def test_narrower_joins_are_filters_of_the_full_join(spark):
+    a, m, t = golden(spark)
+    assert joins.account_trade_join(a, t, how="left").count() == 11
+    assert joins.account_trade_join(a, t, how="right").count() == 10
+    assert joins.account_trade_join(a, t, how="inner").count() == 10
+    # 7 purchases outside merchant 1000002, plus the idle 1000002 and 1000004
+    assert joins.merchant_trade_join(m, t.where("merchant_id <> '1000002'"), how="left").count() == 9
