@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from campuscard.functions.cohorts import COHORTS, REPORTING_HOURS, cohort_of, is_known_cohort
@@ -150,3 +150,27 @@ def account_ledger(accounts: DataFrame, trades: DataFrame,
         "hour", "account_id", F.lit("trade").alias("kind"),
         F.lit(None).cast("string").alias("cohort"), "amount", "zone_id")
     return profiles.unionByName(purchases)
+
+
+def cohort_zone_share(accounts: DataFrame, trades: DataFrame,
+                      cohorts: Sequence[str] = COHORTS,
+                      hours: Sequence[int] = REPORTING_HOURS) -> DataFrame:
+    """Each cohort's purchases and spend per (hour, zone), with its share of that
+    zone-hour's spend among the recognised cohorts.
+
+    Counts purchases with a time in the reporting hours, a positive zone and a
+    card of a recognised cohort.  The share is the cohort's amount over the
+    zone-hour's total, null when that total is 0.  Purchases are summed per
+    (hour, zone, card) before the cohort lookup, and the share is a window
+    over the (hour, zone) groups of that small aggregate.
+    """
+    known = account_cohort_lookup(accounts).where(is_known_cohort("cohort", tuple(cohorts)))
+    per_card = (reporting_hour_trades(trades.where(F.col("zone_id") > 0), hours)
+                .groupBy("hour", "zone_id", "account_id")
+                .agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("amount"), F.lit(0)).alias("s")))
+    per_cohort = (per_card.join(known, "account_id")
+                  .groupBy("hour", "zone_id", "cohort")
+                  .agg(F.sum("n").alias("n_trades"), F.sum("s").alias("amount")))
+    zone_total = F.sum("amount").over(Window.partitionBy("hour", "zone_id"))
+    share = F.when(zone_total != 0, F.col("amount") / zone_total)
+    return per_cohort.select("hour", "zone_id", "cohort", "n_trades", "amount", share.alias("share"))

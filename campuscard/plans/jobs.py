@@ -101,6 +101,12 @@ def cohort_merchant_spend(spark: SparkSession, folder: str) -> DataFrame:
     return spending.cohort_merchant_spend(a, m, t)
 
 
+def cohort_zone_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each cohort's spend per hour and zone, with its share of the zone-hour spend."""
+    a, _, t = _inputs(spark, folder)
+    return spending.cohort_zone_share(a, t)
+
+
 def account_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Per reporting hour, account profiles plus that hour's purchases."""
     a, _, t = _inputs(spark, folder)
