@@ -35,21 +35,22 @@ HOUR_SLOTS = 24
 
 def shopping_features(trades: DataFrame, zone_slots: int = ZONE_SLOTS) -> DataFrame:
     """(account_id, features array<double>) for every card with purchases."""
-    base = trades.select(
+    # One aggregate per (card, hour, zone slot); the three views below are all
+    # derived from it, so the purchases are scanned and shuffled once.
+    base = (trades.select(
         "account_id",
         hour_of("ts").alias("hour"),
         F.pmod(F.xxhash64("zone_id"), F.lit(zone_slots)).cast("int").alias("zslot"),
-        F.coalesce(F.col("amount"), F.lit(0)).cast("double").alias("amount"),
-    )
-    totals = base.groupBy("account_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.abs("amount")).alias("spend"))
+        F.abs(F.coalesce(F.col("amount"), F.lit(0))).cast("double").alias("spend"))
+        .groupBy("account_id", "hour", "zslot")
+        .agg(F.count(F.lit(1)).alias("c"), F.sum("spend").alias("s")))
+    totals = base.groupBy("account_id").agg(F.sum("c").alias("n"), F.sum("s").alias("spend"))
     by_hour = (base.where(F.col("hour").isNotNull())
-               .groupBy("account_id", "hour").agg(F.count(F.lit(1)).alias("c"))
+               .groupBy("account_id", "hour").agg(F.sum("c").alias("c"))
                .groupBy("account_id")
                .agg(F.map_from_entries(F.collect_list(F.struct("hour", "c"))).alias("hours")))
     by_zone = (base.groupBy("account_id", "zslot")
-               .agg(F.count(F.lit(1)).alias("c"), F.sum(F.abs("amount")).alias("s"))
+               .agg(F.sum("c").alias("c"), F.sum("s").alias("s"))
                .groupBy("account_id")
                .agg(F.map_from_entries(F.collect_list(F.struct("zslot", "c"))).alias("zones"),
                     F.map_from_entries(F.collect_list(F.struct("zslot", "s"))).alias("zspend")))

@@ -105,7 +105,8 @@ def _tile_kernel(k: int):
             return pd.DataFrame({"account_id": pd.Series([], dtype=object),
                                  "neighbour_id": pd.Series([], dtype=object),
                                  "dist_sq": pd.Series([], dtype=np.int64)})
-        refs = refs.sort_values("account_id", kind="stable").reset_index(drop=True)
+        refs = (refs.rename(columns=lambda c: c[2:] if c.startswith("r_") and c != "r_tile" else c)
+                .sort_values("account_id", kind="stable").reset_index(drop=True))
         used = sorted({int(x) for s in pd.concat([queries["slots"], refs["slots"]]) for x in s})
         columns = {slot: j for j, slot in enumerate(used)}
         q = _dense(queries["slots"], queries["counts"], columns)
@@ -223,8 +224,11 @@ def _tiled_neighbours(tiled: DataFrame, pairs_of, k: int) -> DataFrame:
     queries = tiled.select("*", F.explode(pairs_of(F.col("tile"))).alias("partner"))
     queries = queries.select("account_id", "slots", "counts", "norm_sq",
                              F.col("tile").alias("q_tile"), F.col("partner").alias("r_tile"))
+    # The reference side carries its own column names: both sides come from the
+    # same frame, and distinct names keep the cogroup's two inputs apart.
     refs = tiled.select("*", F.explode(pairs_of(F.col("tile"))).alias("partner"))
-    refs = refs.select("account_id", "slots", "counts", "norm_sq",
+    refs = refs.select(F.col("account_id").alias("r_account_id"), F.col("slots").alias("r_slots"),
+                       F.col("counts").alias("r_counts"), F.col("norm_sq").alias("r_norm_sq"),
                        F.col("partner").alias("q_tile"), F.col("tile").alias("r_tile"))
     ship_package(tiled.sparkSession)
     candidates = (queries.groupBy("q_tile", "r_tile")

@@ -18,12 +18,13 @@ def export_by_hour(trades: DataFrame, table_path: str, quarantine_path: str) ->
 
     Rerunning replaces exactly the (batch, hour) partitions present in the
     input, so a partition is never duplicated.  Purchases without a time have
-    no hour; they are appended to the quarantine table instead.  Returns the
-    written table read back.
+    no hour; they go to a quarantine table partitioned by batch, replaced the
+    same way.  Returns the written table read back.
     """
     timed = with_hour(trades).select(*HOUR_TABLE_COLUMNS)
     sinks.write_partitioned_table(timed, table_path, ["batch", "hour"], replace_partitions=True)
-    trades.where(F.col("ts").isNull()).write.mode("append").parquet(quarantine_path)
+    sinks.write_partitioned_table(trades.where(F.col("ts").isNull()), quarantine_path, ["batch"],
+                                  replace_partitions=True)
     return read_hour_table(trades.sparkSession, table_path)
 
 
