@@ -1,8 +1,7 @@
 """Report jobs over raw export lines.
 
-These are the batch jobs of the original pipeline, re-expressed as single
-Spark queries: each reads the export lines it needs (``path, line_no, line``),
-sets aside the lines that fail validation in a quarantine with their reason,
+Each report is one Spark job over the export lines it needs (``path, line_no,
+line``): it sets aside the lines that fail validation in a quarantine with their reason,
 computes its result and writes it as headerless tab-separated text under
 ``out_dir`` -- one folder per hour where the report is hourly.  The result is
 also written as parquet and returned read back, so the text report is made

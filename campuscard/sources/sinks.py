@@ -2,7 +2,7 @@
 
 Reports are headerless tab-separated text, sorted by their key, optionally one
 folder per value of a partition column (``hour=7/part-...``).  Like the
-original exports they refuse to write into an existing path.  Tables are
+export folders they refuse to write into an existing path.  Tables are
 parquet; partitioned tables are rebalanced before writing so that a hot
 partition value is split over several files instead of one task.
 """
