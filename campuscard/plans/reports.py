@@ -249,7 +249,7 @@ def _mixed_trade_folder(lines: DataFrame):
     three characters makes a merchant line, anything else a trade line."""
     prepared = landing.prepare(landing.under(lines, landing.TRADE_PREFIX))
     is_merchant = F.length(field("fields", 1)) <= 3
-    shops = landing.check(prepared.where(is_merchant).withColumn("mfields", landing.trimmed_first_four("fields")),
+    shops = landing.check(landing.with_trimmed_merchant_fields(prepared.where(is_merchant)),
                           landing.merchant_rules("mfields"))
     trades = landing.check(prepared.where(~is_merchant), landing.trade_rules())
     return shops, trades

@@ -85,12 +85,28 @@ def trade_files(lines: DataFrame) -> DataFrame:
             .where(F.col("file_batch").isNotNull()))
 
 
+def _once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add column ``name`` computed once per row.
+
+    Every rule refers to the fields, and Catalyst substitutes a projected
+    expression into each reference (and into filters pushed below it), which
+    would split each line once per rule.  Produced by a generator instead,
+    the column is an input of the expressions above it and is computed once.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
 def prepare(lines: DataFrame, strip_bom: bool = True) -> DataFrame:
     """Add ``clean`` and ``fields`` and drop blank lines."""
-    return (lines
-            .withColumn("clean", clean_line("line", strip_bom=strip_bom))
-            .where(F.col("clean") != "")
-            .withColumn("fields", split_fields("clean")))
+    cleaned = (lines
+               .withColumn("clean", clean_line("line", strip_bom=strip_bom))
+               .where(F.col("clean") != ""))
+    return _once(cleaned, "fields", split_fields("clean"))
+
+
+def with_trimmed_merchant_fields(prepared: DataFrame) -> DataFrame:
+    """Add ``mfields``: the fields with the first four trimmed, as merchant rules need."""
+    return _once(prepared, "mfields", trimmed_first_four("fields"))
 
 
 def trimmed_first_four(fields: str | Column = "fields") -> Column:
@@ -190,7 +206,7 @@ def checked_trade_lines(lines: DataFrame, strip_bom: bool = True,
 
 def checked_merchant_lines(lines: DataFrame, strip_bom: bool = True,
                            with_date: bool = False) -> DataFrame:
-    prepared = prepare(lines, strip_bom).withColumn("mfields", trimmed_first_four("fields"))
+    prepared = with_trimmed_merchant_fields(prepare(lines, strip_bom))
     return check(prepared, merchant_rules("mfields", with_date))
 
 
