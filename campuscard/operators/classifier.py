@@ -12,8 +12,9 @@ purchases.  This module builds one with Spark ML:
   them for evaluation;
 * a prediction for every student with purchases.
 
-The features come from grouped counts (one shuffle of partial aggregates);
-training runs as Spark ML's distributed optimiser.
+The features come from grouped counts (one shuffle of partial aggregates) and
+are checkpointed once, so training iterations and scoring read them instead
+of recomputing them; training runs as Spark ML's distributed optimiser.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 from campuscard.functions.cohorts import COHORTS, is_known_cohort
 from campuscard.functions.time import hour_of
 from campuscard.operators.dimensions import account_cohort_lookup
+from campuscard.session import shared_dir
 
 ZONE_SLOTS = 32
 HOUR_SLOTS = 24
@@ -78,6 +80,7 @@ def cohort_classifier(accounts: DataFrame, trades: DataFrame,
     ``held_out`` marks the labelled students kept out of training, on which
     accuracy is measured.
     """
+    shared_dir(accounts.sparkSession)
     labels = F.create_map(*[x for i, c in enumerate(cohorts) for x in (F.lit(c), F.lit(float(i)))])
     names = F.array(*[F.lit(c) for c in cohorts])
     dims = (account_cohort_lookup(accounts)
@@ -87,7 +90,8 @@ def cohort_classifier(accounts: DataFrame, trades: DataFrame,
             .withColumn("label", F.try_element_at(labels, F.col("cohort")))
             .withColumn("held_out", F.col("label").isNotNull()
                         & (F.pmod(F.xxhash64("account_id"), F.lit(1000)) < int(holdout_share * 1000)))
-            .withColumn("fv", array_to_vector("features")))
+            .withColumn("fv", array_to_vector("features"))
+            .checkpoint(eager=True))
     train = data.where(F.col("label").isNotNull() & ~F.col("held_out"))
     model = LogisticRegression(featuresCol="fv", labelCol="label", family="multinomial",
                                maxIter=max_iter, regParam=0.001).fit(train)

@@ -58,6 +58,7 @@ class KeyedTable:
         self.values = list(values)
         self.how = how
         self.compact_every = compact_every
+        self._known_commits: list | None = None
 
     # -- bookkeeping ------------------------------------------------------
 
@@ -69,10 +70,18 @@ class KeyedTable:
         return join_path(self.root, "data", f"v={version}")
 
     def commits(self) -> list:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commits_path).collect()
-        except AnalysisException:
-            return []
+        """The commit log, read once per instance and kept up to date by its own merges.
+
+        One instance is the table's single writer; a new instance (a restarted
+        job) reads the log afresh.
+        """
+        if self._known_commits is None:
+            try:
+                rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commits_path).collect()
+            except AnalysisException:
+                rows = []
+            self._known_commits = [{"tag": r["tag"], "version": r["version"], "kind": r["kind"]} for r in rows]
+        return list(self._known_commits)
 
     def merged_tags(self) -> set[str]:
         return {r["tag"] for r in self.commits() if r["kind"] == "delta"}
@@ -80,6 +89,8 @@ class KeyedTable:
     def _commit(self, tag: str, version: int, kind: str) -> None:
         row = self.spark.createDataFrame([(tag, version, kind)], COMMIT_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(self._commits_path)
+        self.commits()
+        self._known_commits.append({"tag": tag, "version": version, "kind": kind})
 
     # -- reading ----------------------------------------------------------
 
@@ -122,7 +133,7 @@ class KeyedTable:
         (rows.select(*self.keys, *self.values)
          .write.mode("overwrite").parquet(self._data_path(version)))
         self._commit(tag, version, "delta")
-        commits = [*commits, {"tag": tag, "version": version, "kind": "delta"}]
+        commits = self.commits()
         base, deltas = self._live_versions(commits)
         if len(deltas) >= self.compact_every:
             self._compact(commits, version + 1)
