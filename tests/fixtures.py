@@ -1,4 +1,4 @@
-"""The golden fixture: six accounts, four merchants and ten purchases.
+"""The golden fixture: six accounts, four merchants and ten purchases, all made up for the tests.
 
 Account 100003 comes first so that file order differs from id order; the rows
 cover an idle account (100005), an idle merchant (1000004), a degree outside

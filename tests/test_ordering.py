@@ -9,6 +9,7 @@ from campuscard.operators.ordering import dense_index, with_position
 
 def test_with_position_matches_a_python_sort(spark):
     rnd = random.Random(7)
+    # Made-up rows with many ties and nulls in the ordering columns.
     rows = [(rnd.choice(["a", "b", "c", None]), rnd.randint(0, 50), i) for i in range(3000)]
     df = spark.createDataFrame(rows, "k string, v int, id int").repartition(13)
     out = with_position(df, [F.col("k").asc_nulls_first(), F.col("v").desc(), F.col("id")], "pos").collect()

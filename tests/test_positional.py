@@ -9,6 +9,7 @@ def lines(spark, rows):
 
 
 def test_hourly_offsets_follow_hour_and_zone_widths(spark):
+    # Made-up hour-split lines: one- and two-digit hours, two- and three-digit zones, bad lines.
     df = lines(spark, [
         ("gettxtbyhour/1/7-m-00000", 1, "7\t100001\t1000001\t35\t300"),
         ("gettxtbyhour/1/7-m-00000", 2, "7\t100003\t1000003\t120\t1200\r"),
@@ -33,6 +34,7 @@ def test_hourly_offsets_follow_hour_and_zone_widths(spark):
 
 
 def test_account_offsets(spark):
+    # Made-up account lines, including a BOM, a CR, a bad id and a truncated line.
     df = lines(spark, [
         ("account/a.txt", 1, "﻿100003\t20130003\t男\t1994\t2013\t本科\r"),
         ("account/a.txt", 2, "100004\t20120004\t女\t1990\t2012\t硕士 \t"),

@@ -54,6 +54,7 @@ def test_first_failure_takes_rules_in_order(spark):
 
 
 def test_read_text_lines_numbers_every_file_from_one(spark, tmp_path):
+    # A made-up export folder: a BOM, a blank line and a CR in one file, many lines in another.
     root = tmp_path / "export"
     (root / "account").mkdir(parents=True)
     (root / "tradejia" / "1").mkdir(parents=True)
