@@ -6,17 +6,18 @@ checkpoint folder, so a stopped job resumes where it left off: the file
 source records which files each micro-batch took, stateful aggregations keep
 their state there, and every write below is idempotent per micro-batch.
 
-* running totals (hourly revenue, merchant revenue, cohort spend) are
-  stateful streaming aggregations in update mode; each micro-batch's changed
-  totals are upserted into a :class:`~campuscard.streaming.keyed_table.KeyedTable`
-  tagged with the micro-batch id;
-* visit counts are merged micro-batch by micro-batch into a keyed table by
-  adding each micro-batch's counts (no streaming state at all);
+* hourly revenue is a stateful streaming aggregation in update mode; each
+  micro-batch's changed totals replace the stored ones in a
+  :class:`~campuscard.streaming.keyed_table.KeyedTable`, tagged with the
+  micro-batch id;
+* merchant revenue, cohort spend and visit counts are computed per
+  micro-batch inside ``foreachBatch`` -- aggregated before they meet a
+  dimension table, as a batch query would -- and added to a keyed table;
 * the hour-partitioned landing table uses the file sink, whose commit log
   makes appends exactly-once.
 
-Dimension tables (accounts, merchants) are static; stream-static joins attach
-them to the purchases.  Every function takes ``available_now=True`` by
+Dimension tables (accounts, merchants) are static and meet each micro-batch's
+aggregates, never its raw purchases.  Every function takes ``available_now=True`` by
 default: process what has arrived, then stop -- the way a scheduled
 incremental job runs.  Pass False for a continuously running query.
 """
@@ -109,17 +110,39 @@ def streaming_hourly_revenue(spark: SparkSession, source: str, work_dir: str,
     return table.current()
 
 
+def _merge_each_batch(stream: DataFrame, table: KeyedTable, delta_of: Callable[[DataFrame], DataFrame],
+                      checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Merge ``delta_of(micro-batch)`` into ``table`` for every micro-batch, tagged by its id.
+
+    Inside ``foreachBatch`` the micro-batch is an ordinary DataFrame, so the
+    delta is planned as a batch query: purchases are aggregated before they
+    meet a dimension table, and adaptive execution chooses the join.
+    """
+    def merge(batch: DataFrame, epoch_id: int) -> None:
+        table.merge(delta_of(batch), f"epoch-{epoch_id}")
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
+    return _run(writer, available_now)
+
+
 def streaming_merchant_revenue(spark: SparkSession, source: str, merchants: DataFrame, work_dir: str,
                                available_now: bool = True,
                                max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
-    """Revenue per listed merchant, kept current as purchases arrive; 0 for idle merchants."""
+    """Revenue per listed merchant, kept current as purchases arrive; 0 for idle merchants.
+
+    Each micro-batch is summed per merchant, restricted to listed merchants and
+    added to a keyed table; the result joins the static merchant names.
+    """
     names = merchant_name_lookup(merchants)
     table = KeyedTable(spark, join_path(work_dir, "table"), MERCHANT_REVENUE_SCHEMA, ["merchant_id"], ["revenue"],
-                       how="replace")
+                       how="add")
+
+    def delta(batch: DataFrame) -> DataFrame:
+        return (batch.groupBy("merchant_id").agg(F.sum("amount").alias("revenue"))
+                .join(names.select("merchant_id"), "merchant_id", "left_semi"))
+
     stream = read_trade_stream(spark, source, max_files_per_trigger, file_glob)
-    listed = stream.join(names.select("merchant_id"), "merchant_id", "left_semi")
-    totals = listed.groupBy("merchant_id").agg(F.sum("amount").alias("revenue"))
-    _totals_query(totals, table, join_path(work_dir, "checkpoint"), available_now)
+    _merge_each_batch(stream, table, delta, join_path(work_dir, "checkpoint"), available_now)
     return (names.join(table.current(), "merchant_id", "left")
             .select("merchant_id", "merchant_name",
                     F.coalesce("revenue", F.lit(0)).cast("bigint").alias("revenue")))
@@ -129,16 +152,26 @@ def streaming_cohort_hourly_spend(spark: SparkSession, source: str, accounts: Da
                                   cohorts: Sequence[str] = COHORTS, hours: Sequence[int] = REPORTING_HOURS,
                                   available_now: bool = True,
                                   max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
-    """Purchases and spend per hour and cohort, kept current; all cells reported."""
+    """Purchases and spend per hour and cohort, kept current; all cells reported.
+
+    Each micro-batch is summed per (hour, card) first -- a card holding a large
+    share of purchases collapses to one row per task -- then joined to the
+    static cohorts, summed per (hour, cohort) and added to a keyed table.
+    """
     known = account_cohort_lookup(accounts).where(is_known_cohort("cohort", tuple(cohorts)))
     table = KeyedTable(spark, join_path(work_dir, "table"), COHORT_SPEND_SCHEMA, ["hour", "cohort"],
-                       ["n_trades", "amount"], how="replace")
+                       ["n_trades", "amount"], how="add")
+
+    def delta(batch: DataFrame) -> DataFrame:
+        per_card = (reporting_hour_trades(batch, hours)
+                    .groupBy("hour", "account_id")
+                    .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s")))
+        return (per_card.join(known, "account_id")
+                .groupBy("hour", "cohort")
+                .agg(F.sum("n").alias("n_trades"), F.sum("s").alias("amount")))
+
     stream = read_trade_stream(spark, source, max_files_per_trigger, file_glob)
-    totals = (reporting_hour_trades(stream, hours)
-              .join(known, "account_id")
-              .groupBy("hour", "cohort")
-              .agg(F.count(F.lit(1)).alias("n_trades"), F.sum("amount").alias("amount")))
-    _totals_query(totals, table, join_path(work_dir, "checkpoint"), available_now)
+    _merge_each_batch(stream, table, delta, join_path(work_dir, "checkpoint"), available_now)
     grid = hour_cohort_grid(spark, hours, cohorts)
     # The stored table has at most one row per grid cell: a bounded broadcast.
     return (grid.join(F.broadcast(table.current()), ["hour", "cohort"], "left")
@@ -153,14 +186,11 @@ def visit_count_upsert(spark: SparkSession, source: str, work_dir: str, availabl
     table = KeyedTable(spark, join_path(work_dir, "table"), VISITS_SCHEMA,
                        ["account_id", "merchant_id"], ["visits"], how="add")
 
-    def merge(batch: DataFrame, epoch_id: int) -> None:
-        counts = batch.groupBy("account_id", "merchant_id").agg(F.count(F.lit(1)).alias("visits"))
-        table.merge(counts, f"epoch-{epoch_id}")
+    def delta(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("account_id", "merchant_id").agg(F.count(F.lit(1)).alias("visits"))
 
     stream = read_trade_stream(spark, source, max_files_per_trigger, file_glob)
-    writer = (stream.writeStream.option("checkpointLocation", join_path(work_dir, "checkpoint"))
-              .foreachBatch(merge))
-    _run(writer, available_now)
+    _merge_each_batch(stream, table, delta, join_path(work_dir, "checkpoint"), available_now)
     return table.current()
 
 
