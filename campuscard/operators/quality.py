@@ -18,16 +18,13 @@ def trade_dedup(trades: DataFrame) -> DataFrame:
     return trades.select(*TRADE_COLUMNS).distinct()
 
 
-def _count_if(cond) -> F.Column:
-    return F.count(F.when(cond, F.lit(1)))
-
-
 def trade_batch_audit(accounts: DataFrame, merchants: DataFrame, trades: DataFrame) -> DataFrame:
     """Per export batch: rows, repeats, unknown cards and merchants, nulls, bad zones, refunds.
 
     Repeats are found by grouping identical rows; unknown keys by counting
     purchases per (batch, key) first and joining those counts, not every
-    purchase, to the distinct keys of the dimension.
+    purchase, to the distinct keys of the dimension.  The key counts scan only
+    the two columns they need, so the extra scans are narrow.
     """
     groups = trades.groupBy(*TRADE_COLUMNS).agg(F.count(F.lit(1)).alias("c"))
     per_row = groups.groupBy("batch").agg(
