@@ -74,9 +74,13 @@ def read_trade_stream(spark: SparkSession, source: str, max_files_per_trigger: i
     return reader.parquet(source)
 
 
-def _run(writer, available_now: bool) -> StreamingQuery:
+def _start(writer, available_now: bool) -> StreamingQuery:
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    query = writer.start()
+    return writer.start()
+
+
+def _run(writer, available_now: bool) -> StreamingQuery:
+    query = _start(writer, available_now)
     if available_now:
         query.awaitTermination()
     return query
@@ -216,8 +220,11 @@ def streaming_hour_partition_ingest(spark: SparkSession, source: str, work_dir:
                .writeStream.format("parquet")
                .option("checkpointLocation", join_path(work_dir, "checkpoint-quarantine"))
                .option("path", quarantine_path))
-    _run(landed, available_now)
-    _run(untimed, available_now)
+    # The two sinks run side by side, each with its own checkpoint.
+    queries = [_start(landed, available_now), _start(untimed, available_now)]
+    if available_now:
+        for query in queries:
+            query.awaitTermination()
     return read_hour_table(spark, table_path)
 
 
