@@ -23,6 +23,7 @@ dot products run through float64 BLAS only when every squared norm is below
 
 from __future__ import annotations
 
+import bisect
 import math
 
 import numpy as np
@@ -237,19 +238,74 @@ def _tiled_neighbours(tiled: DataFrame, pairs_of, k: int) -> DataFrame:
     return _best_k(candidates, k)
 
 
+def _tiled_over_pairs(tiled: DataFrame, pairs: DataFrame, k: int) -> DataFrame:
+    """Run the tile kernel over an explicit list of (q_tile, r_tile) pairs."""
+    queries = (tiled.join(pairs.withColumnRenamed("q_tile", "tile"), "tile")
+               .select("account_id", "slots", "counts", "norm_sq",
+                       F.col("tile").alias("q_tile"), "r_tile"))
+    refs = (tiled.join(pairs.withColumnRenamed("r_tile", "tile"), "tile")
+            .select(F.col("account_id").alias("r_account_id"), F.col("slots").alias("r_slots"),
+                    F.col("counts").alias("r_counts"), F.col("norm_sq").alias("r_norm_sq"),
+                    "q_tile", F.col("tile").alias("r_tile")))
+    ship_package(tiled.sparkSession)
+    candidates = (queries.groupBy("q_tile", "r_tile")
+                  .cogroup(refs.groupBy("q_tile", "r_tile"))
+                  .applyInPandas(_tile_kernel(k), NEIGHBOUR_SCHEMA))
+    return _best_k(candidates, k)
+
+
 def nearest_neighbours(long_counts: DataFrame, k: int = 10, tile_rows: int = 2048) -> DataFrame:
     """Exact k nearest other students by squared distance, ties by neighbour id.
 
     ``long_counts`` holds (account_id, idx, visits).  Returns (account_id,
     rank, neighbour_id, dist_sq) with min(k, students - 1) rows per student.
+
+    Students are ordered by vector norm and cut into tiles.  A first pass
+    compares each tile with its neighbours in that order, which gives every
+    student a k-th distance ``r`` it can only improve on.  Since
+    ``|a - b|^2 >= (|a| - |b|)^2``, a true neighbour of ``a`` has a norm within
+    ``sqrt(r)`` of ``|a|``; the second pass therefore compares each tile only
+    with the tiles whose norm range reaches its students' bounds.  The result
+    is exact; the pruning decides only how much of the all-pairs work is done.
     """
-    shared_dir(long_counts.sparkSession)
+    spark = long_counts.sparkSession
+    shared_dir(spark)
     vectors = sparse_vectors(long_counts).checkpoint(eager=True)
     n = vectors.count()
+    ranked = with_position(vectors, [F.col("norm_sq").asc(), F.col("account_id").asc()], "pos", start=0)
+    tiled = (ranked.withColumn("tile", F.floor(F.col("pos") / F.lit(tile_rows)).cast("int")).drop("pos")
+             .checkpoint(eager=True))
     tiles = max(1, math.ceil(n / tile_rows))
-    tiled = vectors.withColumn("tile", F.pmod(F.xxhash64("account_id"), F.lit(tiles)).cast("int"))
-    every_tile = F.sequence(F.lit(0), F.lit(tiles - 1))
-    return _tiled_neighbours(tiled, lambda _t: every_tile, k)
+    near = _tiled_neighbours(tiled, lambda t: F.sequence(F.greatest(t - 1, F.lit(0)), t + 1), k)
+    if tiles <= 3:
+        return near  # every tile already met every other
+    wanted = min(k, n - 1)
+    bounds = (near.groupBy("account_id")
+              .agg(F.max("dist_sq").alias("r"), F.count(F.lit(1)).alias("found"))
+              .join(tiled.select("account_id", "tile", "norm_sq"), "account_id", "right")
+              .withColumn("norm", F.sqrt(F.col("norm_sq").cast("double")))
+              .withColumn("reach", F.when(F.col("found") >= wanted, F.sqrt(F.col("r").cast("double"))))
+              .groupBy("tile")
+              .agg(F.min("norm").alias("lo_norm"), F.max("norm").alias("hi_norm"),
+                   F.min(F.col("norm") - F.col("reach")).alias("lo_reach"),
+                   F.max(F.col("norm") + F.col("reach")).alias("hi_reach"),
+                   F.count(F.when(F.col("reach").isNull(), F.lit(1))).alias("unbounded"))
+              .orderBy("tile").collect())
+    # One row per tile: the partner ranges are worked out on the driver.
+    lo_norms = [b["lo_norm"] for b in bounds]
+    hi_norms = [b["hi_norm"] for b in bounds]
+    pairs = []
+    for b in bounds:
+        if b["unbounded"]:
+            partners = range(len(bounds))
+        else:
+            slack = 1e-9 * (1.0 + abs(b["hi_reach"]))
+            lo, hi = b["lo_reach"] - slack, b["hi_reach"] + slack
+            # Tiles are in norm order, so the partners are one contiguous run.
+            partners = range(bisect.bisect_left(hi_norms, lo), bisect.bisect_right(lo_norms, hi))
+        pairs += [(int(b["tile"]), int(j)) for j in partners]
+    pair_frame = spark.createDataFrame(pairs, "q_tile int, r_tile int")
+    return _tiled_over_pairs(tiled, pair_frame, k)
 
 
 def _projection(j: int) -> F.Column:

@@ -147,3 +147,22 @@ def test_all_pair_distances_across_tiles_match_brute_force(spark):
     want = {(ids[i], ids[j]): int(((x[i] - x[j]) ** 2).sum())
             for i in range(len(ids)) for j in range(len(ids)) if ids[i] < ids[j]}
     assert got == want
+
+
+def test_exact_neighbours_stay_exact_when_norm_pruning_skips_tiles(spark):
+    # Made-up students whose activity grows with their number, so norms spread
+    # widely and most tile pairs can be skipped.
+    rows = []
+    for s in range(200):
+        local = random.Random(s)
+        for slot in range(8):
+            v = local.choice([0, 1, 2]) * (1 + s // 4)
+            if v:
+                rows.append((f"{300000 + s}", slot, v))
+    df = spark.createDataFrame(rows, "account_id string, idx int, visits long")
+    got = similarity.nearest_neighbours(df, k=4, tile_rows=10).collect()
+    want = brute_knn(rows, 4)
+    by_owner = {}
+    for r in got:
+        by_owner.setdefault(r["account_id"], []).append((r["rank"], r["dist_sq"], r["neighbour_id"]))
+    assert {o: [(d, n) for _, d, n in sorted(v)] for o, v in by_owner.items()} == want
