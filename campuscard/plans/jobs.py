@@ -11,7 +11,6 @@ what they wrote, read back, so the result is computed once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from campuscard.operators import accounts as acct
 from campuscard.operators import classifier, clustering, dimensions, joins, merchants, quality

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campuscard.functions.text import clean_line, first_failure, is_digits, is_int_text, is_long_text, strip_control
+from campuscard.functions.text import clean_line, first_failure, is_digits, is_long_text, strip_control
 from campuscard.sources.landing import ACCOUNT_PREFIX, HOURLY_PREFIX, under
 
 
