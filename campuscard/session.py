@@ -10,7 +10,10 @@ when the setting is absent.
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
@@ -91,11 +94,16 @@ def ship_package(spark: SparkSession) -> None:
     of it is written to the shared folder and added with ``addPyFile``.
     """
     sc = spark.sparkContext
-    if getattr(sc, "_campuscard_shipped", False):
-        return
-    import os
-    import shutil
+    with _SHIP_LOCK:
+        if getattr(sc, "_campuscard_shipped", False):
+            return
+        _ship(sc, spark)
 
+
+_SHIP_LOCK = threading.Lock()
+
+
+def _ship(sc, spark: SparkSession) -> None:
     package_dir = os.path.dirname(os.path.abspath(__file__))
     target = join_path(shared_dir(spark), "campuscard-py", uuid.uuid4().hex)
     local_target = target[len("file:"):] if target.startswith("file:") else target
