@@ -4,6 +4,7 @@ import os
 from collections import defaultdict
 
 import pyarrow.parquet as pq
+import pytest
 
 from campuscard.sources import export_folder, landing
 from campuscard.sources.tables import read_landing_lines
@@ -37,3 +38,13 @@ def test_files_and_line_table_agree(spark, tmp_path):
     assert bad_trades.count() == landing.quarantined(landing.checked_trade_lines(lines)).count()
     hourly, _ = export_folder.read_hourly_files(spark, str(root))
     assert rows(hourly) == rows(landing.scan_hourly(lines, range(1, 8), range(1, 23)))
+
+
+def test_strict_reading_fails_on_the_first_bad_line(spark, tmp_path):
+    # A made-up account file with one truncated line.
+    (tmp_path / "account").mkdir()
+    (tmp_path / "account" / "a.txt").write_text("100001\tx\t男\t1\t2\t本科\n100002\tx\n", encoding="utf-8")
+    rows, bad = export_folder.read_account_files(spark, str(tmp_path))
+    assert rows.count() == 1 and bad.count() == 1
+    with pytest.raises(export_folder.InvalidLinesError, match="account/a.txt:2: fields"):
+        export_folder.read_account_files(spark, str(tmp_path), on_error="fail")
