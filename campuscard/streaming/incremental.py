@@ -1,9 +1,9 @@
 """Incremental batch loads: fold each export batch into stored totals once.
 
 Export batches arrive one at a time (1, 2, ... 7).  Each load computes the
-batch's hourly revenue -- reading only that batch, since the filter on
-``batch`` is pushed into the scan -- and adds it to a keyed table of hourly
-totals.  The table records which batches it has merged, so loading a batch
+batch's hourly revenue -- reading only that batch where the purchases are
+stored by batch, since the filter on ``batch`` is pushed into the scan -- and
+adds it to a keyed table of hourly totals.  The table records which batches it has merged, so loading a batch
 again changes nothing and a failed load can simply be rerun.
 """
 
@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campuscard.functions.cohorts import REPORTING_HOURS
-from campuscard.operators.spending import hourly_revenue
+from campuscard.operators.spending import hourly_revenue, positive_zone_trades
+from campuscard.session import shared_dir
 from campuscard.streaming.jobs import HOURLY_REVENUE_SCHEMA
 from campuscard.streaming.keyed_table import KeyedTable
 
@@ -32,15 +33,26 @@ def fold_batch(trades: DataFrame, batch: int, table: KeyedTable,
 
 
 def incremental_batch_revenue(spark: SparkSession, trades: DataFrame, root: str,
-                              batches: Sequence[int] | None = None) -> DataFrame:
+                              batches: Sequence[int] | None = None,
+                              hours: Sequence[int] = REPORTING_HOURS) -> DataFrame:
     """Fold every batch (ascending) into the totals under ``root`` and return them.
 
-    ``batches`` defaults to the distinct batch numbers present, a short list.
+    When several batches are waiting, their hourly sums are computed in one
+    pass over the purchases -- grouped by (batch, hour) and checkpointed --
+    and then folded in one batch at a time, so the purchases are read once
+    rather than once per batch.  ``batches`` defaults to the batch numbers
+    present, a short list.
     """
+    shared_dir(spark)
     table = hourly_totals_table(spark, root)
+    waiting = (positive_zone_trades(trades, hours)
+               .groupBy("batch", "hour").agg(F.sum("amount").alias("revenue"))
+               .checkpoint(eager=True))
     if batches is None:
-        batches = [r["batch"] for r in trades.select("batch").where(F.col("batch").isNotNull())
-                   .distinct().orderBy("batch").collect()]
+        batches = [r["batch"] for r in waiting.select("batch").where(F.col("batch").isNotNull())
+                   .distinct().collect()]
+    merged = table.merged_tags()
     for b in sorted(int(x) for x in batches):
-        fold_batch(trades, b, table)
+        if f"batch-{b}" not in merged:
+            table.merge(waiting.where(F.col("batch") == b).select("hour", "revenue"), f"batch-{b}")
     return table.current()
