@@ -1,19 +1,21 @@
 """Distances between students' merchant visit-count vectors.
 
-Three questions are answered here:
-
-* :func:`pair_distances` -- every pair of a *bounded* set of vectors (the
-  quota sample, at most 525 students), as a broadcast theta join.
+* :func:`all_pair_distances` -- every pair a < b of a bounded set of sparse
+  vectors (the quota sample, at most 525 students).  Tiles of students meet
+  pairwise, each unordered pair of tiles once, in a cogrouped
+  ``applyInPandas`` task that computes the distance matrix with numpy.
+  :func:`pair_distances` does the same for dense arrays as a broadcast theta
+  join, for small inputs only.
 * :func:`nearest_neighbours` -- the exact k nearest students of every
-  student.  Students are cut into tiles; every pair of tiles meets in one
-  task of a cogrouped ``applyInPandas`` that computes the tile's distance
-  matrix with numpy and keeps the k best per student.  Pairs are never
-  materialised as rows, a task holds two tiles at most, and the final
-  per-student merge sees at most k rows per tile.
-* :func:`approximate_neighbours` -- the same kernel, but each tile only meets
-  the tiles next to it in norm order.  Because
-  ``|a - b| >= | |a| - |b| |`` neighbours tend to have similar norms, so
-  this trades a little recall for a cost that grows linearly with students.
+  student.  Students are ordered by norm and tiled; a first pass over
+  neighbouring tiles bounds each student's k-th distance, and the exact pass
+  pairs only tiles whose norm ranges can hold a neighbour
+  (``|a - b| >= | |a| - |b| |``).  Pairs are never materialised as rows, a
+  task holds two tiles at most, and the per-student merge sees at most k
+  rows per tile pair.
+* :func:`approximate_neighbours` -- the same kernel where each tile meets
+  only its neighbours in a few one-dimensional orderings (norm and
+  pseudo-random projections): cost linear in students, a little recall lost.
 
 Vectors enter in sparse form, ``(account_id, idx, visits)``; tasks densify
 only the slots their two tiles use.  Squared distances are exact integers:
