@@ -67,21 +67,22 @@ def hourly_files(lines: DataFrame, batches=None, hours=None) -> DataFrame:
 
     ``batches`` and ``hours`` choose files by their path; ``None`` keeps all.
     """
-    out = (under(lines, HOURLY_PREFIX)
-           .withColumn("file_batch", F.regexp_extract("path", HOURLY_FILE, 1).try_cast("int"))
-           .withColumn("file_hour", F.regexp_extract("path", HOURLY_FILE, 2).try_cast("int"))
-           .where(F.col("file_batch").isNotNull() & F.col("file_hour").isNotNull()))
+    tagged = under(lines, HOURLY_PREFIX).select(
+        "*",
+        F.regexp_extract("path", HOURLY_FILE, 1).try_cast("int").alias("file_batch"),
+        F.regexp_extract("path", HOURLY_FILE, 2).try_cast("int").alias("file_hour"))
+    keep = F.col("file_batch").isNotNull() & F.col("file_hour").isNotNull()
     if batches is not None:
-        out = out.where(F.col("file_batch").isin([int(b) for b in batches]))
+        keep = keep & F.col("file_batch").isin([int(b) for b in batches])
     if hours is not None:
-        out = out.where(F.col("file_hour").isin([int(h) for h in hours]))
-    return out
+        keep = keep & F.col("file_hour").isin([int(h) for h in hours])
+    return tagged.where(keep)
 
 
 def trade_files(lines: DataFrame) -> DataFrame:
     """Lines of ``tradejia/<batch>/<file>``, tagged with the batch of their path."""
     return (under(lines, TRADE_PREFIX)
-            .withColumn("file_batch", F.regexp_extract("path", TRADE_FILE, 1).try_cast("int"))
+            .select("*", F.regexp_extract("path", TRADE_FILE, 1).try_cast("int").alias("file_batch"))
             .where(F.col("file_batch").isNotNull()))
 
 
@@ -98,8 +99,7 @@ def _once(df: DataFrame, name: str, value: Column) -> DataFrame:
 
 def prepare(lines: DataFrame, strip_bom: bool = True) -> DataFrame:
     """Add ``clean`` and ``fields`` and drop blank lines."""
-    cleaned = (lines
-               .withColumn("clean", clean_line("line", strip_bom=strip_bom))
+    cleaned = (lines.select("*", clean_line("line", strip_bom=strip_bom).alias("clean"))
                .where(F.col("clean") != ""))
     return _once(cleaned, "fields", split_fields("clean"))
 
