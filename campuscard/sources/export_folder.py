@@ -65,7 +65,13 @@ def read_trade_files(spark: SparkSession, root: str, on_error: str = "quarantine
 def read_hourly_files(spark: SparkSession, root: str, batches: Sequence[int] = EXPORT_BATCHES,
                       hours: Sequence[int] = REPORTING_HOURS,
                       on_error: str = "quarantine") -> tuple[DataFrame, DataFrame]:
-    """Hour-split purchases of the chosen batches and hours, all part files."""
-    lines = read_text_lines(spark, root, "gettxtbyhour/*/*")
+    """Hour-split purchases of the chosen batches and hours, all part files.
+
+    The chosen batches and hours become a path glob, so files of other hours
+    are never listed or read.
+    """
+    batch_glob = "{" + ",".join(str(int(b)) for b in batches) + "}"
+    hour_glob = "{" + ",".join(str(int(h)) for h in hours) + "}"
+    lines = read_text_lines(spark, root, f"gettxtbyhour/{batch_glob}/{hour_glob}-m-*")
     checked = landing.checked_hourly_lines(lines, batches, hours)
     return _settle(checked, landing.hourly_rows(checked), on_error)
