@@ -139,3 +139,19 @@ def test_hour_export_rerun_replaces_partitions(spark, tmp_path, trade_rows):
     first = exports.export_by_hour(trades, table, quarantine).count()
     second = exports.export_by_hour(trades, table, quarantine).count()
     assert first == second == sum(1 for r in trade_rows if r[3] is not None)
+
+
+def test_keyed_table_recovers_from_a_merge_that_died_before_its_commit(spark, tmp_path):
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
+    root = str(tmp_path / "t")
+    first = KeyedTable(spark, root, schema, ["k"], ["n"], how="add")
+    first.merge(spark.createDataFrame([("a", 1)], schema), "epoch-0")
+    # A merge that wrote its rows but died before committing them.
+    spark.createDataFrame([("a", 100)], schema).write.parquet(first._data_path(1))
+    restarted = KeyedTable(spark, root, schema, ["k"], ["n"], how="add")
+    assert as_set(restarted.current(), "k", "n") == [("a", 1)]
+    assert restarted.merge(spark.createDataFrame([("a", 2)], schema), "epoch-1") is True
+    assert as_set(restarted.current(), "k", "n") == [("a", 3)]
+    again = KeyedTable(spark, root, schema, ["k"], ["n"], how="add")
+    assert again.merge(spark.createDataFrame([("a", 2)], schema), "epoch-1") is False
+    assert as_set(again.current(), "k", "n") == [("a", 3)]
