@@ -108,3 +108,33 @@ def top_k_merchants(revenue: DataFrame, k: int = 10) -> DataFrame:
 
 def top_merchants(merchants: DataFrame, trades: DataFrame, k: int = 10) -> DataFrame:
     return top_k_merchants(merchant_revenue(merchants, trades), k)
+
+
+def merchant_loyalty(merchants: DataFrame, trades: DataFrame, min_visits: int = 10) -> DataFrame:
+    """How much of each listed merchant's revenue comes from its regulars.
+
+    A regular is a card with at least ``min_visits`` purchases at the merchant
+    (all hours, repeats included).  One row per listed merchant: its
+    purchasing cards, its regulars, total revenue, the regulars' revenue and
+    their share of it (null when the total is 0).  Purchases are first summed
+    per (card, merchant), so a card with a huge number of purchases is one
+    row before anything is shuffled by merchant.
+    """
+    per_card = (trades.groupBy("merchant_id", "account_id")
+                .agg(F.count(F.lit(1)).alias("visits"), F.coalesce(F.sum("amount"), F.lit(0)).alias("spend")))
+    regular = F.col("visits") >= F.lit(int(min_visits))
+    per_merchant = per_card.groupBy("merchant_id").agg(
+        F.count(F.lit(1)).alias("n_cards"),
+        F.count(F.when(regular, F.lit(1))).alias("n_regulars"),
+        F.sum("spend").alias("revenue"),
+        F.sum(F.when(regular, F.col("spend")).otherwise(F.lit(0))).alias("regular_revenue"))
+    out = merchant_name_lookup(merchants).join(per_merchant, "merchant_id", "left")
+    revenue = F.coalesce("revenue", F.lit(0)).cast("bigint")
+    regular_revenue = F.coalesce("regular_revenue", F.lit(0)).cast("bigint")
+    return out.select(
+        "merchant_id", "merchant_name",
+        F.coalesce("n_cards", F.lit(0)).cast("bigint").alias("n_cards"),
+        F.coalesce("n_regulars", F.lit(0)).cast("bigint").alias("n_regulars"),
+        revenue.alias("revenue"),
+        regular_revenue.alias("regular_revenue"),
+        F.when(revenue != 0, regular_revenue / revenue).alias("regular_share"))

@@ -130,6 +130,12 @@ def top_merchants(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     return merchants.top_merchants(m, t, k)
 
 
+def merchant_loyalty(spark: SparkSession, folder: str) -> DataFrame:
+    """Each listed merchant's revenue share from cards with at least 10 purchases there."""
+    _, m, t = _inputs(spark, folder)
+    return merchants.merchant_loyalty(m, t)
+
+
 def merchant_index(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct merchant ids numbered 0..n-1 in text order."""
     return merchants.merchant_index(read_merchants(spark, folder))
