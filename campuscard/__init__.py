@@ -9,14 +9,18 @@ from Spark's own primitives, so callers compose them with
 
 Layout:
 
-* ``sources``   -- readers for the typed tables, raw text lines, line
-  validation and quarantine, and the report / partitioned-table writers.
+* ``sources``   -- readers for the typed tables, raw text lines and export
+  folders, line validation and quarantine, fixed-offset parsing, and the
+  report / partitioned-table writers.
 * ``functions`` -- column expressions shared by the operators (cohort labels,
   hour of day, Java-compatible trimming and splitting).
 * ``operators`` -- the analytics themselves.
 * ``plans``     -- end-to-end jobs that read a folder of tables, run the
   operators and write their outputs.
 * ``streaming`` -- Structured Streaming and incremental variants.
+
+``python -m campuscard --list`` lists the jobs; ``python -m campuscard JOB
+FOLDER`` runs one.
 """
 
 __version__ = "0.1.0"
