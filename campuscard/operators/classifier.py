@@ -103,3 +103,16 @@ def cohort_classifier(accounts: DataFrame, trades: DataFrame,
         F.array_max(probs).alias("confidence"),
         "held_out",
     )
+
+
+def classifier_accuracy(predictions: DataFrame) -> DataFrame:
+    """Held-out accuracy per recorded cohort of :func:`cohort_classifier` output.
+
+    One row per cohort with held-out students: how many were held out, how
+    many the model placed in their recorded cohort, and the ratio.
+    """
+    held = predictions.where(F.col("held_out"))
+    return (held.groupBy("cohort")
+            .agg(F.count(F.lit(1)).alias("n_held_out"),
+                 F.count(F.when(F.col("predicted_cohort") == F.col("cohort"), F.lit(1))).alias("n_correct"))
+            .withColumn("accuracy", F.col("n_correct") / F.col("n_held_out")))

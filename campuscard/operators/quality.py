@@ -51,3 +51,23 @@ def trade_batch_audit(accounts: DataFrame, merchants: DataFrame, trades: DataFra
         F.coalesce("n_unknown_merchant", F.lit(0)).cast("bigint").alias("n_unknown_merchant"),
         "n_null_ts", "n_null_amount", "n_bad_zone", "n_refunds",
     )
+
+
+def late_trade_audit(trades: DataFrame, term_start: str = "2014-09-01", batch_days: int = 20) -> DataFrame:
+    """Per export batch: purchases delivered after the batch their time belongs to.
+
+    Batch b covers the ``batch_days`` days starting ``(b - 1) * batch_days``
+    days after ``term_start``.  For each delivered batch: its purchases with a
+    time, how many arrived in a later batch than their time's (late), how many
+    in an earlier one, and the largest delay in batches.  One aggregate over
+    the purchases, no join.
+    """
+    start = F.to_date(F.lit(term_start))
+    due = (F.floor(F.datediff(F.to_date("ts"), start) / F.lit(int(batch_days))) + 1).cast("int")
+    timed = trades.where(F.col("ts").isNotNull()).select("batch", due.alias("due"))
+    delay = F.col("batch") - F.col("due")
+    return timed.groupBy("batch").agg(
+        F.count(F.lit(1)).alias("n_timed"),
+        F.count(F.when(delay > 0, F.lit(1))).alias("n_late"),
+        F.count(F.when(delay < 0, F.lit(1))).alias("n_early"),
+        F.coalesce(F.max(F.when(delay > 0, delay)), F.lit(0)).cast("int").alias("max_delay"))

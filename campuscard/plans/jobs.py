@@ -170,6 +170,11 @@ def trade_batch_audit(spark: SparkSession, folder: str) -> DataFrame:
     return quality.trade_batch_audit(a, m, t)
 
 
+def late_trade_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per export batch, purchases delivered after the 20-day window of their time."""
+    return quality.late_trade_audit(read_trades(spark, folder))
+
+
 def trade_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Purchases without exported-twice repeats, written as a table."""
     return _publish(spark, quality.trade_dedup(read_trades(spark, folder)), "trade_dedup")
@@ -233,6 +238,11 @@ def cohort_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return classifier.cohort_classifier(a, t)
 
 
+def cohort_classifier_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out accuracy of the cohort classifier, per cohort."""
+    return classifier.classifier_accuracy(cohort_classifier(spark, folder))
+
+
 # --------------------------------------------------------------------------
 # raw export lines: reports, loaders, quarantines and shape splits
 

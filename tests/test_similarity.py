@@ -5,7 +5,7 @@ import random
 import numpy as np
 
 from campuscard.operators import clustering, similarity
-from campuscard.operators.classifier import cohort_classifier
+from campuscard.operators.classifier import classifier_accuracy, cohort_classifier
 
 
 def random_counts(n_students=150, n_slots=12, seed=3):
@@ -125,13 +125,18 @@ def test_cohort_classifier_learns_shopping_patterns_on_held_out_students(spark):
             trades.append((account, "1000001", zone, datetime(2014, 9, 1 + rnd.randint(0, 20), hour, 5), 500, 1))
     accounts.append(("299999", "x", None, "1995", "2014", "本科", 999))
     trades += [("299999", "1000001", None, None, None, 1), ("399999", "1000002", 0, None, 10, 2)]
-    out = cohort_classifier(spark.createDataFrame(accounts, ACCOUNTS_SCHEMA),
-                            spark.createDataFrame(trades, TRADES_SCHEMA)).toPandas()
+    predictions = cohort_classifier(spark.createDataFrame(accounts, ACCOUNTS_SCHEMA),
+                                    spark.createDataFrame(trades, TRADES_SCHEMA))
+    out = predictions.toPandas()
     held = out[out.held_out]
     assert len(held) > 50
     assert (held.cohort == held.predicted_cohort).mean() >= 0.8
     assert out.account_id.is_unique
     assert "399999" not in set(out.account_id)
+    per_cohort = {r["cohort"]: r for r in classifier_accuracy(predictions).collect()}
+    assert sum(r["n_held_out"] for r in per_cohort.values()) == len(held)
+    for cohort, r in per_cohort.items():
+        assert r["n_correct"] == int(((held.cohort == cohort) & (held.predicted_cohort == cohort)).sum())
 
 
 def test_all_pair_distances_across_tiles_match_brute_force(spark):
