@@ -174,3 +174,22 @@ def cohort_zone_share(accounts: DataFrame, trades: DataFrame,
     zone_total = F.sum("amount").over(Window.partitionBy("hour", "zone_id"))
     share = F.when(zone_total != 0, F.col("amount") / zone_total)
     return per_cohort.select("hour", "zone_id", "cohort", "n_trades", "amount", share.alias("share"))
+
+
+def weekly_activity(trades: DataFrame, term_start: str = "2014-09-01") -> DataFrame:
+    """Purchases, spend and distinct merchants per card and term week.
+
+    Week 1 starts on ``term_start``; purchases without a time are left out
+    (purchases dated before the term get week 0 or less).  Purchases are
+    first grouped per (card, week, merchant), so the distinct-merchant count
+    is a second, small aggregate rather than a distinct set held per card.
+    """
+    start = F.to_date(F.lit(term_start))
+    week = (F.floor(F.datediff(F.to_date("ts"), start) / F.lit(7)) + 1).cast("int")
+    per_shop = (trades.where(F.col("ts").isNotNull())
+                .groupBy("account_id", week.alias("week"), "merchant_id")
+                .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s")))
+    return (per_shop.groupBy("account_id", "week")
+            .agg(F.sum("n").alias("n_trades"),
+                 F.coalesce(F.sum("s"), F.lit(0)).cast("bigint").alias("amount"),
+                 F.count(F.lit(1)).alias("n_merchants")))

@@ -106,6 +106,11 @@ def cohort_zone_share(spark: SparkSession, folder: str) -> DataFrame:
     return spending.cohort_zone_share(a, t)
 
 
+def weekly_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases, spend and distinct merchants per card and term week."""
+    return spending.weekly_activity(read_trades(spark, folder))
+
+
 def account_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Per reporting hour, account profiles plus that hour's purchases."""
     a, _, t = _inputs(spark, folder)
