@@ -228,8 +228,21 @@ def streaming_hour_partition_ingest(spark: SparkSession, source: str, work_dir:
     return read_hour_table(spark, table_path)
 
 
+HOUR_TABLE_SCHEMA = T.StructType([
+    T.StructField("account_id", T.StringType()),
+    T.StructField("merchant_id", T.StringType()),
+    T.StructField("zone_id", T.IntegerType()),
+    T.StructField("amount", T.LongType()),
+    T.StructField("batch", T.IntegerType()),
+    T.StructField("hour", T.IntegerType()),
+])
+
+
 def read_hour_table(spark: SparkSession, path: str) -> DataFrame:
-    """The hour-partitioned purchase table; batch and hour come from the folders."""
-    return (spark.read.parquet(path)
+    """The hour-partitioned purchase table; batch and hour come from the folders.
+
+    The schema is given, so a table that has received no rows yet reads as empty.
+    """
+    return (spark.read.schema(HOUR_TABLE_SCHEMA).parquet(path)
             .select(F.col("batch").cast("int").alias("batch"), F.col("hour").cast("int").alias("hour"),
                     "account_id", "merchant_id", "zone_id", "amount"))

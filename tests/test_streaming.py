@@ -155,3 +155,11 @@ def test_keyed_table_recovers_from_a_merge_that_died_before_its_commit(spark, tm
     again = KeyedTable(spark, root, schema, ["k"], ["n"], how="add")
     assert again.merge(spark.createDataFrame([("a", 2)], schema), "epoch-1") is False
     assert as_set(again.current(), "k", "n") == [("a", 3)]
+
+
+def test_streams_over_an_empty_landing_folder_give_empty_or_zero_results(spark, tmp_path):
+    source = tmp_path / "landing"
+    source.mkdir()
+    assert stream_jobs.streaming_hourly_revenue(spark, str(source), str(tmp_path / "a")).count() == 0
+    assert stream_jobs.visit_count_upsert(spark, str(source), str(tmp_path / "b")).count() == 0
+    assert stream_jobs.streaming_hour_partition_ingest(spark, str(source), str(tmp_path / "c")).count() == 0
