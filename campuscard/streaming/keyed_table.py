@@ -110,10 +110,13 @@ class KeyedTable:
         versions = ([base] if base is not None else []) + deltas
         if not versions:
             return self.spark.createDataFrame([], self.schema)
-        paths = [self._data_path(v) for v in versions]
-        parts = (self.spark.read.schema(self.schema).option("basePath", join_path(self.root, "data"))
-                 .parquet(*paths)
-                 .withColumn("v", F.col("v").cast("bigint")))
+        # Each version is read with the table schema and tagged with its number,
+        # so a merge that wrote no rows reads as empty.
+        parts = None
+        for v in versions:
+            part = (self.spark.read.schema(self.schema).parquet(self._data_path(v))
+                    .withColumn("v", F.lit(int(v)).cast("bigint")))
+            parts = part if parts is None else parts.unionByName(part)
         if base is not None and not deltas:
             return parts.select(*[f.name for f in self.schema.fields])
         if self.how == "add":

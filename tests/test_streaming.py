@@ -163,3 +163,13 @@ def test_streams_over_an_empty_landing_folder_give_empty_or_zero_results(spark,
     assert stream_jobs.streaming_hourly_revenue(spark, str(source), str(tmp_path / "a")).count() == 0
     assert stream_jobs.visit_count_upsert(spark, str(source), str(tmp_path / "b")).count() == 0
     assert stream_jobs.streaming_hour_partition_ingest(spark, str(source), str(tmp_path / "c")).count() == 0
+
+
+def test_keyed_table_reads_merges_that_wrote_no_rows(spark, tmp_path):
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
+    table = KeyedTable(spark, str(tmp_path / "t"), schema, ["k"], ["n"], how="replace")
+    assert table.merge(spark.createDataFrame([], schema), "epoch-0") is True
+    assert table.current().count() == 0
+    table.merge(spark.createDataFrame([("a", 1)], schema), "epoch-1")
+    table.merge(spark.createDataFrame([], schema), "epoch-2")
+    assert as_set(table.current(), "k", "n") == [("a", 1)]
