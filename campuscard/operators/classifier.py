@@ -93,6 +93,8 @@ def cohort_classifier(accounts: DataFrame, trades: DataFrame,
             .withColumn("fv", array_to_vector("features"))
             .checkpoint(eager=True))
     train = data.where(F.col("label").isNotNull() & ~F.col("held_out"))
+    if not train.limit(1).collect():
+        raise ValueError("no purchasing student with a recognised cohort to train on")
     model = LogisticRegression(featuresCol="fv", labelCol="label", family="multinomial",
                                maxIter=max_iter, regParam=0.001).fit(train)
     scored = model.transform(data)
