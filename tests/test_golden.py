@@ -137,3 +137,24 @@ def test_narrower_joins_are_filters_of_the_full_join(spark):
     assert joins.account_trade_join(a, t, how="inner").count() == 10
     # 7 purchases outside merchant 1000002, plus the idle 1000002 and 1000004
     assert joins.merchant_trade_join(m, t.where("merchant_id <> '1000002'"), how="left").count() == 9
+
+
+def test_term_weeks_and_late_batches(spark):
+    from datetime import datetime
+
+    from campuscard.operators import quality
+    from campuscard.sources.tables import TRADES_SCHEMA
+
+    # Made-up purchases: one before the term, two in week 1, one on day 20 (batch 2's window)
+    # delivered in batch 3, and one without a time.
+    rows = [("100001", "1000001", 35, datetime(2014, 8, 31, 12, 0), 100, 1),
+            ("100001", "1000001", 35, datetime(2014, 9, 1, 7, 0), 200, 1),
+            ("100001", "1000002", 35, datetime(2014, 9, 7, 23, 59), None, 1),
+            ("100001", "1000001", 35, datetime(2014, 9, 21, 8, 0), 300, 3),
+            ("100001", "1000001", 35, None, 400, 2)]
+    t = spark.createDataFrame(rows, TRADES_SCHEMA)
+    weeks = sorted(tuple(r) for r in spending.weekly_activity(t).collect())
+    assert weeks == [("100001", 0, 1, 100, 1), ("100001", 1, 2, 200, 2), ("100001", 3, 1, 300, 1)]
+    audit = sorted(tuple(r) for r in quality.late_trade_audit(t).collect())
+    # The pre-term purchase belongs to window 0, so batch 1 delivered it one batch late.
+    assert audit == [(1, 3, 1, 0, 1), (3, 1, 1, 0, 1)]
