@@ -7,8 +7,9 @@ returns the full result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from campuscard.llm import exact_dedup, mixing, packing
+from campuscard.llm import exact_dedup, mixing, near_duplicates, packing, toxicity
 from campuscard.session import join_path
 
 
@@ -30,3 +31,21 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Per piece of a document: its place in a training sequence of 2048 tokens."""
     return packing.pack_documents(read(spark, folder, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the smallest id it is linked with by similar 4-word n-grams."""
+    return near_duplicates.near_duplicates(read(spark, folder, "documents"), width=4, percent=85)
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """Trained on the spelling of all ``docs`` and on labels outside the held-out fifth."""
+    return toxicity.train(docs.select("text"), toxicity.training_rows(docs, labels))
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how likely its text is toxic, whether obfuscated or not."""
+    docs = read(spark, folder, "documents")
+    model = toxicity_model(docs, read(spark, folder, "labels"))
+    rows = docs.select("doc_id", (toxicity.fold(F.col("doc_id"), 5) == 0).alias("held_out"), "text")
+    return toxicity.score_texts(rows, model).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
