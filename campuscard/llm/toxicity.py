@@ -207,12 +207,14 @@ def train(texts: DataFrame, labelled: DataFrame, most_labels: int = 10_000, most
     model.terms = {row["term"]: i for i, row in enumerate(chosen)}
     fitted = model
 
-    def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, size = zip(*[fitted.features(set(w.split())) for w in batch["words"]]) if len(batch) else ((), ())
-            yield pd.DataFrame({"label": batch["label"], "found": list(found), "size": list(size)})
+            rows = [fitted.features(set(words.split())) for words in batch.column("words").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("label"), pa.array([r[0] for r in rows], pa.list_(pa.int32())),
+                 pa.array([r[1] for r in rows], pa.float64())], names=["label", "found", "size"])
 
-    sample = rows.mapInPandas(features, "label int, found array<int>, size double").collect()
+    sample = rows.mapInArrow(features, "label int, found array<int>, size double").collect()
     model.weights = np.zeros(2 + len(model.terms))
     labels = np.array([r["label"] for r in sample], dtype=float)
     if len(set(labels)) == 2:
