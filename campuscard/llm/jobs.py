@@ -9,7 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campuscard.llm import exact_dedup, mixing, near_duplicates, packing, toxicity
+from campuscard.llm import (
+    exact_dedup,
+    language,
+    mixing,
+    near_duplicates,
+    neighbours,
+    packing,
+    toxicity,
+)
 from campuscard.session import join_path
 
 
@@ -49,3 +57,19 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity_model(docs, read(spark, folder, "labels"))
     rows = docs.select("doc_id", (toxicity.fold(F.col("doc_id"), 5) == 0).alias("held_out"), "text")
     return toxicity.score_texts(rows, model).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def identify_languages(spark: SparkSession, folder: str, most_labels: int = 20_000) -> DataFrame:
+    """Per document: its language, learned from at most about ``most_labels`` documents outside the held-out fourth."""
+    docs = read(spark, folder, "documents").select("doc_id", "text", "lang").withColumn(
+        "held_out", toxicity.fold(F.col("doc_id"), 4) == 2)
+    usable = docs.where("lang is not null and not held_out")
+    share = min(1.0, most_labels / max(1, usable.count()))
+    sample = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    return language.predict_languages(docs.select("doc_id", "held_out", "text"), language.train(sample))
+
+
+def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 nearest other vectors of every hundredth vector."""
+    vectors = read(spark, folder, "embeddings")
+    return neighbours.nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"))

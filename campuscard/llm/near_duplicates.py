@@ -10,8 +10,9 @@
    large families of copies together with one comparison per text.
 4. In tiles that still hold several components, every pair across components
    is checked: only sets in nearby size bands can match, and the bits set in
-   one hashed bitmap but not in the other bound the overlap from above.
-5. Pairs that pass are decided by intersecting the sorted sets themselves.
+   one hashed bitmap but not in the other bound the overlap from above.  Pairs
+   that pass are decided by intersecting the sorted sets themselves; what they
+   join is not compared again.
 
 Large tiles are cut into blocks that meet two at a time, so no task holds a
 whole hot tile.
@@ -37,7 +38,7 @@ from campuscard.session import ship_package
 
 ROWS_PER_KEY = 6
 MISS = 1e-9
-BLOCK = 1024
+BLOCK = 512
 _SEEDS = np.random.default_rng(1901).integers(0, 1 << 32, (2, 4096), dtype=np.uint32)
 
 
@@ -77,29 +78,29 @@ def tile_keys(grams: np.ndarray, count: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def bitmap(grams: np.ndarray) -> bytes:
-    """The set hashed to a power of two of bits, two to four for each n-gram."""
+def bitmap(grams: np.ndarray) -> np.ndarray:
+    """The set hashed to a power of two of bits, two to four for each n-gram, as bytes."""
     size = max(64, 1 << int(2 * len(grams) - 1).bit_length())
     bits = np.zeros(size, dtype=bool)
     bits[(grams & np.uint64(size - 1)).astype(np.int64)] = True
-    return np.packbits(bits, bitorder="little").tobytes()
+    return np.packbits(bits, bitorder="little")
 
 
 def _signed(docs: DataFrame, width: int, keys: int, lower: bool) -> DataFrame:
     schema = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType),
                            T.StructField("n_shingles", T.LongType()), T.StructField("print", T.BinaryType()),
-                           T.StructField("keys", T.ArrayType(T.LongType())), T.StructField("bits", T.BinaryType())])
+                           T.StructField("keys", T.ArrayType(T.LongType()))])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(lower)
         for batch in batches:
-            rows = [(len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest(), tile_keys(s, keys), bitmap(s))
-                    if len(s) else (0, None, None, None) for s in shingle_sets(batch.column(1), width, hasher)]
+            rows = [(len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest(), tile_keys(s, keys))
+                    if len(s) else (0, None, None) for s in shingle_sets(batch.column(1), width, hasher)]
             if rows:
-                n, prints, tiles, bits = zip(*rows)
+                n, prints, tiles = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.array(n, pa.int64()), pa.array(prints, pa.binary()),
-                     pa.array(tiles, pa.list_(pa.int64())), pa.array(bits, pa.binary())], names=schema.names)
+                     pa.array(tiles, pa.list_(pa.int64()))], names=schema.names)
 
     return docs.mapInArrow(sign, schema)
 
@@ -117,9 +118,8 @@ def _sets(docs: DataFrame, width: int, lower: bool) -> DataFrame:
     return docs.mapInArrow(collect, schema)
 
 
-def alike(one: bytes, other: bytes, percent: int) -> bool:
+def alike(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     """Whether two sorted sets reach the similarity, by exact intersection."""
-    a, b = np.frombuffer(one, dtype=np.uint64), np.frombuffer(other, dtype=np.uint64)
     if len(a) > len(b):
         a, b = b, a
     if 100 * len(a) < percent * len(b):
@@ -132,39 +132,42 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of sets that are similar indeed."""
     @F.pandas_udf("boolean")
     def check(one: pd.Series, other: pd.Series) -> pd.Series:
-        return pd.Series([alike(x, y, percent) for x, y in zip(one, other)], dtype=bool)
+        return pd.Series([alike(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), percent)
+                          for x, y in zip(one, other)], dtype=bool)
 
     one = sets.select(F.col("set_id").alias("a"), F.col("grams").alias("one"))
     other = sets.select(F.col("set_id").alias("b"), F.col("grams").alias("other"))
-    return pairs.join(one, "a").join(other, "b").where(check("one", "other")).select("a", "b")
+    return pairs.join(one.hint("merge"), "a").join(other.hint("merge"), "b").where(check("one", "other")).select("a", "b")
 
 
-def pairs_by_bits(tile: pd.DataFrame, percent: int) -> Iterator[tuple[int, int]]:
-    """Positions of rows from different components whose bitmaps allow the similarity.
+def tile_links(sets: list[np.ndarray], component: np.ndarray, block: np.ndarray,
+               percent: int) -> Iterator[tuple[int, int]]:
+    """Positions of similar sets from different components, one pair for each two that join.
 
     A bit set in one bitmap only stands for at least one n-gram that the other
     set lacks.  Bitmaps of the next larger size are folded to the smaller.
+    Where two blocks meet, only pairs across them are compared.
     """
-    n = tile["n_shingles"].to_numpy()
-    group, home = tile["component"].to_numpy(), tile["block"].to_numpy()
-    length = tile["bits"].map(len).to_numpy()
+    n, group = np.array([len(s) for s in sets]), component.copy()
+    maps = [bitmap(s) for s in sets]
+    length, blocks = np.array([len(m) for m in maps]), len(np.unique(block))
     for size in np.unique(length):
         rows = np.flatnonzero((length == size) | (length == 2 * size))
-        bits = np.stack([np.frombuffer(b, np.uint8) if len(b) == size else
-                         np.frombuffer(b, np.uint8)[:size] | np.frombuffer(b, np.uint8)[size:]
-                         for b in tile["bits"].iloc[rows]]).view(np.uint64)
+        bits = np.stack([m if len(m) == size else m[:size] | m[size:] for m in (maps[r] for r in rows)]).view(np.uint64)
         for i in np.flatnonzero(length[rows] == size):
             at = rows[i]
-            near = (group[rows] != group[at]) & (100 * np.minimum(n[rows], n[at]) >= percent * np.maximum(n[rows], n[at]))
-            near &= (length[rows] > size) | (rows > at)
-            if home.min() != home.max():
-                near &= home[rows] != home[at]  # pairs within a block meet in the block's own tile
+            near = (group[rows] != group[at]) & ((length[rows] > size) | (rows > at))
+            near &= 100 * np.minimum(n[rows], n[at]) >= percent * np.maximum(n[rows], n[at])
+            if blocks > 1:
+                near &= block[rows] != block[at]
             near = np.flatnonzero(near)
             lacks = np.bitwise_count(bits[i] & ~bits[near]).sum(axis=1, dtype=np.int64)
             extra = np.bitwise_count(bits[near] & ~bits[i]).sum(axis=1, dtype=np.int64)
             most = np.minimum(n[at] - lacks, n[rows[near]] - extra)
-            for j in near[100 * most >= percent * (n[at] + n[rows[near]] - most)]:
-                yield at, rows[j]
+            for other in rows[near[100 * most >= percent * (n[at] + n[rows[near]] - most)]]:
+                if group[other] != group[at] and alike(sets[at], sets[other], percent):
+                    group[group == group[other]] = group[at]
+                    yield at, other
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
@@ -182,8 +185,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     signed = saved(_signed(texts, width, key_count(percent / 100), lower), "near-duplicates-signed")
     sets = saved(signed.where("n_shingles > 0").groupBy("print").agg(
-        F.min("doc_id").alias("set_id"), F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys"),
-        F.first("bits").alias("bits")), "near-duplicates-sets")
+        F.min("doc_id").alias("set_id"), F.first("keys").alias("keys")), "near-duplicates-sets")
 
     keys = sets.select("set_id", F.explode("keys").alias("key"))
     tiles = keys.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.min("set_id").alias("center"),
@@ -191,7 +193,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     tiles = tiles.groupBy("members", "center", "who").agg(F.min("key").alias("key"))
     member = saved(keys.join(tiles.select("key", "members", "center"), "key"), "near-duplicates-members")
 
-    involved = member.select("set_id").distinct()
+    involved = member.select("set_id").distinct().hint("shuffle_hash")
     grams = saved(_sets(texts.join(involved, texts["doc_id"] == involved["set_id"], "left_semi")
                         .dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("set_id"), "text"), width, lower),
                   "near-duplicates-grams")
@@ -202,22 +204,26 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     rest = saved(member.join(found.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id")), "near-duplicates-rest")
-    open_tiles = rest.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
-        "low <> high").select("key")
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    met = (rest.join(open_tiles, "key").join(sets.select("set_id", "n_shingles", "bits"), "set_id")
-           .withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
+    open_tiles = rest.groupBy("key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.max("set_id").alias("a")).where("low <> high")
+    open_tiles = saved(open_tiles.select("key", "a"), "near-duplicates-open")
+    pairs = (rest.where("members = 2 and set_id = center").join(open_tiles, "key")
+             .select("a", F.col("center").alias("b")).distinct())
+    met = (rest.where("members > 2").join(open_tiles.select("key"), "key").join(grams.hint("merge"), "set_id")
+           .withColumn("blocks", F.ceil(F.col("members") / BLOCK).cast("int"))
+           .withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-           .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
+           .select("key", "set_id", "component", "block", "grams", F.least("block", "other").alias("low"),
+                   F.greatest("block", "other").alias("high")))
 
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
         ids = tile["set_id"].to_numpy()
-        pairs = [(ids[i], ids[j]) for i, j in pairs_by_bits(tile, percent)]
-        return pd.DataFrame(pairs, columns=["a", "b"], dtype="int64")
+        found = list(tile_links([np.frombuffer(g, np.uint64) for g in tile["grams"]], tile["component"].to_numpy(),
+                                tile["block"].to_numpy(), percent))
+        return pd.DataFrame([(ids[i], ids[j]) for i, j in found], columns=["a", "b"], dtype="int64")
 
-    across = met.groupBy("key", "low", "high").applyInPandas(compare, "a long, b long").select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    more = saved(_verified(across, grams, percent), "near-duplicates-links")
+    across = met.groupBy("key", "low", "high").applyInPandas(compare, "a long, b long")
+    more = saved(_verified(pairs, grams, percent).unionByName(across), "near-duplicates-links")
     if not more.isEmpty():
         found = components(links.unionByName(more))
 
@@ -230,6 +236,6 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          percent: int = 80) -> DataFrame:
     """``docs`` without the rows that are linked with a smaller id, columns unchanged."""
     found = near_duplicates(docs, id_col, text_col, width, percent)
-    dropped = found.where("doc_id <> component_id").select("doc_id").distinct()
+    dropped = found.where("doc_id <> component_id").select("doc_id").distinct().hint("shuffle_hash")
     rows = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("id"))
     return rows.join(dropped, rows["id"] == dropped["doc_id"], "left_anti").select("doc.*")
