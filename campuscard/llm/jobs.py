@@ -16,6 +16,8 @@ from campuscard.llm import (
     near_duplicates,
     neighbours,
     packing,
+    passages,
+    personal_data,
     toxicity,
 )
 from campuscard.session import join_path
@@ -73,3 +75,13 @@ def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 10 nearest other vectors of every hundredth vector."""
     vectors = read(spark, folder, "embeddings")
     return neighbours.nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: words removed because 35 in a row occur elsewhere, and the hash of the rest."""
+    return passages.remove_repeats(read(spark, folder, "documents")).drop("kept_text")
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: where its text holds e-mail and IP addresses, card and phone numbers."""
+    return personal_data.find_personal_data(read(spark, folder, "documents"))

@@ -55,7 +55,7 @@ def usable(vectors: DataFrame, vector_col: str) -> DataFrame:
     return vectors.where(F.col(vector_col).isNotNull() & ~bad & F.exists(vector_col, lambda x: x != 0))
 
 
-def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, enough: int = 400, block: int = 4096,
+def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, enough: int = 1000, block: int = 4096,
                     id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` vectors found nearest to each query.
 
