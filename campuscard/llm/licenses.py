@@ -14,6 +14,8 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +35,8 @@ TEMPLATES = {
     "CC0-1.0": "Dedicated to the public domain under CC0 1.0",
     "All-rights-reserved": "All rights reserved",
 }
+#: Words of the templates that ordinary prose is full of.
+ORDINARY = frozenset("all by domain in is of released subject terms the this to under version work".split())
 TERM = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice|copyright)(\.[a-z]+)?$"
 THRESHOLD = 0.75
@@ -54,13 +58,14 @@ def template_weights(templates: dict[str, str]) -> tuple[dict[str, dict[str, flo
 def signal_terms(weights: dict[str, dict[str, float]], threshold: float) -> set[str]:
     """Terms of which every line similar to a template has at least one.
 
-    A line without a template's heaviest terms cannot reach the threshold once
-    the weights of the others are too small together.
+    A line without some of a template's terms cannot reach the threshold once
+    the weights of the others are too small together.  Ordinary words are only
+    used where the rest does not suffice.
     """
     signals = set()
     for vector in weights.values():
         left = 1.0
-        for term, weight in sorted(vector.items(), key=lambda x: (-x[1], x[0])):
+        for term, weight in sorted(vector.items(), key=lambda x: (x[0] in ORDINARY, -x[1], x[0])):
             if math.sqrt(max(left, 0)) < threshold:
                 break
             signals.add(term)
@@ -72,7 +77,10 @@ def file_notices(files: DataFrame, templates: dict[str, str], threshold: float)
     """``path, license, score`` of the best notice in each file (path, text) that has one."""
     spark = files.sparkSession
     weights, rare = template_weights(templates)
-    signals = "|".join(re.escape(t) for t in sorted(signal_terms(weights, threshold)))
+    terms = sorted(signal_terms(weights, threshold))
+    signals = "|".join(map(re.escape, terms))
+    lower = F.lower("text")
+    files = files.where(reduce(or_, [lower.contains(t) for t in terms]))  # spares most texts the slower steps
     lines = F.filter(F.split(F.lower("text"), r"[\r\n]+"), lambda line: line.rlike(rf"(?<![a-z0-9])(?:{signals})(?![a-z0-9])"))
     found = files.select("path", F.explode(F.array_distinct(lines)).alias("line"))
     terms = found.select("path", "line", F.explode(F.regexp_extract_all("line", F.lit(f"({TERM})"), 1)).alias("term"))
