@@ -27,7 +27,7 @@ TEMPLATES = {
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
     "GPL-2.0": "This work is licensed under the GNU General Public License, version 2",
     "LGPL-3.0": "Licensed under the GNU Lesser General Public License, version 3",
-    "MPL-2.0": "Subject to the terms of the Mozilla Public License, version 2.0",
+    "MPL-2.0": "Licensed under the Mozilla Public License, version 2.0",
     "BSD-3-Clause": "Released under the 3-Clause BSD License",
     "CC-BY-4.0": "Licensed under CC BY 4.0",
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
@@ -35,8 +35,8 @@ TEMPLATES = {
     "CC0-1.0": "Dedicated to the public domain under CC0 1.0",
     "All-rights-reserved": "All rights reserved",
 }
-#: Words of the templates that ordinary prose is full of.
-ORDINARY = frozenset("all by domain in is of released subject terms the this to under version work".split())
+#: Words of the templates that ordinary prose is full of, in one language or another.
+ORDINARY = frozenset("2 3 all by is mit the this to under version work".split())
 TERM = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice|copyright)(\.[a-z]+)?$"
 THRESHOLD = 0.75
@@ -82,8 +82,8 @@ def file_notices(files: DataFrame, templates: dict[str, str], threshold: float)
     lower = F.lower("text")
     files = files.where(reduce(or_, [lower.contains(t) for t in terms]))  # spares most texts the slower steps
     lines = F.filter(F.split(F.lower("text"), r"[\r\n]+"), lambda line: line.rlike(rf"(?<![a-z0-9])(?:{signals})(?![a-z0-9])"))
-    found = files.select("path", F.explode(F.array_distinct(lines)).alias("line"))
-    terms = found.select("path", "line", F.explode(F.regexp_extract_all("line", F.lit(f"({TERM})"), 1)).alias("term"))
+    found = files.select("path", F.explode(F.array_distinct(lines)).alias("words")).withColumn("line", F.xxhash64("words"))
+    terms = found.select("path", "line", F.explode(F.regexp_extract_all("words", F.lit(f"({TERM})"), 1)).alias("term"))
     terms = terms.groupBy("path", "line", "term").agg(F.count(F.lit(1)).alias("times"))
     spread = Counter(t for vector in weights.values() for t in vector)
     known = F.create_map(*[F.lit(x) for t, n in sorted(spread.items())
