@@ -35,37 +35,39 @@ TEMPLATES = {
     "CC0-1.0": "Dedicated to the public domain under CC0 1.0",
     "All-rights-reserved": "All rights reserved",
 }
-#: Words of the templates that ordinary prose is full of, in one language or another.
-ORDINARY = frozenset("2 3 all by is mit the this to under version work".split())
+#: Words of the templates that any text may hold; they weigh little.
+ORDINARY = frozenset("2 3 all by is the this to under version work".split())
+LITTLE = 0.5
 TERM = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice|copyright)(\.[a-z]+)?$"
 THRESHOLD = 0.75
 
 
-def template_weights(templates: dict[str, str]) -> tuple[dict[str, dict[str, float]], float]:
-    """Unit vectors of the templates, and the weight of a term that no template has."""
+def template_weights(templates: dict[str, str]) -> tuple[dict[str, dict[str, float]], dict[str, float], float]:
+    """Unit vectors of the templates, the weight of each of their terms, and that of any other term."""
     terms = {name: Counter(re.findall(TERM, text.lower())) for name, text in templates.items()}
     spread = Counter(t for counts in terms.values() for t in counts)
     rare = 1 + math.log(1 + len(templates))
+    each = {t: LITTLE if t in ORDINARY else 1 + math.log((1 + len(templates)) / (1 + n)) for t, n in spread.items()}
     weights = {}
     for name, counts in terms.items():
-        raw = {t: n * (1 + math.log((1 + len(templates)) / (1 + spread[t]))) for t, n in counts.items()}
+        raw = {t: n * each[t] for t, n in counts.items()}
         size = math.sqrt(sum(w * w for w in raw.values()))
         weights[name] = {t: w / size for t, w in raw.items()}
-    return weights, rare
+    return weights, each, rare
 
 
 def signal_terms(weights: dict[str, dict[str, float]], threshold: float) -> set[str]:
     """Terms of which every line similar to a template has at least one.
 
     A line without some of a template's terms cannot reach the threshold once
-    the weights of the others are too small together.  Ordinary words are only
-    used where the rest does not suffice.
+    the weights of the others are too small together.  Short and ordinary words
+    are only used where the rest does not suffice.
     """
     signals = set()
     for vector in weights.values():
         left = 1.0
-        for term, weight in sorted(vector.items(), key=lambda x: (x[0] in ORDINARY, -x[1], x[0])):
+        for term, weight in sorted(vector.items(), key=lambda x: (x[0] in ORDINARY or len(x[0]) < 4, -x[1], x[0])):
             if math.sqrt(max(left, 0)) < threshold:
                 break
             signals.add(term)
@@ -76,7 +78,7 @@ def signal_terms(weights: dict[str, dict[str, float]], threshold: float) -> set[
 def file_notices(files: DataFrame, templates: dict[str, str], threshold: float) -> DataFrame:
     """``path, license, score`` of the best notice in each file (path, text) that has one."""
     spark = files.sparkSession
-    weights, rare = template_weights(templates)
+    weights, each, rare = template_weights(templates)
     terms = sorted(signal_terms(weights, threshold))
     signals = "|".join(map(re.escape, terms))
     lower = F.lower("text")
@@ -85,9 +87,7 @@ def file_notices(files: DataFrame, templates: dict[str, str], threshold: float)
     found = files.select("path", F.explode(F.array_distinct(lines)).alias("words")).withColumn("line", F.xxhash64("words"))
     terms = found.select("path", "line", F.explode(F.regexp_extract_all("words", F.lit(f"({TERM})"), 1)).alias("term"))
     terms = terms.groupBy("path", "line", "term").agg(F.count(F.lit(1)).alias("times"))
-    spread = Counter(t for vector in weights.values() for t in vector)
-    known = F.create_map(*[F.lit(x) for t, n in sorted(spread.items())
-                           for x in (t, 1 + math.log((1 + len(templates)) / (1 + n)))])
+    known = F.create_map(*[F.lit(x) for pair in sorted(each.items()) for x in pair])
     terms = terms.withColumn("weight", F.col("times") * F.coalesce(known[F.col("term")], F.lit(rare)))
     vectors = F.broadcast(spark.createDataFrame(  # a few terms per template
         [(name, t, w) for name, vector in weights.items() for t, w in vector.items()],
