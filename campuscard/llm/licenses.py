@@ -20,6 +20,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from campuscard.llm.texts import saved
+
 #: Short notices by SPDX name.
 TEMPLATES = {
     "MIT": "Released under the MIT License",
@@ -84,7 +86,8 @@ def file_notices(files: DataFrame, templates: dict[str, str], threshold: float)
     lower = F.lower("text")
     files = files.where(reduce(or_, [lower.contains(t) for t in terms]))  # spares most texts the slower steps
     lines = F.filter(F.split(F.lower("text"), r"[\r\n]+"), lambda line: line.rlike(rf"(?<![a-z0-9])(?:{signals})(?![a-z0-9])"))
-    found = files.select("path", F.explode(F.array_distinct(lines)).alias("words")).withColumn("line", F.xxhash64("words"))
+    found = saved(files.select("path", F.explode(F.array_distinct(lines)).alias("words"))
+                  .withColumn("line", F.xxhash64("words")), "license-lines")
     terms = found.select("path", "line", F.explode(F.regexp_extract_all("words", F.lit(f"({TERM})"), 1)).alias("term"))
     terms = terms.groupBy("path", "line", "term").agg(F.count(F.lit(1)).alias("times"))
     known = F.create_map(*[F.lit(x) for pair in sorted(each.items()) for x in pair])
@@ -118,7 +121,7 @@ def scan_licenses(files: DataFrame, path_col: str = "path", text_col: str = "tex
     licence files in a folder the first by name speaks.
     """
     named = files.where(F.col(path_col).isNotNull()).select(F.col(path_col).alias("path"), F.col(text_col).alias("text"))
-    own = file_notices(named, templates or TEMPLATES, threshold)
+    own = saved(file_notices(named, templates or TEMPLATES, threshold), "license-notices")
     name = F.element_at(F.split("path", "/"), -1)
     above = own.where(name.rlike(LICENSE_FILE)).withColumn("folder", F.element_at(_folders(F.col("path")), -1))
     above = above.groupBy("folder").agg(F.min(F.struct("path", "license", "score")).alias("rule"))
