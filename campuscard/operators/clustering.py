@@ -44,18 +44,21 @@ ASSIGNED_SCHEMA = T.StructType([
 def _assigner(centres: np.ndarray):
     """A mapInPandas function assigning sparse vectors to the nearest of ``centres``."""
     centre_norms = (centres * centres).sum(axis=1)
-    width = centres.shape[1]
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             n = len(pdf)
-            dense = np.zeros((n, width), dtype=np.float64)
-            for row, (slots, counts) in enumerate(zip(pdf["slots"], pdf["counts"])):
-                if len(slots):
-                    dense[row, np.asarray(slots, dtype=np.int64)] = np.asarray(counts, dtype=np.float64)
-            norms = (dense * dense).sum(axis=1)
-            dist = norms[:, None] - 2.0 * (dense @ centres.T) + centre_norms[None, :]
-            best = np.argmin(dist, axis=1)  # first minimum: ties go to the smaller cluster
+            # Only the slots that a student uses enter the products.
+            sizes = pdf["slots"].map(len).to_numpy()
+            rows = np.repeat(np.arange(n), sizes)
+            slots = np.concatenate([np.asarray(s, dtype=np.int64) for s in pdf["slots"]] or [np.zeros(0, np.int64)])
+            counts = np.concatenate([np.asarray(c, dtype=np.float64) for c in pdf["counts"]] or [np.zeros(0)])
+            norms = np.bincount(rows, counts * counts, minlength=n)
+            products = np.stack([np.bincount(rows, counts * centre[slots], minlength=n) for centre in centres], axis=1)
+            dist = norms[:, None] - 2.0 * products + centre_norms[None, :]
+            # Distances that differ by rounding alone are ties, which go to the smaller cluster.
+            slack = 1e-12 * (norms + centre_norms.max() + 1.0)
+            best = np.argmax(dist <= (dist.min(axis=1) + slack)[:, None], axis=1)
             yield pd.DataFrame({
                 "account_id": pdf["account_id"],
                 "cluster": best.astype(np.int32),
@@ -162,4 +165,4 @@ def kmeans_fixed_point(long_counts: DataFrame, k: int = 6, max_rounds: int = 500
         if np.array_equal(updated, centres):
             return assigned.select("account_id", "cluster", "dist_sq")
         centres = updated
-    return assign(centres).select("account_id", "cluster", "dist_sq")
+    raise RuntimeError(f"k-means reached no fixed point in {max_rounds} rounds")

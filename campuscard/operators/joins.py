@@ -74,12 +74,14 @@ def merchant_trade_join(merchants: DataFrame, trades: DataFrame, how: str = "ful
 
 def orphan_trades(accounts: DataFrame, merchants: DataFrame, trades: DataFrame) -> DataFrame:
     """Purchases whose card or merchant is missing from its file, with flags saying which."""
-    cards = distinct_keys(accounts, "account_id").withColumn("_card", F.lit(True))
-    shops = distinct_keys(merchants, "merchant_id").withColumn("_shop", F.lit(True))
-    flagged = (trades.join(cards, "account_id", "left")
-               .join(shops, "merchant_id", "left")
-               .withColumn("unknown_account", F.col("_card").isNull())
-               .withColumn("unknown_merchant", F.col("_shop").isNull()))
+    # Unknown ids are found among the distinct keys, so full purchase rows only meet these short lists.
+    cards = (distinct_keys(trades, "account_id").join(distinct_keys(accounts, "account_id"), "account_id", "left_anti")
+             .withColumn("unknown_account", F.lit(True)))
+    shops = (distinct_keys(trades, "merchant_id").join(distinct_keys(merchants, "merchant_id"), "merchant_id", "left_anti")
+             .withColumn("unknown_merchant", F.lit(True)))
+    flagged = (trades.join(cards, "account_id", "left").join(shops, "merchant_id", "left")
+               .withColumn("unknown_account", F.col("unknown_account").isNotNull() | F.col("account_id").isNull())
+               .withColumn("unknown_merchant", F.col("unknown_merchant").isNotNull() | F.col("merchant_id").isNull()))
     return (flagged.where(F.col("unknown_account") | F.col("unknown_merchant"))
             .select("account_id", "merchant_id", "zone_id", "ts", "amount", "batch",
                     "unknown_account", "unknown_merchant"))

@@ -279,8 +279,8 @@ def nearest_neighbours(long_counts: DataFrame, k: int = 10, tile_rows: int = 204
              .checkpoint(eager=True))
     tiles = max(1, math.ceil(n / tile_rows))
     near = _tiled_neighbours(tiled, lambda t: F.sequence(F.greatest(t - 1, F.lit(0)), t + 1), k)
-    if tiles <= 3:
-        return near  # every tile already met every other
+    if tiles <= 2:
+        return near  # both tiles met
     wanted = min(k, n - 1)
     bounds = (near.groupBy("account_id")
               .agg(F.max("dist_sq").alias("r"), F.count(F.lit(1)).alias("found"))
@@ -293,20 +293,20 @@ def nearest_neighbours(long_counts: DataFrame, k: int = 10, tile_rows: int = 204
                    F.max(F.col("norm") + F.col("reach")).alias("hi_reach"),
                    F.count(F.when(F.col("reach").isNull(), F.lit(1))).alias("unbounded"))
               .orderBy("tile").collect())
-    # One row per tile: the partner ranges are worked out on the driver.
+    # One row per tile.  Tiles are in norm order, so the partners of each are one
+    # run of tiles: the driver finds its ends, the executors list its members.
     lo_norms = [b["lo_norm"] for b in bounds]
     hi_norms = [b["hi_norm"] for b in bounds]
-    pairs = []
+    runs = []
     for b in bounds:
-        if b["unbounded"]:
-            partners = range(len(bounds))
-        else:
+        first, after = 0, len(bounds)
+        if not b["unbounded"]:
             slack = 1e-9 * (1.0 + abs(b["hi_reach"]))
-            lo, hi = b["lo_reach"] - slack, b["hi_reach"] + slack
-            # Tiles are in norm order, so the partners are one contiguous run.
-            partners = range(bisect.bisect_left(hi_norms, lo), bisect.bisect_right(lo_norms, hi))
-        pairs += [(int(b["tile"]), int(j)) for j in partners]
-    pair_frame = spark.createDataFrame(pairs, "q_tile int, r_tile int")
+            first = bisect.bisect_left(hi_norms, b["lo_reach"] - slack)
+            after = bisect.bisect_right(lo_norms, b["hi_reach"] + slack)
+        runs.append((int(b["tile"]), first, after - 1))
+    pair_frame = (spark.createDataFrame(runs, "q_tile int, first int, last int")
+                  .select("q_tile", F.explode(F.sequence("first", "last")).alias("r_tile")))
     return _tiled_over_pairs(tiled, pair_frame, k)
 
 
@@ -330,14 +330,11 @@ def approximate_neighbours(long_counts: DataFrame, k: int = 10, tile_rows: int =
     Near vectors have near norms and near projections, so a true neighbour is
     missed only if it falls outside the window in every ordering.  The
     candidates of all orderings are merged and the best k kept.  Returns
-    (account_id, neighbour_id, dist_sq) with exact distances; when all students
-    fit in ``2 * reach + 1`` tiles the answer is exact.
+    (account_id, neighbour_id, dist_sq) with exact distances.
     """
     spark = long_counts.sparkSession
     shared_dir(spark)
     vectors = sparse_vectors(long_counts).checkpoint(eager=True)
-    if vectors.count() <= tile_rows * (2 * reach + 1):
-        orderings = 1  # every tile meets every other: one ordering is already exact
 
     def partners(tile):
         # Tiles past the last one simply have no members; their groups are empty.

@@ -18,7 +18,7 @@ from campuscard.operators import similarity, spending, splitting, visits
 from campuscard.plans import exports, reports
 from campuscard.session import join_path, new_output_dir
 from campuscard.sources import landing, positional, sinks
-from campuscard.sources.tables import read_accounts, read_landing_lines, read_merchants, read_trades
+from campuscard.sources.tables import TRADES_TABLE, read_accounts, read_landing_lines, read_merchants, read_trades
 from campuscard.streaming import incremental
 from campuscard.streaming import jobs as stream_jobs
 
@@ -403,36 +403,43 @@ def incremental_batch_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.incremental_batch_revenue(spark, trades, root)
 
 
-TRADE_FILES = "card_trades.parquet"
+def _arriving_trades(spark: SparkSession, folder: str) -> str:
+    """The purchase table as a stream source: its folder, or a pattern that matches its single file.
+
+    The file source lists folders and patterns, but refuses the plain path of a file.
+    """
+    table = join_path(folder, f"{TRADES_TABLE}.parquet")
+    path = spark._jvm.org.apache.hadoop.fs.Path(table)
+    single = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isFile()
+    return f"{table[:-1]}[{table[-1]}]" if single else table
 
 
 def streaming_hourly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly revenue kept by a stream over the purchase files."""
-    return stream_jobs.streaming_hourly_revenue(spark, folder,
-                                                new_output_dir(spark, "streaming_hourly_revenue"), file_glob=TRADE_FILES)
+    return stream_jobs.streaming_hourly_revenue(spark, _arriving_trades(spark, folder),
+                                                new_output_dir(spark, "streaming_hourly_revenue"))
 
 
 def streaming_merchant_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Merchant revenue kept by a stream joined to the static merchant table."""
-    return stream_jobs.streaming_merchant_revenue(spark, folder, read_merchants(spark, folder),
-                                                  new_output_dir(spark, "streaming_merchant_revenue"), file_glob=TRADE_FILES)
+    return stream_jobs.streaming_merchant_revenue(spark, _arriving_trades(spark, folder), read_merchants(spark, folder),
+                                                  new_output_dir(spark, "streaming_merchant_revenue"))
 
 
 def streaming_cohort_hourly_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Cohort spend per hour kept by a stream joined to the static account table."""
-    return stream_jobs.streaming_cohort_hourly_spend(spark, folder, read_accounts(spark, folder),
-                                                     new_output_dir(spark, "streaming_cohort_hourly_spend"),
-                                                     file_glob=TRADE_FILES)
+    return stream_jobs.streaming_cohort_hourly_spend(spark, _arriving_trades(spark, folder),
+                                                     read_accounts(spark, folder),
+                                                     new_output_dir(spark, "streaming_cohort_hourly_spend"))
 
 
 def streaming_hour_partition_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Arriving purchases landed exactly once in the batch/hour table."""
-    return stream_jobs.streaming_hour_partition_ingest(spark, folder,
-                                                       new_output_dir(spark, "streaming_hour_partition_ingest"),
-                                                       file_glob=TRADE_FILES)
+    return stream_jobs.streaming_hour_partition_ingest(spark, _arriving_trades(spark, folder),
+                                                       new_output_dir(spark, "streaming_hour_partition_ingest"))
 
 
 def visit_count_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Visit counts merged micro-batch by micro-batch into a keyed table."""
-    return stream_jobs.visit_count_upsert(spark, folder, new_output_dir(spark, "visit_count_upsert"),
-                                      file_glob=TRADE_FILES)
+    return stream_jobs.visit_count_upsert(spark, _arriving_trades(spark, folder),
+                                          new_output_dir(spark, "visit_count_upsert"))

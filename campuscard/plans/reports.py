@@ -172,13 +172,13 @@ def account_hour_ledger_report(lines: DataFrame, out_dir: str,
         _account_cohort_label().alias("cohort"),
         F.lit(None).cast("bigint").alias("amount"),
         F.lit(None).cast("int").alias("zone_id"))
-    purchases = landing.hourly_rows(hourly).select(
+    purchases = landing.hourly_rows(hourly).where(F.col("hour").isin([int(h) for h in hours])).select(
         "hour", "account_id", F.lit("trade").alias("kind"), F.lit(None).cast("string").alias("cohort"),
         "amount", "zone_id")
     result = _store(profiles.unionByName(purchases), out_dir)
     sinks.write_tsv_report(result, join_path(out_dir, "report"),
                            ["account_id", "kind", "cohort", "amount", "zone_id"],
-                           sort_by=["account_id", "kind"], partition_by=["hour"])
+                           sort_by=["account_id", "kind", "amount", "zone_id"], partition_by=["hour"])
     return result
 
 

@@ -37,6 +37,7 @@ def incremental_batch_revenue(spark: SparkSession, trades: DataFrame, root: str,
                               hours: Sequence[int] = REPORTING_HOURS) -> DataFrame:
     """Fold every batch (ascending) into the totals under ``root`` and return them.
 
+    Batches merged before are not read again: the scan is filtered to the others.
     When several batches are waiting, their hourly sums are computed in one
     pass over the purchases -- grouped by (batch, hour) and checkpointed --
     and then folded in one batch at a time, so the purchases are read once
@@ -45,13 +46,15 @@ def incremental_batch_revenue(spark: SparkSession, trades: DataFrame, root: str,
     """
     shared_dir(spark)
     table = hourly_totals_table(spark, root)
-    waiting = (positive_zone_trades(trades, hours)
+    merged = table.merged_tags()
+    done = [int(tag.removeprefix("batch-")) for tag in merged if tag.startswith("batch-")]
+    unread = trades.where(~F.col("batch").isin(done)) if done else trades
+    waiting = (positive_zone_trades(unread, hours)
                .groupBy("batch", "hour").agg(F.sum("amount").alias("revenue"))
                .checkpoint(eager=True))
     if batches is None:
         batches = [r["batch"] for r in waiting.select("batch").where(F.col("batch").isNotNull())
                    .distinct().collect()]
-    merged = table.merged_tags()
     for b in sorted(int(x) for x in batches):
         if f"batch-{b}" not in merged:
             table.merge(waiting.where(F.col("batch") == b).select("hour", "revenue"), f"batch-{b}")

@@ -59,16 +59,14 @@ VISITS_SCHEMA = T.StructType([
 ])
 
 
-def read_trade_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
-                      file_glob: str | None = None) -> DataFrame:
+def read_trade_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Purchases arriving as parquet files in the folder ``source``.
 
-    ``file_glob`` restricts the files taken (for a folder shared with other
-    tables); ``max_files_per_trigger`` bounds the size of a micro-batch.
+    ``max_files_per_trigger`` bounds the size of a micro-batch.
     """
     reader = spark.readStream.schema(TRADES_SCHEMA)
     if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+        reader = reader.option("pathGlobFilter")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(source)
@@ -101,14 +99,14 @@ def _totals_query(totals: DataFrame, table: KeyedTable, checkpoint: str, availab
 
 def streaming_hourly_revenue(spark: SparkSession, source: str, work_dir: str,
                              hours: Sequence[int] = REPORTING_HOURS, available_now: bool = True,
-                             max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly revenue over positive zones, kept current as purchases arrive.
 
     Returns the stored totals: one row per hour with counted purchases.
     """
     table = KeyedTable(spark, join_path(work_dir, "table"), HOURLY_REVENUE_SCHEMA, ["hour"], ["revenue"],
                        how="replace")
-    stream = read_trade_stream(spark, source, max_files_per_trigger, file_glob)
+    stream = read_trade_stream(spark, source, max_files_per_trigger)
     totals = positive_zone_trades(stream, hours).groupBy("hour").agg(F.sum("amount").alias("revenue"))
     _totals_query(totals, table, join_path(work_dir, "checkpoint"), available_now)
     return table.current()
@@ -131,7 +129,7 @@ def _merge_each_batch(stream: DataFrame, table: KeyedTable, delta_of: Callable[[
 
 def streaming_merchant_revenue(spark: SparkSession, source: str, merchants: DataFrame, work_dir: str,
                                available_now: bool = True,
-                               max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
+                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Revenue per listed merchant, kept current as purchases arrive; 0 for idle merchants.
 
     Each micro-batch is summed per merchant, restricted to listed merchants and
@@ -145,7 +143,7 @@ def streaming_merchant_revenue(spark: SparkSession, source: str, merchants: Data
         return (batch.groupBy("merchant_id").agg(F.sum("amount").alias("revenue"))
                 .join(names.select("merchant_id"), "merchant_id", "left_semi"))
 
-    stream = read_trade_stream(spark, source, max_files_per_trigger, file_glob)
+    stream = read_trade_stream(spark, source, max_files_per_trigger)
     _merge_each_batch(stream, table, delta, join_path(work_dir, "checkpoint"), available_now)
     return (names.join(table.current(), "merchant_id", "left")
             .select("merchant_id", "merchant_name",
@@ -155,7 +153,7 @@ def streaming_merchant_revenue(spark: SparkSession, source: str, merchants: Data
 def streaming_cohort_hourly_spend(spark: SparkSession, source: str, accounts: DataFrame, work_dir: str,
                                   cohorts: Sequence[str] = COHORTS, hours: Sequence[int] = REPORTING_HOURS,
                                   available_now: bool = True,
-                                  max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
+                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Purchases and spend per hour and cohort, kept current; all cells reported.
 
     Each micro-batch is summed per (hour, card) first -- a card holding a large
@@ -174,7 +172,7 @@ def streaming_cohort_hourly_spend(spark: SparkSession, source: str, accounts: Da
                 .groupBy("hour", "cohort")
                 .agg(F.sum("n").alias("n_trades"), F.sum("s").alias("amount")))
 
-    stream = read_trade_stream(spark, source, max_files_per_trigger, file_glob)
+    stream = read_trade_stream(spark, source, max_files_per_trigger)
     _merge_each_batch(stream, table, delta, join_path(work_dir, "checkpoint"), available_now)
     grid = hour_cohort_grid(spark, hours, cohorts)
     # The stored table has at most one row per grid cell: a bounded broadcast.
@@ -185,7 +183,7 @@ def streaming_cohort_hourly_spend(spark: SparkSession, source: str, accounts: Da
 
 
 def visit_count_upsert(spark: SparkSession, source: str, work_dir: str, available_now: bool = True,
-                       max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Purchases per (card, merchant), merged into a keyed table micro-batch by micro-batch."""
     table = KeyedTable(spark, join_path(work_dir, "table"), VISITS_SCHEMA,
                        ["account_id", "merchant_id"], ["visits"], how="add")
@@ -193,7 +191,7 @@ def visit_count_upsert(spark: SparkSession, source: str, work_dir: str, availabl
     def delta(batch: DataFrame) -> DataFrame:
         return batch.groupBy("account_id", "merchant_id").agg(F.count(F.lit(1)).alias("visits"))
 
-    stream = read_trade_stream(spark, source, max_files_per_trigger, file_glob)
+    stream = read_trade_stream(spark, source, max_files_per_trigger)
     _merge_each_batch(stream, table, delta, join_path(work_dir, "checkpoint"), available_now)
     return table.current()
 
@@ -203,7 +201,7 @@ HOUR_TABLE_COLUMNS = ["batch", "hour", "account_id", "merchant_id", "zone_id", "
 
 def streaming_hour_partition_ingest(spark: SparkSession, source: str, work_dir: str,
                                     available_now: bool = True,
-                                    max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
+                                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Land arriving purchases in a table partitioned by batch and hour, exactly once.
 
     Rows without a time go to a quarantine table instead.  Both sinks are
@@ -211,7 +209,7 @@ def streaming_hour_partition_ingest(spark: SparkSession, source: str, work_dir:
     """
     table_path = join_path(work_dir, "table")
     quarantine_path = join_path(work_dir, "quarantine")
-    stream = read_trade_stream(spark, source, max_files_per_trigger, file_glob)
+    stream = read_trade_stream(spark, source, max_files_per_trigger)
     landed = (with_hour(stream).select(*HOUR_TABLE_COLUMNS)
               .writeStream.format("parquet").partitionBy("batch", "hour")
               .option("checkpointLocation", join_path(work_dir, "checkpoint-table"))

@@ -78,7 +78,9 @@ class KeyedTable:
         if self._known_commits is None:
             try:
                 rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commits_path).collect()
-            except AnalysisException:
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 rows = []
             self._known_commits = [{"tag": r["tag"], "version": r["version"], "kind": r["kind"]} for r in rows]
         return list(self._known_commits)

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from campuscard.operators import clustering, similarity
 from campuscard.operators.classifier import classifier_accuracy, cohort_classifier
@@ -171,3 +172,13 @@ def test_exact_neighbours_stay_exact_when_norm_pruning_skips_tiles(spark):
     for r in got:
         by_owner.setdefault(r["account_id"], []).append((r["rank"], r["dist_sq"], r["neighbour_id"]))
     assert {o: [(d, n) for _, d, n in sorted(v)] for o, v in by_owner.items()} == want
+
+
+@pytest.mark.parametrize("tiles", [1, 2, 3, 4, 10])
+def test_exact_neighbours_for_any_number_of_tiles(spark, tiles):
+    rows = random_counts(n_students=60, seed=tiles)
+    df = spark.createDataFrame(rows, "account_id string, idx int, visits long")
+    found = {}
+    for r in sorted(similarity.nearest_neighbours(df, k=4, tile_rows=-(-60 // tiles)).collect(), key=lambda r: r["rank"]):
+        found.setdefault(r["account_id"], []).append((r["dist_sq"], r["neighbour_id"]))
+    assert found == brute_knn(rows, 4)

@@ -173,3 +173,21 @@ def test_keyed_table_reads_merges_that_wrote_no_rows(spark, tmp_path):
     table.merge(spark.createDataFrame([("a", 1)], schema), "epoch-1")
     table.merge(spark.createDataFrame([], schema), "epoch-2")
     assert as_set(table.current(), "k", "n") == [("a", 1)]
+
+
+@pytest.mark.parametrize("layout", ["file", "folder", "partitioned"])
+def test_stream_jobs_read_the_whole_purchase_table_however_it_is_stored(spark, tmp_path, trade_rows, layout):
+    from campuscard.plans import jobs
+
+    table = tmp_path / "card_trades.parquet"
+    if layout == "file":
+        rows = [dict(zip(ARROW_SCHEMA.names, r)) for r in trade_rows]
+        pq.write_table(pa.Table.from_pylist(rows, schema=ARROW_SCHEMA), table)
+    else:
+        writer = spark.createDataFrame(trade_rows, TRADES_SCHEMA).repartition(3).write
+        (writer.partitionBy("batch") if layout == "partitioned" else writer).parquet(str(table))
+    trades = spark.createDataFrame(trade_rows, TRADES_SCHEMA)
+    assert as_set(jobs.visit_count_upsert(spark, str(tmp_path)), "account_id", "merchant_id", "visits") == as_set(
+        visits.visit_counts(trades), "account_id", "merchant_id", "visits")
+    assert as_set(jobs.streaming_hourly_revenue(spark, str(tmp_path)), "hour", "revenue") == as_set(
+        spending.hourly_revenue(trades), "hour", "revenue")
