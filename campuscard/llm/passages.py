@@ -28,7 +28,7 @@ from campuscard.llm.hashing import WordHasher, mixed, windows
 from campuscard.llm.texts import saved
 from campuscard.session import ship_package
 
-ROUNDS = 5
+ROUNDS = 6
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -170,8 +170,9 @@ def remove_repeats(docs: DataFrame, width: int = 35, id_col: str = "doc_id", tex
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     parsed = saved(_parsed(texts, width), "passages-symbols")
     groups = parsed.groupBy("sha").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
-    single = parsed.join(groups.hint("merge"), "sha").where(f"doc_id = first_id and n_words >= {width}")
-    names = saved(single.select("doc_id", F.posexplode("names").alias("number", "name")), "passages-names")
+    single = saved(parsed.where(f"n_words >= {width}").join(groups.hint("merge"), "sha").where("doc_id = first_id")
+                   .select("doc_id", "names"), "passages-texts")
+    names = single.select("doc_id", F.posexplode("names").alias("number", "name"))
     twice = names.groupBy("name").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("name")
     repeated = names.join(twice.hint("merge"), "name").groupBy("doc_id").agg(F.collect_list("number").alias("repeated"))
 
