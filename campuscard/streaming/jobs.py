@@ -65,8 +65,6 @@ def read_trade_stream(spark: SparkSession, source: str, max_files_per_trigger: i
     ``max_files_per_trigger`` bounds the size of a micro-batch.
     """
     reader = spark.readStream.schema(TRADES_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(source)
