@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campuscard.llm.texts import saved
+from campuscard.llm.texts import discard, saved
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -20,7 +20,8 @@ def components(links: DataFrame) -> DataFrame:
                   .distinct(), "components")
     state = None
     while True:
-        edges = saved(_small_star(_large_star(edges)), "components")
+        before, edges = edges, saved(_small_star(_large_star(edges)), "components")
+        discard(before)
         now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             break

@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 
 from campuscard.llm.components import components
 from campuscard.llm.hashing import WordHasher, mixed, windows
-from campuscard.llm.texts import saved
+from campuscard.llm.texts import discard, saved
 from campuscard.session import ship_package
 
 ROWS_PER_KEY = 6
@@ -226,6 +226,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     more = saved(_verified(pairs, grams, percent).unionByName(across), "near-duplicates-links")
     if not more.isEmpty():
         found = components(links.unionByName(more))
+    discard(member, grams, rest, open_tiles, links, more)
 
     classes = sets.select("print", "set_id").join(found.withColumnRenamed("node", "set_id"), "set_id", "left")
     return (signed.select("doc_id", "n_shingles", "print").join(classes, "print", "left")

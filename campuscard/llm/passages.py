@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campuscard.llm.hashing import WordHasher, mixed, windows
-from campuscard.llm.texts import saved
+from campuscard.llm.texts import discard, saved
 from campuscard.session import ship_package
 
 ROUNDS = 6
@@ -178,6 +178,7 @@ def remove_repeats(docs: DataFrame, width: int = 35, id_col: str = "doc_id", tex
 
     left = saved(_windows(texts.join(single.select("doc_id").join(repeated, "doc_id", "left").hint("merge"), "doc_id"),
                           width), "passages-windows")
+    discard(single)
     places = left.select("doc_id", F.explode(F.arrays_zip("starts", "hashes")).alias("at")).select(
         "doc_id", "at.starts", "at.hashes")
     again = places.groupBy("hashes").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("hashes")

@@ -36,4 +36,14 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     """
     path = new_output_dir(df.sparkSession, job)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    table.saved_path = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the files of tables that ``saved`` returned and nothing reads any more."""
+    for table in tables:
+        context = table.sparkSession.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(table.saved_path)
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
