@@ -169,9 +169,11 @@ def remove_repeats(docs: DataFrame, width: int = 35, id_col: str = "doc_id", tex
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     parsed = saved(_parsed(texts, width), "passages-symbols")
-    groups = parsed.groupBy("sha").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
+    texts_seen = saved(parsed.drop("names"), "passages-counts")
+    groups = texts_seen.groupBy("sha").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
     single = saved(parsed.where(f"n_words >= {width}").join(groups.hint("merge"), "sha").where("doc_id = first_id")
                    .select("doc_id", "names"), "passages-texts")
+    discard(parsed)
     names = single.select("doc_id", F.posexplode("names").alias("number", "name"))
     twice = names.groupBy("name").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("name")
     repeated = names.join(twice.hint("merge"), "name").groupBy("doc_id").agg(F.collect_list("number").alias("repeated"))
@@ -186,7 +188,7 @@ def remove_repeats(docs: DataFrame, width: int = 35, id_col: str = "doc_id", tex
     removed = _removed(left.select("doc_id", "text").join(found.hint("merge"), "doc_id"), width)
 
     whole = (F.col("copies") > 1) & (F.col("n_words") >= width)
-    rows = parsed.drop("names").join(groups, "sha").join(removed, "doc_id", "left")
+    rows = texts_seen.join(groups, "sha").join(removed, "doc_id", "left")
     return rows.select(
         "doc_id", "n_words",
         F.when(whole, F.col("n_words")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
