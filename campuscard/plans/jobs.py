@@ -440,6 +440,6 @@ def streaming_hour_partition_ingest(spark: SparkSession, folder: str) -> DataFra
 
 
 def visit_count_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Visit counts merged micro-batch by micro-batch into a keyed table."""
+    """Visit counts kept up to date micro-batch by micro-batch."""
     return stream_jobs.visit_count_upsert(spark, _arriving_trades(spark, folder),
                                           new_output_dir(spark, "visit_count_upsert"))

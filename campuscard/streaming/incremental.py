@@ -1,10 +1,9 @@
 """Incremental batch loads: fold each export batch into stored totals once.
 
-Export batches arrive one at a time (1, 2, ... 7).  Each load computes the
-batch's hourly revenue -- reading only that batch where the purchases are
-stored by batch, since the filter on ``batch`` is pushed into the scan -- and
-adds it to a keyed table of hourly totals.  The table records which batches it has merged, so loading a batch
-again changes nothing and a failed load can simply be rerun.
+Export batches arrive one at a time (1, 2, ... 7).  Each one's hourly revenue
+is stored as an increment under its batch number, and the totals are the sums
+over all increments.  A batch with a stored increment is merged: later runs
+leave it out of the scan.
 """
 
 from __future__ import annotations
@@ -15,47 +14,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campuscard.functions.cohorts import REPORTING_HOURS
-from campuscard.operators.spending import hourly_revenue, positive_zone_trades
+from campuscard.operators.spending import positive_zone_trades
 from campuscard.session import shared_dir
-from campuscard.streaming.jobs import HOURLY_REVENUE_SCHEMA
-from campuscard.streaming.keyed_table import KeyedTable
+from campuscard.streaming.increments import read_increments, read_totals, write_increment
 
-
-def hourly_totals_table(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(spark, root, HOURLY_REVENUE_SCHEMA, ["hour"], ["revenue"], how="add")
-
-
-def fold_batch(trades: DataFrame, batch: int, table: KeyedTable,
-               hours: Sequence[int] = REPORTING_HOURS) -> bool:
-    """Add one export batch's hourly revenue to ``table``; False if it was already merged."""
-    delta = hourly_revenue(trades.where(F.col("batch") == int(batch)), hours)
-    return table.merge(delta, f"batch-{int(batch)}")
+COLUMNS = "hour int, revenue long"
 
 
 def incremental_batch_revenue(spark: SparkSession, trades: DataFrame, root: str,
                               batches: Sequence[int] | None = None,
                               hours: Sequence[int] = REPORTING_HOURS) -> DataFrame:
-    """Fold every batch (ascending) into the totals under ``root`` and return them.
-
-    Batches merged before are not read again: the scan is filtered to the others.
-    When several batches are waiting, their hourly sums are computed in one
-    pass over the purchases -- grouped by (batch, hour) and checkpointed --
-    and then folded in one batch at a time, so the purchases are read once
-    rather than once per batch.  ``batches`` defaults to the batch numbers
-    present, a short list.
+    """Fold every waiting batch (ascending) into the totals under ``root`` and return them.
+
+    The filter on ``batch`` reaches the scan, so merged batches are not read
+    again where purchases are stored by batch.  All waiting batches are summed
+    in one pass and then stored one at a time.  ``batches`` restricts a run to
+    some of them.
     """
     shared_dir(spark)
-    table = hourly_totals_table(spark, root)
-    merged = table.merged_tags()
-    done = [int(tag.removeprefix("batch-")) for tag in merged if tag.startswith("batch-")]
-    unread = trades.where(~F.col("batch").isin(done)) if done else trades
-    waiting = (positive_zone_trades(unread, hours)
-               .groupBy("batch", "hour").agg(F.sum("amount").alias("revenue"))
-               .checkpoint(eager=True))
-    if batches is None:
-        batches = [r["batch"] for r in waiting.select("batch").where(F.col("batch").isNotNull())
-                   .distinct().collect()]
-    for b in sorted(int(x) for x in batches):
-        if f"batch-{b}" not in merged:
-            table.merge(waiting.where(F.col("batch") == b).select("hour", "revenue"), f"batch-{b}")
-    return table.current()
+    merged = [r["load"] for r in read_increments(spark, root, COLUMNS).select("load").distinct().collect()]
+    waiting = trades.where(F.col("batch").isNotNull() & ~F.col("batch").isin(merged))
+    if batches is not None:
+        waiting = waiting.where(F.col("batch").isin([int(b) for b in batches]))
+    sums = (positive_zone_trades(waiting, hours).groupBy("batch", "hour").agg(F.sum("amount").alias("revenue"))
+            .checkpoint(eager=True))
+    for row in sums.select("batch").distinct().orderBy("batch").collect():
+        # One row per hour at most.  A single file appears whole or not at all,
+        # so a load that died never counts as merged.
+        one = sums.where(F.col("batch") == row["batch"]).select("hour", "revenue").coalesce(1)
+        write_increment(one, root, row["batch"])
+    return read_totals(spark, root, COLUMNS, ["hour"])

@@ -1,25 +1,21 @@
-"""Structured Streaming jobs over arriving purchase rows.
+"""Streaming jobs over arriving purchase rows.
 
 Purchases arrive as parquet files in a landing folder; each job reads that
-folder as a stream and keeps its result current.  Progress lives in the
-checkpoint folder, so a stopped job resumes where it left off: the file
-source records which files each micro-batch took, stateful aggregations keep
-their state there, and every write below is idempotent per micro-batch.
-
-* hourly revenue is a stateful streaming aggregation in update mode; each
-  micro-batch's changed totals replace the stored ones in a
-  :class:`~campuscard.streaming.keyed_table.KeyedTable`, tagged with the
-  micro-batch id;
-* merchant revenue, cohort spend and visit counts are computed per
-  micro-batch inside ``foreachBatch`` -- aggregated before they meet a
-  dimension table, as a batch query would -- and added to a keyed table;
-* the hour-partitioned landing table uses the file sink, whose commit log
+folder as a stream, takes everything that has arrived and stops, the way a
+scheduled incremental job runs.  Run it again to take what came since.
+Progress lives in the checkpoint folder, so a job stopped at any point resumes
+where it left off: the file source records which files each micro-batch took,
+and every write below can be repeated.
+
+* Revenue, spend and visit counts are computed per micro-batch inside
+  ``foreachBatch`` -- aggregated before they meet a dimension table, as a
+  batch query would -- and stored as that micro-batch's increment
+  (:mod:`campuscard.streaming.increments`).
+* The hour-partitioned landing table uses the file sink, whose commit log
   makes appends exactly-once.
 
-Dimension tables (accounts, merchants) are static and meet each micro-batch's
-aggregates, never its raw purchases.  Every function takes ``available_now=True`` by
-default: process what has arrived, then stop -- the way a scheduled
-incremental job runs.  Pass False for a continuously running query.
+Dimension tables (accounts, merchants) are static and meet sums, never raw
+purchases.
 """
 
 from __future__ import annotations
@@ -29,34 +25,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
 
 from campuscard.functions.cohorts import COHORTS, REPORTING_HOURS, is_known_cohort
 from campuscard.operators.dimensions import account_cohort_lookup, merchant_name_lookup
-from campuscard.operators.spending import hour_cohort_grid, positive_zone_trades, reporting_hour_trades, with_hour
+from campuscard.operators.spending import hour_cohort_grid, hourly_revenue, reporting_hour_trades, with_hour
+from campuscard.operators.visits import visit_counts
 from campuscard.session import join_path
 from campuscard.sources.tables import TRADES_SCHEMA
-from campuscard.streaming.keyed_table import KeyedTable
-
-HOURLY_REVENUE_SCHEMA = T.StructType([
-    T.StructField("hour", T.IntegerType()),
-    T.StructField("revenue", T.LongType()),
-])
-MERCHANT_REVENUE_SCHEMA = T.StructType([
-    T.StructField("merchant_id", T.StringType()),
-    T.StructField("revenue", T.LongType()),
-])
-COHORT_SPEND_SCHEMA = T.StructType([
-    T.StructField("hour", T.IntegerType()),
-    T.StructField("cohort", T.StringType()),
-    T.StructField("n_trades", T.LongType()),
-    T.StructField("amount", T.LongType()),
-])
-VISITS_SCHEMA = T.StructType([
-    T.StructField("account_id", T.StringType()),
-    T.StructField("merchant_id", T.StringType()),
-    T.StructField("visits", T.LongType()),
-])
+from campuscard.streaming.increments import read_totals, write_increment
 
 
 def read_trade_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -70,99 +46,55 @@ def read_trade_stream(spark: SparkSession, source: str, max_files_per_trigger: i
     return reader.parquet(source)
 
 
-def _start(writer, available_now: bool) -> StreamingQuery:
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
-
-
-def _run(writer, available_now: bool) -> StreamingQuery:
-    query = _start(writer, available_now)
-    if available_now:
-        query.awaitTermination()
-    return query
-
-
-def _upsert(table: KeyedTable) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        table.merge(batch, f"epoch-{epoch_id}")
-    return write
+def _add_up(stream: DataFrame, sums_of: Callable[[DataFrame], DataFrame], work_dir: str, columns: str,
+            keys: Sequence[str]) -> DataFrame:
+    """Store ``sums_of(micro-batch)`` for all that has arrived and return the totals by ``keys``."""
+    table = join_path(work_dir, "table")
 
+    def store(batch: DataFrame, number: int) -> None:
+        write_increment(sums_of(batch), table, number)
 
-def _totals_query(totals: DataFrame, table: KeyedTable, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = (totals.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(_upsert(table)))
-    return _run(writer, available_now)
+    (stream.writeStream.option("checkpointLocation", join_path(work_dir, "checkpoint"))
+     .foreachBatch(store).trigger(availableNow=True).start().awaitTermination())
+    return read_totals(stream.sparkSession, table, columns, keys)
 
 
 def streaming_hourly_revenue(spark: SparkSession, source: str, work_dir: str,
-                             hours: Sequence[int] = REPORTING_HOURS, available_now: bool = True,
+                             hours: Sequence[int] = REPORTING_HOURS,
                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Hourly revenue over positive zones, kept current as purchases arrive.
-
-    Returns the stored totals: one row per hour with counted purchases.
-    """
-    table = KeyedTable(spark, join_path(work_dir, "table"), HOURLY_REVENUE_SCHEMA, ["hour"], ["revenue"],
-                       how="replace")
+    """Hourly revenue over positive zones: one row per hour with counted purchases."""
     stream = read_trade_stream(spark, source, max_files_per_trigger)
-    totals = positive_zone_trades(stream, hours).groupBy("hour").agg(F.sum("amount").alias("revenue"))
-    _totals_query(totals, table, join_path(work_dir, "checkpoint"), available_now)
-    return table.current()
-
-
-def _merge_each_batch(stream: DataFrame, table: KeyedTable, delta_of: Callable[[DataFrame], DataFrame],
-                      checkpoint: str, available_now: bool) -> StreamingQuery:
-    """Merge ``delta_of(micro-batch)`` into ``table`` for every micro-batch, tagged by its id.
-
-    Inside ``foreachBatch`` the micro-batch is an ordinary DataFrame, so the
-    delta is planned as a batch query: purchases are aggregated before they
-    meet a dimension table, and adaptive execution chooses the join.
-    """
-    def merge(batch: DataFrame, epoch_id: int) -> None:
-        table.merge(delta_of(batch), f"epoch-{epoch_id}")
-
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
-    return _run(writer, available_now)
+    return _add_up(stream, lambda batch: hourly_revenue(batch, hours), work_dir, "hour int, revenue long", ["hour"])
 
 
 def streaming_merchant_revenue(spark: SparkSession, source: str, merchants: DataFrame, work_dir: str,
-                               available_now: bool = True,
                                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Revenue per listed merchant, kept current as purchases arrive; 0 for idle merchants.
+    """Revenue per listed merchant; 0 for idle merchants.
 
-    Each micro-batch is summed per merchant, restricted to listed merchants and
-    added to a keyed table; the result joins the static merchant names.
+    Sums of all merchants are stored, so one listed later brings its earlier revenue.
     """
-    names = merchant_name_lookup(merchants)
-    table = KeyedTable(spark, join_path(work_dir, "table"), MERCHANT_REVENUE_SCHEMA, ["merchant_id"], ["revenue"],
-                       how="add")
+    def sums(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("merchant_id").agg(F.sum("amount").alias("revenue"))
 
-    def delta(batch: DataFrame) -> DataFrame:
-        return (batch.groupBy("merchant_id").agg(F.sum("amount").alias("revenue"))
-                .join(names.select("merchant_id"), "merchant_id", "left_semi"))
-
-    stream = read_trade_stream(spark, source, max_files_per_trigger)
-    _merge_each_batch(stream, table, delta, join_path(work_dir, "checkpoint"), available_now)
-    return (names.join(table.current(), "merchant_id", "left")
+    totals = _add_up(read_trade_stream(spark, source, max_files_per_trigger), sums, work_dir,
+                     "merchant_id string, revenue long", ["merchant_id"])
+    return (merchant_name_lookup(merchants).join(totals, "merchant_id", "left")
             .select("merchant_id", "merchant_name",
                     F.coalesce("revenue", F.lit(0)).cast("bigint").alias("revenue")))
 
 
 def streaming_cohort_hourly_spend(spark: SparkSession, source: str, accounts: DataFrame, work_dir: str,
                                   cohorts: Sequence[str] = COHORTS, hours: Sequence[int] = REPORTING_HOURS,
-                                  available_now: bool = True,
                                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Purchases and spend per hour and cohort, kept current; all cells reported.
+    """Purchases and spend per hour and cohort; all cells reported.
 
     Each micro-batch is summed per (hour, card) first -- a card holding a large
     share of purchases collapses to one row per task -- then joined to the
-    static cohorts, summed per (hour, cohort) and added to a keyed table.
+    static cohorts and summed per (hour, cohort).
     """
     known = account_cohort_lookup(accounts).where(is_known_cohort("cohort", tuple(cohorts)))
-    table = KeyedTable(spark, join_path(work_dir, "table"), COHORT_SPEND_SCHEMA, ["hour", "cohort"],
-                       ["n_trades", "amount"], how="add")
 
-    def delta(batch: DataFrame) -> DataFrame:
+    def sums(batch: DataFrame) -> DataFrame:
         per_card = (reporting_hour_trades(batch, hours)
                     .groupBy("hour", "account_id")
                     .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s")))
@@ -170,35 +102,26 @@ def streaming_cohort_hourly_spend(spark: SparkSession, source: str, accounts: Da
                 .groupBy("hour", "cohort")
                 .agg(F.sum("n").alias("n_trades"), F.sum("s").alias("amount")))
 
-    stream = read_trade_stream(spark, source, max_files_per_trigger)
-    _merge_each_batch(stream, table, delta, join_path(work_dir, "checkpoint"), available_now)
-    grid = hour_cohort_grid(spark, hours, cohorts)
-    # The stored table has at most one row per grid cell: a bounded broadcast.
-    return (grid.join(F.broadcast(table.current()), ["hour", "cohort"], "left")
+    totals = _add_up(read_trade_stream(spark, source, max_files_per_trigger), sums, work_dir,
+                     "hour int, cohort string, n_trades long, amount long", ["hour", "cohort"])
+    # The totals have at most one row per grid cell: a bounded broadcast.
+    return (hour_cohort_grid(spark, hours, cohorts).join(F.broadcast(totals), ["hour", "cohort"], "left")
             .select("hour", "cohort",
                     F.coalesce("n_trades", F.lit(0)).cast("bigint").alias("n_trades"),
                     F.coalesce("amount", F.lit(0)).cast("bigint").alias("amount")))
 
 
-def visit_count_upsert(spark: SparkSession, source: str, work_dir: str, available_now: bool = True,
+def visit_count_upsert(spark: SparkSession, source: str, work_dir: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Purchases per (card, merchant), merged into a keyed table micro-batch by micro-batch."""
-    table = KeyedTable(spark, join_path(work_dir, "table"), VISITS_SCHEMA,
-                       ["account_id", "merchant_id"], ["visits"], how="add")
-
-    def delta(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("account_id", "merchant_id").agg(F.count(F.lit(1)).alias("visits"))
-
-    stream = read_trade_stream(spark, source, max_files_per_trigger)
-    _merge_each_batch(stream, table, delta, join_path(work_dir, "checkpoint"), available_now)
-    return table.current()
+    """Purchases per (card, merchant), kept up to date micro-batch by micro-batch."""
+    return _add_up(read_trade_stream(spark, source, max_files_per_trigger), visit_counts, work_dir,
+                   "account_id string, merchant_id string, visits long", ["account_id", "merchant_id"])
 
 
 HOUR_TABLE_COLUMNS = ["batch", "hour", "account_id", "merchant_id", "zone_id", "amount"]
 
 
 def streaming_hour_partition_ingest(spark: SparkSession, source: str, work_dir: str,
-                                    available_now: bool = True,
                                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Land arriving purchases in a table partitioned by batch and hour, exactly once.
 
@@ -206,7 +129,6 @@ def streaming_hour_partition_ingest(spark: SparkSession, source: str, work_dir:
     file sinks whose commit logs make the appends exactly-once across restarts.
     """
     table_path = join_path(work_dir, "table")
-    quarantine_path = join_path(work_dir, "quarantine")
     stream = read_trade_stream(spark, source, max_files_per_trigger)
     landed = (with_hour(stream).select(*HOUR_TABLE_COLUMNS)
               .writeStream.format("parquet").partitionBy("batch", "hour")
@@ -215,12 +137,10 @@ def streaming_hour_partition_ingest(spark: SparkSession, source: str, work_dir:
     untimed = (stream.where(F.col("ts").isNull())
                .writeStream.format("parquet")
                .option("checkpointLocation", join_path(work_dir, "checkpoint-quarantine"))
-               .option("path", quarantine_path))
+               .option("path", join_path(work_dir, "quarantine")))
     # The two sinks run side by side, each with its own checkpoint.
-    queries = [_start(landed, available_now), _start(untimed, available_now)]
-    if available_now:
-        for query in queries:
-            query.awaitTermination()
+    for query in [writer.trigger(availableNow=True).start() for writer in (landed, untimed)]:
+        query.awaitTermination()
     return read_hour_table(spark, table_path)
 
 

@@ -5,15 +5,13 @@ from datetime import datetime
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import types as T
 
 from campuscard.operators import spending, visits
 from campuscard.plans import exports
 from campuscard.sources import sinks
 from campuscard.sources.tables import TRADES_SCHEMA
-from campuscard.streaming import incremental
+from campuscard.streaming import incremental, increments
 from campuscard.streaming import jobs as stream_jobs
-from campuscard.streaming.keyed_table import KeyedTable
 
 ARROW_SCHEMA = pa.schema([("account_id", pa.string()), ("merchant_id", pa.string()), ("zone_id", pa.int32()),
                           ("ts", pa.timestamp("us")), ("amount", pa.int64()), ("batch", pa.int32())])
@@ -90,36 +88,40 @@ def test_cohort_spend_stream_matches_batch(spark, tmp_path, trade_rows):
     assert as_set(out, *cols) == as_set(batch, *cols)
 
 
-def test_keyed_table_merges_each_tag_once_and_compacts(spark, tmp_path):
-    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
-    table = KeyedTable(spark, str(tmp_path / "t"), schema, ["k"], ["n"], how="add", compact_every=3)
-    delta = spark.createDataFrame([("a", 1), ("b", 2)], schema)
-    assert table.merge(delta, "epoch-0") is True
-    assert table.merge(delta, "epoch-0") is False
-    assert table.merge(spark.createDataFrame([("a", 5)], schema), "epoch-1") is True
-    assert as_set(table.current(), "k", "n") == [("a", 6), ("b", 2)]
-    for i in range(2, 6):
-        assert table.merge(spark.createDataFrame([("c", i)], schema), f"epoch-{i}") is True
-    assert table.merge(delta, "epoch-1") is False
-    assert any(r["kind"] == "base" for r in table.commits())
-    assert as_set(table.current(), "k", "n") == [("a", 6), ("b", 2), ("c", 14)]
+def test_a_merchant_revenue_stream_resumes(spark, tmp_path, trade_rows):
+    from campuscard.operators.merchants import merchant_revenue
+    from campuscard.sources.tables import MERCHANTS_SCHEMA
+    shops = spark.createDataFrame([(35, "z", "1000001", " a ", None), (35, "z", "1000002", "b", None),
+                                   (35, "z", "1000009", "idle", None)], MERCHANTS_SCHEMA)
+    out = run_in_two_parts(tmp_path, trade_rows, lambda src, work: stream_jobs.streaming_merchant_revenue(
+        spark, src, shops, work, max_files_per_trigger=2))
+    batch = merchant_revenue(shops, spark.createDataFrame(trade_rows, TRADES_SCHEMA))
+    cols = ("merchant_id", "merchant_name", "revenue")
+    assert as_set(out, *cols) == as_set(batch, *cols)
+
 
+def test_a_load_that_runs_again_replaces_its_increment(spark, tmp_path):
+    root, columns = str(tmp_path / "t"), "k string, n long"
+    assert increments.read_totals(spark, root, columns, ["k"]).count() == 0
+    for load, rows in [(0, [("a", 1), ("b", 2)]), (1, [("a", 100)]), (1, [("a", 5)]), (2, []), (3, [("c", 7)])]:
+        increments.write_increment(spark.createDataFrame(rows, columns), root, load)
+    totals = [("a", 6), ("b", 2), ("c", 7)]
+    assert as_set(increments.read_totals(spark, root, columns, ["k"]), "k", "n") == totals
 
-def test_keyed_table_replace_keeps_the_newest_value(spark, tmp_path):
-    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
-    table = KeyedTable(spark, str(tmp_path / "t"), schema, ["k"], ["n"], how="replace", compact_every=2)
-    for i, rows in enumerate([[("a", 1), ("b", 2)], [("b", 9)], [("a", 4)], [("c", 0)]]):
-        table.merge(spark.createDataFrame(rows, schema), f"epoch-{i}")
-    assert as_set(table.current(), "k", "n") == [("a", 4), ("b", 9), ("c", 0)]
+    folded = str(tmp_path / "folded")
+    increments.fold_increments(spark, root, folded, columns, ["k"])
+    assert as_set(increments.read_totals(spark, folded, columns, ["k"]), "k", "n") == totals
+    increments.write_increment(spark.createDataFrame([("c", 8)], columns), folded, 3)
+    assert as_set(increments.read_totals(spark, folded, columns, ["k"]), "k", "n") == [("a", 6), ("b", 2), ("c", 8)]
 
 
-def test_incremental_batches_are_rerunnable(spark, tmp_path, trade_rows):
+def test_merged_batches_are_not_read_again(spark, tmp_path, trade_rows):
     trades = spark.createDataFrame(trade_rows, TRADES_SCHEMA)
     root = str(tmp_path / "totals")
     incremental.incremental_batch_revenue(spark, trades, root, batches=[1, 2])
-    table = incremental.hourly_totals_table(spark, root)
-    assert incremental.fold_batch(trades, 2, table) is False
-    out = incremental.incremental_batch_revenue(spark, trades, root)
+    changed = trades.where("batch = 3").unionByName(trades.where("batch < 3").selectExpr(
+        "account_id", "merchant_id", "zone_id", "ts", "amount * 2 as amount", "batch"))
+    out = incremental.incremental_batch_revenue(spark, changed, root)
     assert as_set(out, "hour", "revenue") == as_set(spending.hourly_revenue(trades), "hour", "revenue")
 
 
@@ -141,22 +143,6 @@ def test_hour_export_rerun_replaces_partitions(spark, tmp_path, trade_rows):
     assert first == second == sum(1 for r in trade_rows if r[3] is not None)
 
 
-def test_keyed_table_recovers_from_a_merge_that_died_before_its_commit(spark, tmp_path):
-    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
-    root = str(tmp_path / "t")
-    first = KeyedTable(spark, root, schema, ["k"], ["n"], how="add")
-    first.merge(spark.createDataFrame([("a", 1)], schema), "epoch-0")
-    # A merge that wrote its rows but died before committing them.
-    spark.createDataFrame([("a", 100)], schema).write.parquet(first._data_path(1))
-    restarted = KeyedTable(spark, root, schema, ["k"], ["n"], how="add")
-    assert as_set(restarted.current(), "k", "n") == [("a", 1)]
-    assert restarted.merge(spark.createDataFrame([("a", 2)], schema), "epoch-1") is True
-    assert as_set(restarted.current(), "k", "n") == [("a", 3)]
-    again = KeyedTable(spark, root, schema, ["k"], ["n"], how="add")
-    assert again.merge(spark.createDataFrame([("a", 2)], schema), "epoch-1") is False
-    assert as_set(again.current(), "k", "n") == [("a", 3)]
-
-
 def test_streams_over_an_empty_landing_folder_give_empty_or_zero_results(spark, tmp_path):
     source = tmp_path / "landing"
     source.mkdir()
@@ -165,16 +151,6 @@ def test_streams_over_an_empty_landing_folder_give_empty_or_zero_results(spark,
     assert stream_jobs.streaming_hour_partition_ingest(spark, str(source), str(tmp_path / "c")).count() == 0
 
 
-def test_keyed_table_reads_merges_that_wrote_no_rows(spark, tmp_path):
-    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
-    table = KeyedTable(spark, str(tmp_path / "t"), schema, ["k"], ["n"], how="replace")
-    assert table.merge(spark.createDataFrame([], schema), "epoch-0") is True
-    assert table.current().count() == 0
-    table.merge(spark.createDataFrame([("a", 1)], schema), "epoch-1")
-    table.merge(spark.createDataFrame([], schema), "epoch-2")
-    assert as_set(table.current(), "k", "n") == [("a", 1)]
-
-
 @pytest.mark.parametrize("layout", ["file", "folder", "partitioned"])
 def test_stream_jobs_read_the_whole_purchase_table_however_it_is_stored(spark, tmp_path, trade_rows, layout):
     from campuscard.plans import jobs
