@@ -193,3 +193,20 @@ def weekly_activity(trades: DataFrame, term_start: str = "2014-09-01") -> DataFr
             .agg(F.sum("n").alias("n_trades"),
                  F.coalesce(F.sum("s"), F.lit(0)).cast("bigint").alias("amount"),
                  F.count(F.lit(1)).alias("n_merchants")))
+
+
+def cohort_merchant_lift(accounts: DataFrame, merchants: DataFrame, trades: DataFrame,
+                         cohorts: Sequence[str] = COHORTS) -> DataFrame:
+    """Where each cohort over-shops: its share of a merchant's purchases over its share of all.
+
+    Purchases by cards of the cohorts at listed merchants count.  A lift above
+    1 means that the cohort favours the merchant.
+    """
+    counts = cohort_merchant_spend(accounts, merchants, trades, cohorts).drop("amount")
+    per_cohort = counts.groupBy("cohort").agg(F.sum("n_trades").alias("n"))
+    # One row per cohort, so one window over all of them is small and so is the broadcast.
+    overall = per_cohort.select("cohort", (F.col("n") / F.sum("n").over(Window.partitionBy())).alias("overall_share"))
+    share = F.col("n_trades") / F.sum("n_trades").over(Window.partitionBy("merchant_id"))
+    return (counts.withColumn("merchant_share", share).join(F.broadcast(overall), "cohort")
+            .select("cohort", "merchant_id", "n_trades", "merchant_share", "overall_share",
+                    (F.col("merchant_share") / F.col("overall_share")).alias("lift")))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from campuscard.operators import accounts as acct
 from campuscard.operators import classifier, clustering, dimensions, joins, merchants, quality
-from campuscard.operators import similarity, spending, splitting, visits
+from campuscard.operators import settlement, similarity, spending, splitting, visits
 from campuscard.plans import exports, reports
 from campuscard.session import join_path, new_output_dir
 from campuscard.sources import landing, positional, sinks
@@ -100,6 +100,12 @@ def cohort_merchant_spend(spark: SparkSession, folder: str) -> DataFrame:
     return spending.cohort_merchant_spend(a, m, t)
 
 
+def cohort_merchant_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each cohort favours each merchant over its share of all purchases."""
+    a, m, t = _inputs(spark, folder)
+    return spending.cohort_merchant_lift(a, m, t)
+
+
 def cohort_zone_share(spark: SparkSession, folder: str) -> DataFrame:
     """Each cohort's spend per hour and zone, with its share of the zone-hour spend."""
     a, _, t = _inputs(spark, folder)
@@ -141,6 +147,26 @@ def merchant_loyalty(spark: SparkSession, folder: str) -> DataFrame:
     return merchants.merchant_loyalty(m, t)
 
 
+def merchant_settlement(spark: SparkSession, folder: str) -> DataFrame:
+    """What each merchant is owed per export batch; purchases that cannot be settled are written beside it."""
+    _, m, t = _inputs(spark, folder)
+    out = new_output_dir(spark, "merchant_settlement")
+    sinks.write_table(settlement.held_purchases(m, t), join_path(out, "held"))
+    sinks.write_table(settlement.merchant_settlement(m, t), join_path(out, "table"))
+    return spark.read.parquet(join_path(out, "table"))
+
+
+def refund_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Refunds per merchant and reporting hour with their share of gross sales."""
+    _, m, t = _inputs(spark, folder)
+    return settlement.refund_report(m, t)
+
+
+def unusual_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases and refunds far above what their merchant usually charges."""
+    return settlement.unusual_amounts(read_trades(spark, folder))
+
+
 def merchant_index(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct merchant ids numbered 0..n-1 in text order."""
     return merchants.merchant_index(read_merchants(spark, folder))
