@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BLANK = np.zeros(256, dtype=bool)
 BLANK[[0x20, *range(0x09, 0x0E)]] = True
@@ -15,6 +18,17 @@ _STEP = 0x9E3779B97F4A7C15
 _BLOCK = 1 << 20
 
 
+def in_slices(batches: Iterable[pa.RecordBatch], column: str | int = "text",
+              most: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about ``most`` bytes of text, or one longer text."""
+    for batch in batches:
+        sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
+        full = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // most)) + 1
+        for low, high in zip([0, *full], [*full, len(batch)]):
+            if high > low:
+                yield batch.slice(low, high - low)
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit numbers, so that similar ones end up far apart."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

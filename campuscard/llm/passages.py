@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campuscard.llm.hashing import WordHasher, mixed, windows
+from campuscard.llm.hashing import WordHasher, in_slices, mixed, windows
 from campuscard.llm.texts import discard, saved
 from campuscard.session import ship_package
 
@@ -104,7 +104,7 @@ def _sha(words: list[bytes]) -> str:
 def _parsed(docs: DataFrame, width: int) -> DataFrame:
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
-        for batch in batches:
+        for batch in in_slices(batches):
             texts = batch.column(1).cast(pa.binary())
             parser = Parser(texts, hasher, width)
             names = pa.ListArray.from_arrays(pa.array(parser.symbols - parser.symbols[0], pa.int32()),
@@ -121,7 +121,7 @@ def _windows(docs: DataFrame, width: int) -> DataFrame:
     """Texts that have windows left, with the starts and hashes of those."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
-        for batch in batches:
+        for batch in in_slices(batches):
             parser, rows = Parser(batch.column("text"), hasher, width), []
             for i, repeated in enumerate(batch.column("repeated")):
                 starts, hashes = parser.open_windows(i, np.array(repeated.as_py() or [], dtype=np.int64))
