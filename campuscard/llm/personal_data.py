@@ -165,29 +165,40 @@ class ShapeField:
             moved -= np.exp(forward[i - 1][:, None] + self.moves + own[i] + backward[i] - total)
             moved[tags[i - 1], tags[i]] += 1
 
-    def decode(self, sequences: list[list[str]]) -> list[np.ndarray]:
-        """Likeliest labels of each sequence, all sequences side by side."""
-        if not sequences:
-            return []
+    def decode(self, sequences: list[list[str]], most: int = 100_000) -> list[np.ndarray]:
+        """Likeliest labels of each sequence.
+
+        Sequences of similar length are decoded side by side, about ``most``
+        words at a time, so one long sequence does not widen all others.
+        """
         order = sorted(range(len(sequences)), key=lambda i: -len(sequences[i]))
-        sizes = np.array([len(sequences[i]) for i in order])
-        own = np.zeros((len(order), sizes[0], self.moves.shape[0]))
-        for row, i in enumerate(order):
-            own[row, :sizes[row]] = self.weights[self.numbers(sequences[i])].sum(axis=1)
-        back = np.zeros(own.shape, dtype=np.int64)
+        found: list[np.ndarray] = [np.zeros(0, dtype=np.int64)] * len(order)
+        start = 0
+        while start < len(order):
+            group = order[start:start + max(1, most // len(sequences[order[start]]))]
+            for i, tags in zip(group, self._viterbi([sequences[i] for i in group])):
+                found[i] = tags
+            start += len(group)
+        return found
+
+    def _viterbi(self, sequences: list[list[str]]) -> Iterator[np.ndarray]:
+        """Labels of sequences that come longest first."""
+        sizes = np.array([len(words) for words in sequences])
+        own = np.zeros((len(sequences), sizes[0], self.moves.shape[0]))
+        for row, words in enumerate(sequences):
+            own[row, :sizes[row]] = self.weights[self.numbers(words)].sum(axis=1)
+        back = np.zeros(own.shape, dtype=np.int8)
         for i in range(1, sizes[0]):
-            live = int((sizes > i).sum())  # longest first, so these are the leading rows
+            live = int((sizes > i).sum())
             ways = own[:live, i - 1, :, None] + self.moves
             back[:live, i] = ways.argmax(axis=1)
             own[:live, i] += ways.max(axis=1)
-        found: list[np.ndarray] = [np.zeros(0)] * len(order)
-        for row, i in enumerate(order):
-            tags = np.zeros(sizes[row], dtype=np.int64)
-            tags[-1] = own[row, sizes[row] - 1].argmax()
-            for at in range(sizes[row] - 1, 0, -1):
+        for row, size in enumerate(sizes):
+            tags = np.zeros(size, dtype=np.int64)
+            tags[-1] = own[row, size - 1].argmax()
+            for at in range(size - 1, 0, -1):
                 tags[at - 1] = back[row, at, tags[at]]
-            found[i] = tags
-        return found
+            yield tags
 
 
 def labelled_sentences(table: str = LABELLED) -> list[tuple[list[str], list[int]]]:

@@ -90,3 +90,11 @@ def test_vector_search_finds_nine_in_ten_and_breaks_ties_by_id(spark):
         order = [i for i in np.lexsort((np.arange(900), distance)) if i != query][:10]
         hits += len(set(order) & set(found[found["query_id"] == query]["vec_id"]))
     assert hits >= 0.9 * 180
+
+
+def test_words_are_labelled_alike_alone_and_beside_longer_sequences():
+    field = personal_data.trained_field()
+    sequences = [words for words, _ in personal_data.labelled_sentences()] + [["12"] * 300]
+    together, apart = field.decode(sequences), field.decode(sequences, most=1)
+    alone = [field.decode([words])[0] for words in sequences]
+    assert all((a == b).all() and (b == c).all() for a, b, c in zip(together, apart, alone))
