@@ -76,6 +76,63 @@ def test_licences_come_from_the_file_or_the_nearest_folder(spark):
         "a/b/c/z.txt": ("All-rights-reserved", "a/b/c/z.txt"), "d/w.txt": (None, None)}
 
 
+# Notices as real files carry them, wrapped and commented; names and programs are made up for the test.
+NOTICES = {
+    "spdx.py": ("MIT", "# SPDX-License-Identifier: MIT\nimport os"),
+    "spdx.c": ("Apache-2.0", "/* SPDX-License-Identifier: apache-2.0 */"),
+    "either.rs": ("GPL-2.0 OR MIT", "// SPDX-License-Identifier: GPL-2.0-or-later OR MIT"),
+    "gpl3.py": ("GPL-3.0", """#!/usr/bin/env python
+# Frobnicate: turns frobs over.
+# Copyright (C) 2014  Jane Doe
+#
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+import os"""),
+    "gpl2.c": ("GPL-2.0", """/* This program is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU General Public License
+ * as published by the Free Software Foundation; either version 2
+ * of the License, or (at your option) any later version.
+ */
+int main() { return 0; }"""),
+    "apache.go": ("Apache-2.0", """// Copyright 2014 Jane Doe
+// Licensed under the Apache License, Version 2.0 (the "License");
+// you may not use this file except in compliance with the License.
+// You may obtain a copy of the License at
+package frob"""),
+    "owner.txt": ("All-rights-reserved", "Copyright (c) 2014, Jane Doe. All rights reserved."),
+    "title2.txt": ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991"),
+    "title3.txt": ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007"),
+    "bsd/LICENSE": ("BSD-3-Clause", """Copyright (c) 2014, Jane Doe
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""),
+    "bsd/x.txt": ("BSD-3-Clause", "no notice here"),
+    "german.txt": (None, "Kommst du mit? Mit. Ohne."),
+    "none.txt": (None, "the general public may use free software under the terms of this source, the licensed driver said"),
+}
+
+
+def test_wrapped_notices_spdx_lines_and_full_texts_name_their_licence(spark):
+    full = {f"{name}/COPYING": (name, "Frobnicate is covered by these terms.\n\n" + " ".join(text.split()))
+            for name, text in licenses.full_texts().items()}
+    wanted = NOTICES | full
+    found = {r["path"]: r["license"] for r in licenses.scan_licenses(spark.createDataFrame(
+        [(path, text) for path, (_, text) in wanted.items()], "path string, text string")).collect()}
+    assert found == {path: name for path, (name, _) in wanted.items()}
+
+
 def test_vector_search_finds_nine_in_ten_and_breaks_ties_by_id(spark):
     rnd = np.random.default_rng(5)
     x = rnd.normal(size=(900, 16))
