@@ -320,16 +320,33 @@ def _projection(j: int) -> F.Column:
         lambda acc, e: acc + e["counts"] * ((F.pmod(F.xxhash64(e["slots"], F.lit(j)), F.lit(2001)) - 1000) / 1000.0))
 
 
+def _met_through_neighbours(best: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
+    """Candidates among students who share a neighbour, with exact distances.
+
+    Around every student meet its listed neighbours and the ``k`` nearest of
+    those that list it, so a student whom many list costs no more than others.
+    """
+    listing = Window.partitionBy("neighbour_id").orderBy("dist_sq", "account_id")
+    back = best.withColumn("n", F.row_number().over(listing)).where(F.col("n") <= k)
+    around = (best.select(F.col("account_id").alias("middle"), F.col("neighbour_id").alias("account_id"))
+              .unionByName(back.select(F.col("neighbour_id").alias("middle"), "account_id"))
+              .unionByName(vectors.select(F.col("account_id").alias("middle"), "account_id")).distinct())
+    kernel = _tile_kernel(k)
+    return (around.join(vectors, "account_id").groupBy("middle")
+            .applyInPandas(lambda group: kernel(group, group), NEIGHBOUR_SCHEMA))
+
+
 def approximate_neighbours(long_counts: DataFrame, k: int = 10, tile_rows: int = 2048,
                            reach: int = 1, orderings: int = 4) -> DataFrame:
-    """Approximate k nearest students from a few one-dimensional orderings.
+    """Approximate k nearest students: first guesses from orderings, improved through neighbours.
 
     Students are ordered by their squared norm and by ``orderings - 1``
     pseudo-random projections; in each ordering they are cut into tiles of
     ``tile_rows`` and every tile meets its ``reach`` neighbours on both sides.
-    Near vectors have near norms and near projections, so a true neighbour is
-    missed only if it falls outside the window in every ordering.  The
-    candidates of all orderings are merged and the best k kept.  Returns
+    The more tiles there are, the more true neighbours lie outside these
+    windows.  Neighbours of a student are mostly near each other, so students
+    that share a neighbour are compared next, over and over until a round
+    changes at most one listed neighbour in a thousand.  Returns
     (account_id, neighbour_id, dist_sq) with exact distances.
     """
     spark = long_counts.sparkSession
@@ -349,5 +366,12 @@ def approximate_neighbours(long_counts: DataFrame, k: int = 10, tile_rows: int =
                  .checkpoint(eager=True))
         found = _tiled_neighbours(tiled, partners, k).select("account_id", "neighbour_id", "dist_sq")
         candidates = found if candidates is None else candidates.unionByName(found)
-    best = _best_k(candidates.distinct(), k)
-    return best.select("account_id", "neighbour_id", "dist_sq")
+    columns = ["account_id", "neighbour_id", "dist_sq"]
+    best = _best_k(candidates.distinct(), k).select(columns).checkpoint(eager=True)
+    while True:
+        more = best.unionByName(_met_through_neighbours(best, vectors, k)).distinct()
+        better = _best_k(more, k).select(columns).checkpoint(eager=True)
+        changed = better.exceptAll(best).count()
+        best = better
+        if changed * 1000 <= best.count():
+            return best

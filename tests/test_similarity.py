@@ -81,6 +81,16 @@ def test_approximate_neighbours_are_exact_distances_with_high_recall(spark):
     assert hits / total >= 0.9
 
 
+@pytest.mark.parametrize("tiles", [50, 100])
+def test_approximate_neighbours_keep_their_recall_with_many_tiles(spark, tiles):
+    rnd = random.Random(8)
+    rows = [(f"{100000 + s}", slot, v) for s in range(400) for slot in range(12) if (v := rnd.choice([0, 0, 0, 1, 2, 5]))]
+    df = spark.createDataFrame(rows, "account_id string, idx int, visits long")
+    got = similarity.approximate_neighbours(df, k=10, tile_rows=400 // tiles).collect()
+    want = brute_knn(rows, 10)
+    assert sum(r["dist_sq"] <= want[r["account_id"]][-1][0] for r in got) >= 0.9 * 10 * len(want)
+
+
 def test_pair_distances_cover_every_pair_once(spark):
     vectors = spark.createDataFrame([("a", [1, 0, 2]), ("b", [0, 0, 0]), ("c", [1, 0, 2])],
                                     "account_id string, vector array<bigint>")
