@@ -4,6 +4,8 @@ Writers hide words by look-alike signs (``1d10t``), stretched letters
 (``idiooot``) and separated letters (``i d i o t``).  A noisy channel turns each
 such spelling into a lattice of the letters it may stand for; Viterbi search
 under a character model of the whole collection picks the likeliest reading.
+Where signs at the end may be letters or mere punctuation (``a$$``), and where
+a doubled letter may be meant as one (``idioot``), all readings count.
 The restored words are then scored by a logistic regression over the words and
 word beginnings that set toxic texts apart.
 
@@ -38,6 +40,9 @@ SYMBOLS = 28  # blank, a to z, any other letter
 STEMS = (5, 7)
 LETTERS = re.compile(r"[^\W\d_]+")
 STRETCHED = re.compile(r"(.)\1\1")
+DOUBLED = re.compile(r"([^\W\d_])\1")
+#: Amounts, dates and the like; these stay numbers.
+NUMBER = re.compile(r"[^\w@]*\d[\W\d]*")
 TRAILING = re.compile(r"([^\w\s])\1+$")
 SPACED = re.compile(r"(?<!\S)[^\W_](?:([ \t]{1,3}|[ \t]?[.*_-][ \t]?)[^\W_])(?:\1[^\W_])+(?!\S)")
 
@@ -72,6 +77,12 @@ def letter_model(texts: DataFrame) -> np.ndarray:
     return np.log((pairs + 5 * after_one[None]) / (pairs.sum(axis=2, keepdims=True) + 5))
 
 
+def singled(word: str) -> set[str]:
+    """The word, and what it is with one or all of its doubled letters meant as one."""
+    runs = list(DOUBLED.finditer(word))
+    return {word, DOUBLED.sub(r"\1", word), *(word[:run.start()] + word[run.start() + 1:] for run in runs)} if runs else {word}
+
+
 class Restorer(dict):
     """Words that a token stands for; each distinct token is read once and remembered."""
 
@@ -81,12 +92,15 @@ class Restorer(dict):
 
     def __missing__(self, token: str) -> tuple[str, ...]:
         core = token.strip(EDGES)
-        if core.isalpha() and core[-1:].isalpha() and token[:1] not in "!(|+" and not STRETCHED.search(core):
+        signs = any(c in LOOKS_LIKE for c in token)
+        if core.isalpha() and not signs and not STRETCHED.search(core):
             words = (core,)
-        elif any(c.isalpha() for c in token):
-            words = tuple(LETTERS.findall(self.read(TRAILING.sub("", token).rstrip(ENDINGS))))
+        elif any(c.isalpha() for c in token) or signs and not NUMBER.fullmatch(token):
+            ends = {token.rstrip(ENDINGS), TRAILING.sub("", token).rstrip(ENDINGS), token.rstrip(EDGES), token}
+            words = tuple({word for end in ends for word in LETTERS.findall(self.read(end))})
         else:
             words = ()
+        words = tuple({reading for word in words for reading in singled(word)})
         if len(self) >= self.most:
             self.clear()
         self[token] = words
@@ -122,9 +136,11 @@ class Restorer(dict):
         """Distinct restored words of a text, in lower case."""
         tokens = set((text or "").lower().split())
         words = set().union(*map(self.__getitem__, tokens)) if tokens else set()
-        if sum(len(t) == 1 for t in tokens) > 2 or any(len(t) == 1 and t in "._-*" for t in tokens):
-            for run in SPACED.finditer(text.lower()):
-                words.update(self.read("".join(c for c in run[0] if c.isalnum()), spaced=True).split())
+        for run in SPACED.finditer((text or "").lower()):
+            letters = "".join(c for c in run[0] if c.isalnum())
+            words.update(self.read(letters, spaced=True).split())
+            if letters.isalpha():
+                words.add(letters)
         return words
 
 

@@ -27,6 +27,16 @@ def test_restored_spellings_score_as_toxic(spark):
     assert toxicity.drop_toxic(df, model).columns == df.columns
 
 
+def test_every_disguise_gives_the_word_behind_it(spark):
+    # Made-up disguises of mild insults, for the test only.
+    disguises = {"@$$": "ass", "a$$": "ass", "shi+": "shit", "idioot": "idiot", "duumb": "dumb", "an a s s": "ass",
+                 "1d10t!": "idiot", "dumb!!": "dumb"}
+    texts = spark.createDataFrame([(f"{prose(i)} ass shit idiot dumb",) for i in range(50)], "text string")
+    restorer = toxicity.Restorer(toxicity.letter_model(texts))
+    assert {text: word for text, word in disguises.items() if word not in restorer.words(f"what {text}")} == {}
+    assert restorer.words("455 $4.50 2014-05-05 (455)") == set()
+
+
 def test_training_without_labels_scores_below_one_half(spark):
     none = spark.createDataFrame([], "text string, label int")
     model = toxicity.train(none.select("text"), none)
