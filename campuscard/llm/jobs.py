@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campuscard.llm import (
+    decontamination,
     exact_dedup,
     language,
     mixing,
@@ -85,3 +86,12 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: where its text holds e-mail and IP addresses, card and phone numbers."""
     return personal_data.find_personal_data(read(spark, folder, "documents"))
+
+
+def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how many of its words lie in ten-word windows of the benchmark, and a hash of the items held."""
+    found = decontamination.benchmark_hits(read(spark, folder, "documents").select("doc_id", "text"),
+                                           read(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
