@@ -15,9 +15,11 @@ Only the scorer learns from labels, on a bounded sample of them.
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +42,10 @@ SYMBOLS = 28  # blank, a to z, any other letter
 STEMS = (5, 7)
 LETTERS = re.compile(r"[^\W\d_]+")
 STRETCHED = re.compile(r"(.)\1\1")
-DOUBLED = re.compile(r"([^\W\d_])\1")
+DOUBLED = re.compile(r"([^\W\d_])\1+")
+RUNS = re.compile(r"(.)\1*", re.DOTALL)
+MOST_OPTIONS = 16  # more than any sign has
+REMEMBERED = 64  # longest token worth remembering
 #: Amounts, dates and the like; these stay numbers.
 NUMBER = re.compile(r"[^\w@]*\d[\W\d]*")
 TRAILING = re.compile(r"([^\w\s])\1+$")
@@ -77,72 +82,93 @@ def letter_model(texts: DataFrame) -> np.ndarray:
     return np.log((pairs + 5 * after_one[None]) / (pairs.sum(axis=2, keepdims=True) + 5))
 
 
-def singled(word: str) -> set[str]:
-    """The word, and what it is with one or all of its doubled letters meant as one."""
-    runs = list(DOUBLED.finditer(word))
-    return {word, DOUBLED.sub(r"\1", word), *(word[:run.start()] + word[run.start() + 1:] for run in runs)} if runs else {word}
+def singled(word: str) -> str:
+    """The word with every doubled or longer stretched letter written once."""
+    return DOUBLED.sub(r"\1", word)
+
+
+@cache
+def _options(sign: str, times: int, spaced: bool) -> list[tuple[str, tuple[int, ...], float]]:
+    """What a sign written once, twice or more often may stand for: letters, their codes, log probability."""
+    letters = sign if sign.isalpha() else LOOKS_LIKE.get(sign, "")
+    options = [(letter, SINGLED if times == 2 else 0.0) for letter in letters]
+    if times > 1:
+        options += [(letter * 2, 0.0) for letter in letters]
+    if not sign.isalpha():
+        options.append(("", DROPPED if letters else 0.0))
+    if spaced:
+        options += [(" " + text, cost + PARTED) for text, cost in options if text]
+    return [(text, tuple(map(_code, text)), cost) for text, cost in options]
 
 
 class Restorer(dict):
-    """Words that a token stands for; each distinct token is read once and remembered."""
+    """Words that a token stands for; each distinct token of ordinary length is read once and remembered."""
 
     def __init__(self, model: np.ndarray, most: int = 300_000):
         super().__init__()
         self.model, self.most = model.tolist(), most
 
     def __missing__(self, token: str) -> tuple[str, ...]:
+        words = self.restored(token)
+        if len(token) <= REMEMBERED:
+            if len(self) >= self.most:
+                self.clear()
+            self[token] = words
+        return words
+
+    def restored(self, token: str) -> tuple[str, ...]:
         core = token.strip(EDGES)
-        signs = any(c in LOOKS_LIKE for c in token)
+        signs = not token.isalpha() and any(c in LOOKS_LIKE for c in token)
         if core.isalpha() and not signs and not STRETCHED.search(core):
-            words = (core,)
-        elif any(c.isalpha() for c in token) or signs and not NUMBER.fullmatch(token):
+            return (core,)
+        if any(c.isalpha() for c in token) or signs and not NUMBER.fullmatch(token):
             ends = {token.rstrip(ENDINGS), TRAILING.sub("", token).rstrip(ENDINGS), token.rstrip(EDGES), token}
-            words = tuple({word for end in ends for word in LETTERS.findall(self.read(end))})
-        else:
-            words = ()
-        words = tuple({reading for word in words for reading in singled(word)})
-        if len(self) >= self.most:
-            self.clear()
-        self[token] = words
-        return words
+            return tuple({word for end in ends for word in LETTERS.findall(self.read(end))})
+        return ()
 
     def read(self, written: str, spaced: bool = False) -> str:
-        """The likeliest letters behind ``written``; ``spaced`` letters may belong to several words."""
-        best = {(0, 0): (0.0, "")}
-        for run in re.finditer(r"(.)\1*", written, re.DOTALL):
-            sign, times = run[1], len(run[0])
-            letters = sign if sign.isalpha() else LOOKS_LIKE.get(sign, "")
-            options = [(letter, SINGLED if times == 2 else 0.0) for letter in letters]
-            if times > 1:
-                options += [(letter * 2, 0.0) for letter in letters]
-            if not sign.isalpha():
-                options.append(("", DROPPED if letters else 0.0))
-            if spaced:
-                options += [(" " + text, cost + PARTED) for text, cost in options if text]
-            found: dict[tuple[int, int], tuple[float, str]] = {}
-            for (one, two), (score, text) in best.items():
-                for letters, cost in options:
+        """The likeliest letters behind ``written``; ``spaced`` letters may belong to several words.
+
+        Each sign leaves one small array of back pointers, one for each pair of
+        last letters that is still possible, so time and memory grow with the length only.
+        """
+        states, scores, trail = [(0, 0)], [0.0], []
+        for run in RUNS.finditer(written):
+            options = _options(run[1], min(3, run.end() - run.start()), spaced)
+            best: dict[tuple[int, int], tuple[float, int]] = {}
+            for state, ((one, two), score) in enumerate(zip(states, scores)):
+                for option, (_, codes, cost) in enumerate(options):
                     a, b, total = one, two, score + cost
-                    for letter in letters:
-                        code = _code(letter)
+                    for code in codes:
                         total += self.model[a][b][code]
                         a, b = b, code
-                    if total > found.get((a, b), (-np.inf,))[0]:
-                        found[a, b] = (total, text + letters)
-            best = found
-        return max((score + self.model[a][b][0], text) for (a, b), (score, text) in best.items())[1]
-
-    def words(self, text: str | None) -> set[str]:
-        """Distinct restored words of a text, in lower case."""
-        tokens = set((text or "").lower().split())
-        words = set().union(*map(self.__getitem__, tokens)) if tokens else set()
-        for run in SPACED.finditer((text or "").lower()):
+                    if (a, b) not in best or total > best[a, b][0]:
+                        best[a, b] = (total, state * MOST_OPTIONS + option)
+            states, scores = list(best), [score for score, _ in best.values()]
+            trail.append((options, array("H", [back for _, back in best.values()])))
+        state = max(range(len(states)), key=lambda i: scores[i] + self.model[states[i][0]][states[i][1]][0])
+        letters = []
+        for options, back in reversed(trail):
+            state, option = divmod(back[state], MOST_OPTIONS)
+            letters.append(options[option][0])
+        return "".join(reversed(letters))
+
+    def apart(self, text: str) -> set[str]:
+        """Words written as separate letters in a lower-case text."""
+        words = set()
+        for run in SPACED.finditer(text):
             letters = "".join(c for c in run[0] if c.isalnum())
             words.update(self.read(letters, spaced=True).split())
             if letters.isalpha():
                 words.add(letters)
         return words
 
+    def words(self, text: str | None) -> set[str]:
+        """Distinct restored words of a text in lower case, each also with its doubled letters made single."""
+        text = (text or "").lower()
+        words = self.apart(text).union(*map(self.__getitem__, set(text.split())))
+        return words | set(map(singled, words))
+
 
 def terms_of(words: set[str]) -> set[str]:
     """The words, and the beginnings of longer ones, marked by a hyphen."""
@@ -151,18 +177,64 @@ def terms_of(words: set[str]) -> set[str]:
 
 @dataclass
 class ToxicityModel:
-    """What scoring needs: the letter model, and a weight for each telling term."""
+    """What scoring needs: the letter model, and a weight for each telling term.
+
+    Terms are kept under their spelling with doubled letters made single, so a
+    word is looked up once, however its letters are doubled.  A term that has a
+    double letter itself needs one in the word too.
+    """
 
     letters: np.ndarray
     terms: dict[str, int] = field(default_factory=dict)
     weights: np.ndarray = field(default_factory=lambda: np.zeros(2))
 
-    def features(self, words: set[str]) -> tuple[list[int], float]:
-        return [self.terms[t] for t in terms_of(words) if t in self.terms], float(np.log1p(len(words)))
+    def __post_init__(self):
+        self.spelled: dict[str, list[tuple[re.Pattern, int]]] = {}
+        for term, number in self.terms.items():
+            word, stem = term.removesuffix("-"), term.endswith("-")
+            pattern = "".join(f"{re.escape(run[1])}{{{len(run[0])},}}" for run in RUNS.finditer(word))
+            self.spelled.setdefault(singled(word) + "-" * stem, []).append(
+                (re.compile(pattern if stem else pattern + r"\Z"), number))
+        self.stems = sorted({len(key) - 1 for key in self.spelled if key.endswith("-")})
+
+    def matches(self, word: str) -> list[int]:
+        """Numbers of the terms that the word is or begins with."""
+        short = singled(word)
+        keys = [short, *(short[:n] + "-" for n in self.stems if n < len(short))]
+        return [number for key in keys for pattern, number in self.spelled.get(key, ()) if pattern.match(word)]
+
+    def features(self, words: Iterable[str]) -> list[int]:
+        return sorted({number for word in words for number in self.matches(word)})
 
     def score(self, words: set[str]) -> float:
-        found, size = self.features(words)
-        return float(1 / (1 + np.exp(-(self.weights[0] + self.weights[1] * size + self.weights[2:][found].sum()))))
+        return self.chance(self.features(words), len(words))
+
+    def chance(self, found: Iterable[int], size: int) -> float:
+        """How likely a text with these terms and ``size`` different tokens is toxic."""
+        signal = self.weights[0] + self.weights[1] * np.log1p(size) + self.weights[2:][list(found)].sum()
+        return float(1 / (1 + np.exp(-signal)))
+
+
+class Scorer(dict):
+    """Scores texts; the terms behind each distinct token of ordinary length are remembered."""
+
+    def __init__(self, model: ToxicityModel, most: int = 1_000_000):
+        super().__init__()
+        self.model, self.most, self.restorer = model, most, Restorer(model.letters, most=0)
+
+    def __missing__(self, token: str) -> tuple[int, ...]:
+        found = tuple(self.model.features(self.restorer.restored(token)))
+        if len(token) <= REMEMBERED:
+            if len(self) >= self.most:
+                self.clear()
+            self[token] = found
+        return found
+
+    def score(self, text: str | None) -> float:
+        text = (text or "").lower()
+        tokens = set(text.split())
+        found = set(self.model.features(self.restorer.apart(text))).union(*filter(None, map(self.__getitem__, tokens)))
+        return self.model.chance(found, len(tokens))
 
 
 def _fit(features: list[tuple[list[int], float]], labels: np.ndarray, terms: int, ridge: float = 1.0) -> np.ndarray:
@@ -183,27 +255,28 @@ def _fit(features: list[tuple[list[int], float]], labels: np.ndarray, terms: int
     return weights
 
 
-def train(texts: DataFrame, labelled: DataFrame, most_labels: int = 10_000, most_terms: int = 400) -> ToxicityModel:
+def train(texts: DataFrame, labelled: DataFrame, frequent: float = 0.01) -> ToxicityModel:
     """Learn from ``texts`` (text) how words are spelled and from ``labelled`` (text, label 0/1) which are toxic.
 
-    ``labelled`` should hold at most about ``most_labels`` rows; those whose
-    terms appear in at least five toxic texts and mostly there are kept, the
-    ``most_terms`` strongest of them.  Without labels of both kinds every
-    score is one half at most.
+    ``labelled`` should be a bounded sample, such as ``training_rows`` gives.
+    Terms are kept that appear mostly in toxic texts, and in at least five of
+    them or the share ``frequent``, whichever is more.
+    Without labels of both kinds every score is one half at most.
     """
     ship_package(texts.sparkSession)
-    model = ToxicityModel(letter_model(texts))
-    letters = model.letters
+    letters = letter_model(texts)
 
     def restore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restorer = Restorer(letters)
         for batch in batches:
-            words = [" ".join(sorted(restorer.words(text.as_py()))) for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(words, pa.string())],
-                                             names=["label", "words"])
+            texts = batch.column("text").to_pylist()
+            words = [" ".join(sorted(restorer.words(text))) for text in texts]
+            sizes = [len(set((text or "").lower().split())) for text in texts]
+            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(words, pa.string()),
+                                              pa.array(sizes, pa.int64())], names=["label", "words", "size"])
 
     rows = saved(labelled.where("label is not null").select("label", "text").mapInArrow(
-        restore, "label int, words string"), "toxicity-sample")
+        restore, "label int, words string, size long"), "toxicity-sample")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = {0: Counter(), 1: Counter()}
@@ -216,25 +289,24 @@ def train(texts: DataFrame, labelled: DataFrame, most_labels: int = 10_000, most
                 [pa.array(terms, pa.string()), pa.array(times * label), pa.array(times * (1 - label))],
                 names=["term", "toxic", "clean"])
 
-    odds = F.col("toxic") * F.log((F.col("toxic") + 0.5) / (F.col("clean") + 0.5))
+    least = max(5.0, frequent * rows.where("label = 1").count())
     chosen = (rows.mapInArrow(count, "term string, toxic long, clean long").groupBy("term")
               .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-              .where("toxic >= 5 and toxic > clean").orderBy(odds.desc(), "term").limit(most_terms).collect())
-    model.terms = {row["term"]: i for i, row in enumerate(chosen)}
-    fitted = model
+              .where((F.col("toxic") >= least) & (F.col("toxic") > F.col("clean"))).orderBy("term").collect())
+    model = fitted = ToxicityModel(letters, {row["term"]: i for i, row in enumerate(chosen)})
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [fitted.features(set(words.split())) for words in batch.column("words").to_pylist()]
+            found = [fitted.features(set(words.split())) for words in batch.column("words").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("label"), pa.array([r[0] for r in rows], pa.list_(pa.int32())),
-                 pa.array([r[1] for r in rows], pa.float64())], names=["label", "found", "size"])
+                [batch.column("label"), pa.array(found, pa.list_(pa.int32())), batch.column("size")],
+                names=["label", "found", "size"])
 
-    sample = rows.mapInArrow(features, "label int, found array<int>, size double").collect()
+    sample = rows.mapInArrow(features, "label int, found array<int>, size long").collect()
     model.weights = np.zeros(2 + len(model.terms))
     labels = np.array([r["label"] for r in sample], dtype=float)
     if len(set(labels)) == 2:
-        model.weights = _fit([(list(r["found"]), r["size"]) for r in sample], labels, len(model.terms))
+        model.weights = _fit([(r["found"], np.log1p(r["size"])) for r in sample], labels, len(model.terms))
     else:
         model.weights[0] = -1e-9
     return model
@@ -248,9 +320,9 @@ def score_texts(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -
     names = [f.name for f in kept]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        restorer = Restorer(model.letters)
+        scorer = Scorer(model)
         for batch in batches:
-            scores = [model.score(restorer.words(text.as_py())) for text in batch.column(text_col)]
+            scores = [scorer.score(text.as_py()) for text in batch.column(text_col)]
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(scores, pa.float64())],
                                              names=[*names, "score"])
 

@@ -1,6 +1,9 @@
 """Toxicity, language, personal data, licences and vector search on made-up rows."""
 
+import itertools
 import re
+import time
+import tracemalloc
 
 import numpy as np
 
@@ -37,6 +40,14 @@ def test_every_disguise_gives_the_word_behind_it(spark):
     assert restorer.words("455 $4.50 2014-05-05 (455)") == set()
 
 
+def test_empty_table_and_repeated_rows_are_scored(spark):
+    model = toxicity.ToxicityModel(np.zeros((28, 28, 28)), {"idiot": 0}, np.array([-1.0, 0.1, 5.0]))
+    docs = spark.createDataFrame([(1, "an idiot"), (1, "an idiot"), (2, "")], "doc_id long, text string")
+    assert toxicity.score_texts(docs.limit(0), model).count() == 0
+    scores = [r["score"] for r in toxicity.score_texts(docs, model).orderBy("doc_id").collect()]
+    assert scores[0] == scores[1] > 0.5 > scores[2]
+
+
 def test_training_without_labels_scores_below_one_half(spark):
     none = spark.createDataFrame([], "text string, label int")
     model = toxicity.train(none.select("text"), none)
@@ -165,3 +176,44 @@ def test_words_are_labelled_alike_alone_and_beside_longer_sequences():
     together, apart = field.decode(sequences), field.decode(sequences, most=1)
     alone = [field.decode([words])[0] for words in sequences]
     assert all((a == b).all() and (b == c).all() for a, b, c in zip(together, apart, alone))
+
+
+def test_very_long_words_are_read_in_bounded_memory(spark):
+    texts = spark.createDataFrame([(f"{prose(i)} idiot",) for i in range(50)], "text string")
+    scorer = toxicity.Scorer(toxicity.ToxicityModel(toxicity.letter_model(texts), {"idiot": 0}, np.array([-9.0, 0, 30])))
+    rnd = np.random.default_rng(8)
+    genes = "".join(rnd.choice(list("acgt"), 1_000_000))  # made up
+    encoded = "".join(rnd.choice(list("abcdefgh0123456789+/"), 100_000))
+    began = time.monotonic()
+    assert scorer.score(f"{genes} and {encoded}") < 0.5 < scorer.score(f"{genes} 1d10t")
+    assert time.monotonic() - began < 30
+    tracemalloc.start()
+    scorer.score(genes)
+    scorer.score(encoded)
+    assert tracemalloc.get_traced_memory()[1] < 500e6
+    tracemalloc.stop()
+
+
+def test_stretched_words_match_terms_but_terms_with_a_double_letter_need_one():
+    model = toxicity.ToxicityModel(np.zeros((28, 28, 28)), {"fool": 0, "idiot": 1, "block-": 2})
+    assert model.features({"fool"}) == model.features({"foooll"}) == [0]
+    assert model.features({"fol", "blok", "block", "idio"}) == []
+    assert model.features({"idioot", "bloockhead"}) == [1, 2]
+
+
+def best_reading(model, written):
+    """The likeliest letters by trying every combination."""
+    choices = [toxicity._options(run[1], min(3, len(run[0])), False) for run in toxicity.RUNS.finditer(written)]
+    found = []
+    for combination in itertools.product(*choices):
+        codes = [0, 0, *(code for _, letters, _ in combination for code in letters), 0]
+        score = sum(cost for *_, cost in combination) + sum(model[a, b, c] for a, b, c in zip(codes, codes[1:], codes[2:]))
+        found.append((score, "".join(text for text, *_ in combination)))
+    return max(found)[1]
+
+
+def test_readings_are_the_likeliest_of_all_combinations():
+    model = np.log(np.random.default_rng(6).dirichlet(np.ones(28), size=(28, 28)))
+    restorer = toxicity.Restorer(model)
+    for written in ["1d10t", "d1!m6|t", "a$$", "iidd00", "h3ll0.w", "+4€1", "x"]:
+        assert restorer.read(written) == best_reading(model, written)
