@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from campuscard.operators import accounts as acct
 from campuscard.operators import classifier, clustering, dimensions, joins, merchants, quality
-from campuscard.operators import settlement, similarity, spending, splitting, visits
+from campuscard.operators import recommendations, settlement, similarity, spending, splitting, trips, visits
 from campuscard.plans import exports, reports
 from campuscard.session import join_path, new_output_dir
 from campuscard.sources import landing, positional, sinks
@@ -274,6 +274,30 @@ def cohort_classifier_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     return classifier.classifier_accuracy(cohort_classifier(spark, folder))
 
 
+# --------------------------------------------------------------------------
+# shopping habits
+
+
+def merchant_recommendations(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """The k unvisited merchants most like those each student visits."""
+    return recommendations.merchant_recommendations(*_inputs(spark, folder), k)
+
+
+def shopping_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Each card's shopping trips: duration, merchants combined and cost."""
+    return trips.shopping_trips(read_trades(spark, folder))
+
+
+def merchant_baskets(spark: SparkSession, folder: str) -> DataFrame:
+    """Sets of merchants that one trip in 200 or more combines, with their lift over chance."""
+    return trips.merchant_baskets(read_trades(spark, folder))
+
+
+def merchant_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders of visits that one shopping day in 100 or more contains."""
+    return trips.merchant_sequences(read_trades(spark, folder))
+
+
 # --------------------------------------------------------------------------
 # raw export lines: reports, loaders, quarantines and shape splits
 

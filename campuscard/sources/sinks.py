@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from campuscard.session import new_output_dir
+
 
 def tsv_value(df: DataFrame, columns: Sequence[str]) -> Column:
     """The columns joined by tabs; null becomes an empty field, arrays are comma-joined.
@@ -60,6 +62,19 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a fresh folder on shared storage and read it back.
+
+    What reads it starts from files that outlive any executor.  A join with it
+    knows its size, so Spark broadcasts it when small; when it is large, both
+    sides come straight from a shuffle and adaptive execution can split a hot
+    key.  It can't while a side is still being grouped by the join key.
+    """
+    path = new_output_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_partitioned_table(df: DataFrame, path: str, partition_by: Sequence[str],
                             replace_partitions: bool = True) -> None:
     """Write ``df`` as parquet folders ``col=value/...`` under ``path``.
