@@ -13,13 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from campuscard.operators import accounts as acct
-from campuscard.operators import classifier, clustering, dimensions, joins, merchants, quality
+from campuscard.operators import change_points, classifier, clustering, communities, dimensions, forecasting, joins
+from campuscard.operators import merchants, quality
 from campuscard.operators import recommendations, settlement, similarity, spending, splitting, trips, visits
 from campuscard.plans import exports, reports
 from campuscard.session import join_path, new_output_dir
 from campuscard.sources import landing, positional, sinks
 from campuscard.sources.tables import TRADES_TABLE, read_accounts, read_landing_lines, read_merchants, read_trades
-from campuscard.streaming import incremental
+from campuscard.streaming import bursts, card_counts, incremental
 from campuscard.streaming import jobs as stream_jobs
 
 
@@ -298,6 +299,23 @@ def merchant_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return trips.merchant_sequences(read_trades(spark, folder))
 
 
+def merchant_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """Merchants grouped by the students they share."""
+    return communities.merchant_communities(*_inputs(spark, folder))
+
+
+def merchant_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases expected per merchant and hour in the coming week, and in the past one to compare."""
+    _, m, t = _inputs(spark, folder)
+    return forecasting.merchant_demand_forecast(m, t)
+
+
+def revenue_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of steady daily revenue per merchant."""
+    _, m, t = _inputs(spark, folder)
+    return change_points.revenue_change_points(m, t)
+
+
 # --------------------------------------------------------------------------
 # raw export lines: reports, loaders, quarantines and shape splits
 
@@ -453,6 +471,16 @@ def incremental_batch_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.incremental_batch_revenue(spark, trades, root)
 
 
+def distinct_card_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Different cards per merchant and hour, from summaries stored batch by batch."""
+    trades = read_trades(spark, folder)
+    root = join_path(new_output_dir(spark, "distinct_card_rollup"), "sketches")
+    # One row per export batch of the term.
+    for row in trades.select("batch").where("batch is not null").distinct().collect():
+        card_counts.add_batch(trades, root, row["batch"])
+    return card_counts.card_counts(spark, root)
+
+
 def _arriving_trades(spark: SparkSession, folder: str) -> str:
     """The purchase table as a stream source: its folder, or a pattern that matches its single file.
 
@@ -489,6 +517,18 @@ def streaming_hour_partition_ingest(spark: SparkSession, folder: str) -> DataFra
                                                        new_output_dir(spark, "streaming_hour_partition_ingest"))
 
 
+def streaming_trade_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases stored as they arrive, without those delivered again."""
+    return stream_jobs.streaming_trade_dedup(spark, _arriving_trades(spark, folder),
+                                             new_output_dir(spark, "streaming_trade_dedup"))
+
+
+def card_misuse_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """One alert per burst of purchases on a card, corrected as late purchases arrive."""
+    return bursts.misuse_alerts(stream_jobs.read_trade_stream(spark, _arriving_trades(spark, folder)),
+                                new_output_dir(spark, "card_misuse_alerts"))
+
+
 def visit_count_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Visit counts kept up to date micro-batch by micro-batch."""
     return stream_jobs.visit_count_upsert(spark, _arriving_trades(spark, folder),

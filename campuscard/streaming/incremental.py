@@ -36,11 +36,14 @@ def incremental_batch_revenue(spark: SparkSession, trades: DataFrame, root: str,
     waiting = trades.where(F.col("batch").isNotNull() & ~F.col("batch").isin(merged))
     if batches is not None:
         waiting = waiting.where(F.col("batch").isin([int(b) for b in batches]))
-    sums = (positive_zone_trades(waiting, hours).groupBy("batch", "hour").agg(F.sum("amount").alias("revenue"))
+    counted = positive_zone_trades(waiting, hours).select("batch", "hour", "amount")
+    # A batch without counted purchases is merged too: its marker row keeps it from being read again.
+    marker = waiting.select("batch", F.lit(None).cast("int").alias("hour"), F.lit(None).cast("long").alias("amount"))
+    sums = (counted.unionByName(marker).groupBy("batch", "hour").agg(F.sum("amount").alias("revenue"))
             .checkpoint(eager=True))
     for row in sums.select("batch").distinct().orderBy("batch").collect():
-        # One row per hour at most.  A single file appears whole or not at all,
-        # so a load that died never counts as merged.
+        # One row per hour and a marker at most.  A single file appears whole or
+        # not at all, so a load that died never counts as merged.
         one = sums.where(F.col("batch") == row["batch"]).select("hour", "revenue").coalesce(1)
         write_increment(one, root, row["batch"])
-    return read_totals(spark, root, COLUMNS, ["hour"])
+    return read_totals(spark, root, COLUMNS, ["hour"]).where("hour is not null")

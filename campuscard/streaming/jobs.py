@@ -118,6 +118,26 @@ def visit_count_upsert(spark: SparkSession, source: str, work_dir: str,
                    "account_id string, merchant_id string, visits long", ["account_id", "merchant_id"])
 
 
+def streaming_trade_dedup(spark: SparkSession, source: str, work_dir: str,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Arriving purchases without those delivered again, stored exactly once.
+
+    Rows that agree in all but their batch are deliveries of one purchase; the
+    first to arrive stays.  A repeat may come in any later batch, so every
+    purchase is remembered for good, in the stream's state beside its
+    checkpoint.  That state is spread over the tasks by purchase; for a large
+    history keep it on disk with Spark's RocksDB state store.  Purchases
+    without a time cannot be told apart, so all of them stay.
+    """
+    table_path = join_path(work_dir, "table")
+    stream = read_trade_stream(spark, source, max_files_per_trigger)
+    purchase = [name for name in stream.columns if name != "batch"]
+    kept = stream.where(F.col("ts").isNotNull()).dropDuplicates(purchase).union(stream.where(F.col("ts").isNull()))
+    (kept.writeStream.format("parquet").option("checkpointLocation", join_path(work_dir, "checkpoint"))
+     .option("path", table_path).trigger(availableNow=True).start().awaitTermination())
+    return spark.read.schema(TRADES_SCHEMA).parquet(table_path)
+
+
 HOUR_TABLE_COLUMNS = ["batch", "hour", "account_id", "merchant_id", "zone_id", "amount"]
 
 
