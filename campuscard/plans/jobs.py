@@ -10,13 +10,16 @@ what they wrote, read back, so the result is computed once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from campuscard.functions.cohorts import EXPORT_BATCHES, REPORTING_HOURS
 from campuscard.operators import accounts as acct
 from campuscard.operators import change_points, classifier, clustering, communities, dimensions, forecasting, joins
 from campuscard.operators import merchants, quality
 from campuscard.operators import recommendations, settlement, similarity, spending, splitting, trips, visits
-from campuscard.plans import exports, reports
+from campuscard.plans import exports, folder_run, reports
 from campuscard.session import join_path, new_output_dir
 from campuscard.sources import landing, positional, sinks
 from campuscard.sources.tables import TRADES_TABLE, read_accounts, read_landing_lines, read_merchants, read_trades
@@ -324,8 +327,8 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_landing_lines(spark, folder)
 
 
-def _report(job: str, spark: SparkSession, folder: str) -> DataFrame:
-    return getattr(reports, job)(_lines(spark, folder), new_output_dir(spark, job))
+def _report(job: str, spark: SparkSession, folder: str, **chosen: Sequence[int]) -> DataFrame:
+    return getattr(reports, job)(_lines(spark, folder), new_output_dir(spark, job), **chosen)
 
 
 def student_headcount_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -333,19 +336,22 @@ def student_headcount_report(spark: SparkSession, folder: str) -> DataFrame:
     return _report("student_headcount_report", spark, folder)
 
 
-def hourly_revenue_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Revenue per hour from the hour-split files of batches 1..7, hours 1..22."""
-    return _report("hourly_revenue_report", spark, folder)
+def hourly_revenue_report(spark: SparkSession, folder: str, hours: Sequence[int] = REPORTING_HOURS,
+                          batches: Sequence[int] = EXPORT_BATCHES) -> DataFrame:
+    """Revenue per hour from the hour-split files of the chosen hours and batches."""
+    return _report("hourly_revenue_report", spark, folder, hours=hours, batches=batches)
 
 
-def account_hour_ledger_report(spark: SparkSession, folder: str) -> DataFrame:
+def account_hour_ledger_report(spark: SparkSession, folder: str, hours: Sequence[int] = REPORTING_HOURS,
+                               batches: Sequence[int] = EXPORT_BATCHES) -> DataFrame:
     """Per-hour ledger of account profiles and purchase lines, one folder per hour."""
-    return _report("account_hour_ledger_report", spark, folder)
+    return _report("account_hour_ledger_report", spark, folder, hours=hours, batches=batches)
 
 
-def cohort_hourly_spend_report(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_hourly_spend_report(spark: SparkSession, folder: str, hours: Sequence[int] = REPORTING_HOURS,
+                               batches: Sequence[int] = EXPORT_BATCHES) -> DataFrame:
     """Purchases and spend per hour and cohort from the raw files."""
-    return _report("cohort_hourly_spend_report", spark, folder)
+    return _report("cohort_hourly_spend_report", spark, folder, hours=hours, batches=batches)
 
 
 def cohort_quota_sample_file(spark: SparkSession, folder: str) -> DataFrame:
@@ -373,9 +379,10 @@ def merchant_revenue_report(spark: SparkSession, folder: str) -> DataFrame:
     return _report("merchant_revenue_report", spark, folder)
 
 
-def merchant_hourly_revenue_report(spark: SparkSession, folder: str) -> DataFrame:
+def merchant_hourly_revenue_report(spark: SparkSession, folder: str, hours: Sequence[int] = REPORTING_HOURS,
+                                   batches: Sequence[int] = EXPORT_BATCHES) -> DataFrame:
     """Revenue per merchant and hour from the raw merchant and hour-split files."""
-    return _report("merchant_hourly_revenue_report", spark, folder)
+    return _report("merchant_hourly_revenue_report", spark, folder, hours=hours, batches=batches)
 
 
 def student_distance_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -400,8 +407,15 @@ def load_trade_files(spark: SparkSession, folder: str) -> DataFrame:
     return _report("load_trade_files", spark, folder)
 
 
-def scan_hourly_files(spark: SparkSession, folder: str) -> DataFrame:
-    return _report("scan_hourly_files", spark, folder)
+def scan_hourly_files(spark: SparkSession, folder: str, hours: Sequence[int] = REPORTING_HOURS,
+                      batches: Sequence[int] = EXPORT_BATCHES) -> DataFrame:
+    return _report("scan_hourly_files", spark, folder, hours=hours, batches=batches)
+
+
+def export_folder_run(spark: SparkSession, folder: str, hours: Sequence[int] = REPORTING_HOURS,
+                      batches: Sequence[int] = EXPORT_BATCHES) -> DataFrame:
+    """The three hourly reports straight from an export folder of text files."""
+    return folder_run.export_folder_run(spark, folder, new_output_dir(spark, "export_folder_run"), hours, batches)
 
 
 def account_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:

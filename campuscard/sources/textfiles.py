@@ -35,17 +35,22 @@ def _root_path(root: str) -> str:
     return root
 
 
-def read_text_lines(spark: SparkSession, root: str, pattern: str = "**") -> DataFrame:
+def read_text_lines(spark: SparkSession, root: str, pattern: str = "**", names: str | None = None) -> DataFrame:
     """Lines of the files under ``root`` matching ``pattern`` as (path, line_no, line).
 
+    With ``names``, ``pattern`` is a folder, and the files below it whose own
+    name matches ``names`` are read; there may be none.
+
     ``path`` is relative to ``root``; ``line_no`` counts from 1 in each file.
     Lines are split on ``\\n`` only, so a carriage return stays part of the
     line for the cleaning rules to remove; the reader itself drops a UTF-8
     byte-order mark at the very start of a file.
     """
     glob = f"{root.rstrip('/')}/{pattern}" if pattern else root
-    raw = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", pattern == "**")
-           .text(root if pattern == "**" else glob))
+    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", pattern == "**" or names is not None)
+    if names is not None:
+        reader = reader.option("pathGlobFilter", names)
+    raw = reader.text(root if pattern == "**" else glob)
     rel = re.escape(_root_path(root).rstrip("/")) + "/(.*)\\z"
     tagged = raw.select(
         F.regexp_extract(F.col("_metadata.file_path"), rel, 1).alias("path"),
