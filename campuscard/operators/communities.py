@@ -6,27 +6,30 @@ quality is the modularity of the merchants' graph.  The graph is summed from
 all purchases once, with at most one row per pair of merchants that share a
 student.  Communities then grow in rounds of plain joins and sums over it:
 
+* moving: merchants move one by one to the community they fit best.  They are
+  dealt to blocks of a few million links each, which work side by side; where
+  blocks got in each other's way, only the most gainful one's moves are made;
 * merging: every community names the partner that raises the quality most, and
-  pairs that name each other become one;
-* moving: every merchant names the community it fits best.  All moves are made
-  together if that raises the quality; if they get in each other's way, only the
-  most gainful part of them, in the end the best one alone.
+  pairs that name each other become one.
 
 It ends when neither a merge nor a move is left that raises the quality.
 """
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campuscard.operators.dimensions import distinct_keys
+from campuscard.session import ship_package
 from campuscard.sources.sinks import stored
 
 #: Gains below this count as rounding.
 LEAST_GAIN = 1e-10
+#: Links in a block of merchants, about.
+BLOCK_LINKS = 4_000_000
 
 
 def shared_student_graph(accounts: DataFrame, merchants: DataFrame, trades: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -86,29 +89,51 @@ def _merges(links: DataFrame, home: DataFrame) -> DataFrame:
             .select(F.col("high").alias("community"), F.col("low").alias("target")))
 
 
-def _moves(links: DataFrame, home: DataFrame) -> DataFrame:
-    """(merchant_id, target, gain): merchants better placed elsewhere."""
-    sizes = _sizes(home)
-    own = home.join(sizes, "community").select(
-        F.col("merchant_id").alias("a"), "share", F.col("community").alias("own"), (F.col("size") - F.col("share")).alias("rest"))
-    ties = own.join(_between(links, home), "a", "left").join(sizes, "community", "left")
-    fit = F.col("weight") - F.col("share") * F.when(F.col("community") == F.col("own"), F.col("rest")).otherwise(F.col("size"))
-    stay = F.coalesce(F.max(F.when(F.col("community") == F.col("own"), fit)), -F.first("share") * F.first("rest"))
-    # A community of its own fits with 0; its name is the merchant's with a mark no merchant id has.
-    best = ties.groupBy("a").agg(
-        stay.alias("stay"), F.first("rest").alias("rest"),
-        F.max(F.when(F.col("community") != F.col("own"), F.struct(fit.alias("fit"), "community"))).alias("other"))
-    alone = F.struct(F.lit(0.0).alias("fit"), F.concat(F.lit("alone:"), F.col("a")).alias("community"))
-    best = best.withColumn("to", F.when(F.col("other.fit") > 0, F.col("other")).otherwise(
-        F.when(F.col("rest") > 0, alone)))
-    gain = 2 * (F.col("to.fit") - F.col("stay"))
-    return best.where(gain > LEAST_GAIN).select(F.col("a").alias("merchant_id"), F.col("to.community").alias("target"),
-                                                gain.alias("gain"))
+def settle(rows: pd.DataFrame) -> pd.DataFrame:
+    """(merchant_id, target, gain): where the merchants of one block end up when each in turn moves to its best place.
+
+    ``rows`` has the block's links (a, b, weight) with the community and its
+    size on both sides, and ``share`` of ``a``.  Merchants of other blocks stay.
+    """
+    names = pd.concat([rows["home_a"], rows["home_b"]]).unique().tolist()
+    sizes = dict(zip([*rows["home_a"], *rows["home_b"]], [*rows["size_a"], *rows["size_b"]]))
+    merchants = rows.drop_duplicates("a").sort_values("a")
+    # Every merchant may also found a community of its own; these come after the ones that exist.
+    size = np.array([*(sizes[name] for name in names), *[0.0] * len(merchants)])
+    number = {name: i for i, name in enumerate(names)}
+    others = rows.drop_duplicates("b")
+    place = dict(zip(others["b"], others["home_b"].map(number))) | dict(zip(merchants["a"], merchants["home_a"].map(number)))
+    index = {name: i for i, name in enumerate(place)}
+    home = np.array(list(place.values()))
+    start, gains = home.copy(), np.zeros(len(home))
+    links = {a: (group["b"].map(index).to_numpy(), group["weight"].to_numpy()) for a, group in rows.groupby("a")}
+    moved = True
+    while moved:
+        moved = False
+        for own, (a, share) in enumerate(zip(merchants["a"], merchants["share"])):
+            me, (near, weight) = index[a], links[a]
+            size[home[me]] -= share
+            fit = np.bincount(home[near], weight, len(size)) - share * size
+            fit[len(names):][size[len(names):] == 0] = -np.inf
+            fit[len(names) + own] = max(fit[len(names) + own], 0.0)
+            best = int(np.argmax(fit))
+            gain = 2 * (fit[best] - fit[home[me]]) if np.isfinite(fit[home[me]]) else 0.0
+            if gain > LEAST_GAIN:
+                home[me], moved = best, True
+                gains[me] += gain
+            size[home[me]] += share
+    names += [f"alone:{a}" for a in merchants["a"]]
+    me = merchants["a"].map(index).to_numpy()
+    found = pd.DataFrame({"merchant_id": merchants["a"].to_numpy(), "target": [names[i] for i in home[me]],
+                          "gain": gains[me]})
+    return found[home[me] != start[me]]
 
 
 def _with_targets(home: DataFrame, targets: DataFrame, key: str) -> DataFrame:
-    return stored(home.join(targets, key, "left").select(
-        "merchant_id", "share", F.coalesce("target", "community").alias("community")), "merchant-communities")
+    """The merchants in their new communities, each named after its smallest merchant."""
+    moved = home.join(targets, key, "left").withColumn("community", F.coalesce("target", "community"))
+    named = F.min("merchant_id").over(Window.partitionBy("community"))
+    return stored(moved.select("merchant_id", "share", named.alias("community")), "merchant-communities")
 
 
 def _merge_all(links: DataFrame, home: DataFrame) -> DataFrame:
@@ -122,22 +147,30 @@ def _merge_all(links: DataFrame, home: DataFrame) -> DataFrame:
 
 def _move_all(links: DataFrame, home: DataFrame) -> tuple[DataFrame, bool]:
     """Merchants moved until no move raises the quality, and whether any was moved."""
-    moved, part, now = False, 1.0, None
+    moved, now = False, None
+    blocks = -(-home.count() ** 2 // BLOCK_LINKS) or 1
     while True:
-        moves = stored(_moves(links, home), "merchant-moves")
-        total = moves.count()
-        if not total:
+        placed = home.join(_sizes(home), "community")
+        one, other = (placed.select(F.col("merchant_id").alias(side), F.col("community").alias(f"home_{side}"),
+                                    F.col("size").alias(f"size_{side}"), "share") for side in "ab")
+        rows = (links.where("a <> b").join(one, "a").join(other.drop("share"), "b")
+                .withColumn("block", F.pmod(F.xxhash64("a"), F.lit(blocks))))
+        moves = stored(rows.groupBy("block").applyInPandas(
+            lambda block: settle(block).assign(block=block["block"].iloc[0]),
+            "merchant_id string, target string, gain double, block long"), "merchant-moves")
+        best = moves.groupBy("block").agg(F.sum("gain").alias("gain")).orderBy(F.desc("gain"), "block").first()
+        if best is None:
             return home, moved
-        now = quality(links, home) if now is None else now
-        while True:
-            count = math.ceil(part * total)
-            chosen = moves.orderBy(F.desc("gain"), "merchant_id").limit(count).select("merchant_id", "target")
-            tried = _with_targets(home, chosen, "merchant_id")
+        targets = moves.select("merchant_id", "target")
+        tried = _with_targets(home, targets, "merchant_id")
+        if blocks > 1:
+            now = quality(links, home) if now is None else now
             reached = quality(links, tried)
-            if count == 1 or reached > now + LEAST_GAIN:
-                break
-            part /= 3
-        home, moved, now, part = tried, True, reached, min(1.0, part * 2)
+            if reached <= now + LEAST_GAIN:
+                tried = _with_targets(home, targets.where(moves["block"] == best["block"]), "merchant_id")
+                reached = quality(links, tried)
+            now = reached
+        home, moved = tried, True
 
 
 def merchant_communities(accounts: DataFrame, merchants: DataFrame, trades: DataFrame) -> DataFrame:
@@ -146,12 +179,11 @@ def merchant_communities(accounts: DataFrame, merchants: DataFrame, trades: Data
     Purchases of unknown cards or merchants do not count, repeated ones count
     each time.  A merchant without counted purchases is alone.
     """
+    ship_package(trades.sparkSession)
     links, shares = shared_student_graph(accounts, merchants, trades)
     home = stored(shares.withColumn("community", F.col("merchant_id")), "merchant-communities")
-    while True:
+    home, moved = _move_all(links, home)
+    while moved:
         home, moved = _move_all(links, _merge_all(links, home))
-        if not moved:
-            break
-    named = home.withColumn("community", F.min("merchant_id").over(Window.partitionBy("community")))
-    return (distinct_keys(merchants, "merchant_id").join(named.select("merchant_id", "community"), "merchant_id", "left")
+    return (distinct_keys(merchants, "merchant_id").join(home.select("merchant_id", "community"), "merchant_id", "left")
             .select("merchant_id", F.coalesce("community", "merchant_id").alias("community")))

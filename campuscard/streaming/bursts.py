@@ -1,7 +1,7 @@
 """Alerts for bursts of purchases on one card, kept right while purchases arrive in any order.
 
-Spark keeps each card's purchases as state, an hour at a time.  A purchase that
-arrives only touches its own hour and the hours that a burst connects with it.
+Spark keeps each card's purchases as state, a day at a time.  A purchase that
+arrives only touches its own day and the days that a burst connects with it.
 What changes there goes to the stored alerts as one increment per micro-batch:
 new and longer bursts, and withdrawals where a late purchase joined two bursts
 or brought an earlier start.
@@ -24,7 +24,7 @@ ALERT = ("account_id string, started timestamp_ntz, alerted timestamp_ntz, ended
          "n_purchases long, n_merchants long")
 STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-HOUR = 3_600_000_000  # microseconds, like all times here
+DAY = 86_400_000_000  # microseconds, like all times here
 
 Purchase = tuple[int, str]
 
@@ -47,16 +47,17 @@ class BurstTracker(StatefulProcessor):
         self.gap, self.least = gap, least
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.hours = handle.getMapState("hours", "hour long", "times array<long>, shops array<string>")
+        self.days = handle.getMapState("days", "day long", "times array<long>, shops array<string>")
 
-    def _stored(self, hour: int) -> list[Purchase]:
-        return list(zip(*self.hours.getValue((hour,)))) if self.hours.containsKey((hour,)) else []
+    def _stored(self, day: int) -> list[Purchase]:
+        value = self.days.getValue((day,))
+        return list(zip(*value)) if value else []
 
-    def _connected(self, hour: int, known: dict[int, list[Purchase]]) -> set[int]:
-        """The hours that purchases less than the gap apart connect with this one; all of them become ``known``."""
-        found = {hour}
+    def _connected(self, day: int, known: dict[int, list[Purchase]]) -> set[int]:
+        """The days that purchases less than the gap apart connect with this one; all of them become ``known``."""
+        found = {day}
         for step in (-1, 1):
-            here = hour
+            here = day
             while known[here]:
                 there = here + step
                 if there not in known:
@@ -75,18 +76,18 @@ class BurstTracker(StatefulProcessor):
         for batch in rows:
             times = batch["ts"].astype("datetime64[us]").astype("int64")
             for time, shop in zip(times.tolist(), batch["merchant_id"].tolist()):
-                arrived.setdefault(time // HOUR, set()).add((time, shop))
-        before = {hour: self._stored(hour) for hour in arrived}
-        after = {hour: sorted(new.union(before[hour])) for hour, new in arrived.items()}
+                arrived.setdefault(time // DAY, set()).add((time, shop))
+        before = {day: self._stored(day) for day in arrived}
+        after = {day: sorted(new.union(before[day])) for day, new in arrived.items()}
         touched: set[int] = set()
-        for hour in arrived:
-            if len(after[hour]) > len(before[hour]):
-                touched |= self._connected(hour, after)
-                times, shops = zip(*after[hour])
-                self.hours.updateValue((hour,), (list(times), list(shops)))
+        for day in arrived:
+            if len(after[day]) > len(before[day]):
+                touched |= self._connected(day, after)
+                times, shops = zip(*after[day])
+                self.days.updateValue((day,), (list(times), list(shops)))
         region = sorted(touched)
-        old = bursts([p for hour in region for p in before.get(hour, after[hour])], self.gap, self.least)
-        new = bursts([p for hour in region for p in after[hour]], self.gap, self.least)
+        old = bursts([p for day in region for p in before.get(day, after[day])], self.gap, self.least)
+        new = bursts([p for day in region for p in after[day]], self.gap, self.least)
         changes = [(started, *alert) for started, alert in new.items() if old.get(started) != alert]
         changes += [(started, None, None, None, None) for started in old if started not in new]
         if changes:
@@ -102,7 +103,7 @@ class BurstTracker(StatefulProcessor):
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Per-hour state needs Spark's RocksDB store; the session's own choice comes back afterwards."""
+    """Per-card state needs Spark's RocksDB store; the session's own choice comes back afterwards."""
     before = spark.conf.get(STORE)
     spark.conf.set(STORE, ROCKSDB)
     try:

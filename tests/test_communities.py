@@ -3,6 +3,9 @@
 import random
 from itertools import combinations
 
+import pytest
+
+from campuscard.operators import communities
 from campuscard.operators.communities import merchant_communities
 from campuscard.sources.tables import ACCOUNTS_SCHEMA, MERCHANTS_SCHEMA, TRADES_SCHEMA
 
@@ -37,7 +40,9 @@ def grouping_quality(purchases, home):
     return inside - sum((everywhere.count(h) / total) ** 2 for h in set(everywhere))
 
 
-def test_no_merge_and_no_move_makes_the_grouping_better(spark):
+@pytest.mark.parametrize("block_links", [communities.BLOCK_LINKS, 20])
+def test_no_merge_and_no_move_makes_the_grouping_better(spark, monkeypatch, block_links):
+    monkeypatch.setattr(communities, "BLOCK_LINKS", block_links)
     rnd = random.Random(9)
     shops = "abcdefghij"
     purchases = [(f"s{i % 40}", rnd.choice(shops[i % 3:i % 7 + 4])) for i in range(400)]
