@@ -5,9 +5,9 @@ purchases by card or merchant, and a hot key (one merchant can take a large
 share of all purchases) would land in a single task.  The joins are written
 instead as
 
-* purchases LEFT JOIN the one-row-per-key dimension -- adaptive execution
-  broadcasts the dimension when it measures small, and can split a skewed
-  purchase partition when it does not; plus
+* purchases LEFT JOIN the one-row-per-key dimension, stored first -- Spark
+  broadcasts it when it is small, and splits the purchases of a hot key over
+  several tasks when it is not; plus
 * dimension rows whose key never occurs among purchases, found with an anti
   join against the *distinct* purchase keys (an aggregate, so skew-free).
 
@@ -20,9 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campuscard.operators.dimensions import account_cohort_lookup, distinct_keys, merchant_name_lookup
+from campuscard.sources.sinks import stored
 
 
 def _outer_join(facts: DataFrame, dim: DataFrame, key: str, dim_only_side: str) -> DataFrame:
+    dim = stored(dim, "join-sides")
     flagged = dim.withColumn("_known", F.lit(True))
     matched = (facts.join(flagged, key, "left")
                .withColumn("side", F.when(F.col("_known"), F.lit("both")).otherwise(F.lit("trade_only")))
@@ -79,7 +81,8 @@ def orphan_trades(accounts: DataFrame, merchants: DataFrame, trades: DataFrame)
              .withColumn("unknown_account", F.lit(True)))
     shops = (distinct_keys(trades, "merchant_id").join(distinct_keys(merchants, "merchant_id"), "merchant_id", "left_anti")
              .withColumn("unknown_merchant", F.lit(True)))
-    flagged = (trades.join(cards, "account_id", "left").join(shops, "merchant_id", "left")
+    flagged = (trades.join(stored(cards, "join-sides"), "account_id", "left")
+               .join(stored(shops, "join-sides"), "merchant_id", "left")
                .withColumn("unknown_account", F.col("unknown_account").isNotNull() | F.col("account_id").isNull())
                .withColumn("unknown_merchant", F.col("unknown_merchant").isNotNull() | F.col("merchant_id").isNull()))
     return (flagged.where(F.col("unknown_account") | F.col("unknown_merchant"))

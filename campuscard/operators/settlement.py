@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from campuscard.functions.cohorts import REPORTING_HOURS
 from campuscard.operators.dimensions import distinct_keys, merchant_name_lookup
 from campuscard.operators.spending import reporting_hour_trades
+from campuscard.sources.sinks import stored
 
 
 def _sales() -> Column:
@@ -28,9 +29,7 @@ def merchant_settlement(merchants: DataFrame, trades: DataFrame) -> DataFrame:
     row for every batch, also where nothing was bought.
     """
     names = merchant_name_lookup(merchants)
-    settled = (trades.where(F.col("amount").isNotNull())
-               .join(distinct_keys(merchants, "merchant_id"), "merchant_id", "left_semi").distinct())
-    sums = settled.groupBy("merchant_id", "batch").agg(
+    sums = trades.where(F.col("amount").isNotNull()).distinct().groupBy("merchant_id", "batch").agg(
         F.count(F.lit(1)).alias("n_purchases"), _sales().alias("gross"), _refunds().alias("refunds"))
     batches = trades.agg(F.array_sort(F.collect_set("batch")).alias("batches"))  # one row, a few numbers
     grid = names.crossJoin(F.broadcast(batches)).select("merchant_id", "merchant_name",
@@ -44,11 +43,12 @@ def merchant_settlement(merchants: DataFrame, trades: DataFrame) -> DataFrame:
 
 def held_purchases(merchants: DataFrame, trades: DataFrame) -> DataFrame:
     """Purchases that cannot be settled, each once, with the ``reason``."""
-    unlisted = trades.join(distinct_keys(merchants, "merchant_id"), "merchant_id", "left_anti").select(*trades.columns)
-    listed = (trades.where(F.col("amount").isNull())
-              .join(distinct_keys(merchants, "merchant_id"), "merchant_id", "left_semi").select(*trades.columns))
-    return (unlisted.distinct().withColumn("reason", F.lit("unknown merchant"))
-            .unionByName(listed.distinct().withColumn("reason", F.lit("no amount"))))
+    known = stored(distinct_keys(merchants, "merchant_id"), "join-sides")
+    # Repeats go first: after the join, they would keep a hot merchant's purchases together in one task.
+    unlisted = trades.distinct().join(known, "merchant_id", "left_anti")
+    listed = trades.where(F.col("amount").isNull()).distinct().join(known, "merchant_id", "left_semi")
+    return (unlisted.select(*trades.columns, F.lit("unknown merchant").alias("reason"))
+            .unionByName(listed.select(*trades.columns, F.lit("no amount").alias("reason"))))
 
 
 def refund_report(merchants: DataFrame, trades: DataFrame, hours: Sequence[int] = REPORTING_HOURS) -> DataFrame:
@@ -77,5 +77,5 @@ def unusual_amounts(trades: DataFrame, times: float = 20) -> DataFrame:
     """
     usual = (trades.where(F.col("amount") > 0).groupBy("merchant_id")
              .agg(F.median("amount").alias("usual_amount")))
-    return (trades.join(usual, "merchant_id").where(F.abs("amount") > F.col("usual_amount") * times)
+    return (trades.join(stored(usual, "join-sides"), "merchant_id").where(F.abs("amount") > F.col("usual_amount") * times)
             .select(*trades.columns, "usual_amount"))
