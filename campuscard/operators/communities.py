@@ -41,7 +41,7 @@ def shared_student_graph(accounts: DataFrame, merchants: DataFrame, trades: Data
     """
     counts = (trades.groupBy("account_id", "merchant_id").agg(F.count(F.lit(1)).alias("n"))
               .join(distinct_keys(accounts, "account_id"), "account_id", "left_semi")
-              .join(distinct_keys(merchants, "merchant_id"), "merchant_id", "left_semi"))
+              .join(stored(distinct_keys(merchants, "merchant_id"), "join-sides"), "merchant_id", "left_semi"))
     students = stored(counts.groupBy("account_id").agg(F.collect_list(F.struct("merchant_id", "n")).alias("shops"),
                                                        F.sum("n").alias("total")).where("total > 1"), "students-merchants")
     everything = students.agg(F.sum("total")).first()[0] or 1

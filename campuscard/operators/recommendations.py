@@ -18,7 +18,7 @@ def visited_merchants(accounts: DataFrame, merchants: DataFrame, trades: DataFra
     """(account_id, merchant_id) once for every known student and known merchant that met."""
     pairs = trades.select("account_id", "merchant_id").distinct()
     return (pairs.join(distinct_keys(accounts, "account_id"), "account_id", "left_semi")
-            .join(distinct_keys(merchants, "merchant_id"), "merchant_id", "left_semi")
+            .join(stored(distinct_keys(merchants, "merchant_id"), "join-sides"), "merchant_id", "left_semi")
             .select("account_id", "merchant_id"))
 
 

@@ -4,8 +4,6 @@
   vectors (the quota sample, at most 525 students).  Tiles of students meet
   pairwise, each unordered pair of tiles once, in a cogrouped
   ``applyInPandas`` task that computes the distance matrix with numpy.
-  :func:`pair_distances` does the same for dense arrays as a broadcast theta
-  join, for small inputs only.
 * :func:`nearest_neighbours` -- the exact k nearest students of every
   student.  Students are ordered by norm and tiled; a first pass over
   neighbouring tiles bounds each student's k-th distance, and the exact pass
@@ -13,9 +11,9 @@
   (``|a - b| >= | |a| - |b| |``).  Pairs are never materialised as rows, a
   task holds two tiles at most, and the per-student merge sees at most k
   rows per tile pair.
-* :func:`approximate_neighbours` -- the same kernel where each tile meets
-  only its neighbours in a few one-dimensional orderings (norm and
-  pseudo-random projections): cost linear in students, a little recall lost.
+* :func:`approximate_neighbours` -- the same kernel where each tile first
+  meets only its neighbours in a few one-dimensional orderings; students that
+  share a neighbour are then compared until the lists settle.
 
 Vectors enter in sparse form, ``(account_id, idx, visits)``; tasks densify
 only the slots their two tiles use.  Squared distances are exact integers:
@@ -44,26 +42,6 @@ NEIGHBOUR_SCHEMA = T.StructType([
 ])
 
 
-def squared_distance(a: str = "a_vector", b: str = "b_vector") -> F.Column:
-    """Exact squared Euclidean distance of two equally long bigint arrays."""
-    diffs = F.zip_with(F.col(a), F.col(b), lambda x, y: (x - y) * (x - y))
-    return F.aggregate(diffs, F.lit(0).cast("bigint"), lambda acc, d: acc + d)
-
-
-def pair_distances(vectors: DataFrame) -> DataFrame:
-    """Distance of every pair a < b of a bounded set of (account_id, vector) rows.
-
-    Only for vector sets with a known small bound, such as the quota sample:
-    m vectors give m(m-1)/2 rows.
-    """
-    a = vectors.select(F.col("account_id").alias("account_a"), F.col("vector").alias("a_vector"))
-    b = vectors.select(F.col("account_id").alias("account_b"), F.col("vector").alias("b_vector"))
-    pairs = a.join(F.broadcast(b), F.col("account_a") < F.col("account_b"))
-    return pairs.select("account_a", "account_b",
-                        squared_distance().alias("dist_sq"),
-                        F.sqrt(squared_distance().cast("double")).alias("distance"))
-
-
 def sparse_vectors(long_counts: DataFrame) -> DataFrame:
     """(account_id, idx, visits) rows as one row per account with parallel arrays."""
     return _with_norm(long_counts
@@ -110,17 +88,7 @@ def _tile_kernel(k: int):
                                  "dist_sq": pd.Series([], dtype=np.int64)})
         refs = (refs.rename(columns=lambda c: c[2:] if c.startswith("r_") and c != "r_tile" else c)
                 .sort_values("account_id", kind="stable").reset_index(drop=True))
-        used = sorted({int(x) for s in pd.concat([queries["slots"], refs["slots"]]) for x in s})
-        columns = {slot: j for j, slot in enumerate(used)}
-        q = _dense(queries["slots"], queries["counts"], columns)
-        r = _dense(refs["slots"], refs["counts"], columns)
-        qn = queries["norm_sq"].to_numpy(dtype=np.int64)
-        rn = refs["norm_sq"].to_numpy(dtype=np.int64)
-        if max(qn.max(initial=0), rn.max(initial=0)) < 2 ** 52:
-            dot = (q.astype(np.float64) @ r.T.astype(np.float64)).astype(np.int64)
-        else:
-            dot = q @ r.T
-        dist = qn[:, None] + rn[None, :] - 2 * dot
+        dist = _squared_distances(queries, refs)
         ref_ids = refs["account_id"].to_numpy(dtype=object)
         q_ids = queries["account_id"].to_numpy(dtype=object)
         self_pair = q_ids[:, None] == ref_ids[None, :]
@@ -178,7 +146,7 @@ def _pair_kernel(queries: pd.DataFrame, refs: pd.DataFrame) -> pd.DataFrame:
                          "dist_sq": dist[rows, cols].astype(np.int64)})
 
 
-def all_pair_distances(vectors: DataFrame, tile_rows: int = 2048) -> DataFrame:
+def all_pair_distances(vectors: DataFrame, tile_rows: int = 128) -> DataFrame:
     """Distance of every pair a < b of sparse vectors (account_id, slots, counts, norm_sq).
 
     Meant for vector sets with a known bound, such as the quota sample: m

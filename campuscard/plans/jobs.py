@@ -258,7 +258,7 @@ def nearest_students(spark: SparkSession, folder: str, k: int = 10) -> DataFrame
 
 
 def similar_students_approx(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    """Approximate k nearest students, comparing only students of similar norm."""
+    """Approximate k nearest students: a first guess, improved through shared neighbours."""
     return similarity.approximate_neighbours(indexed_visits(*_inputs(spark, folder)), k)
 
 

@@ -91,13 +91,6 @@ def test_approximate_neighbours_keep_their_recall_with_many_tiles(spark, tiles):
     assert sum(r["dist_sq"] <= want[r["account_id"]][-1][0] for r in got) >= 0.9 * 10 * len(want)
 
 
-def test_pair_distances_cover_every_pair_once(spark):
-    vectors = spark.createDataFrame([("a", [1, 0, 2]), ("b", [0, 0, 0]), ("c", [1, 0, 2])],
-                                    "account_id string, vector array<bigint>")
-    got = sorted((r["account_a"], r["account_b"], r["dist_sq"]) for r in similarity.pair_distances(vectors).collect())
-    assert got == [("a", "b", 5), ("a", "c", 0), ("b", "c", 5)]
-
-
 def test_kmeans_reaches_a_fixed_point(spark):
     rows = random_counts(n_students=120, seed=11)
     df = spark.createDataFrame(rows, "account_id string, idx int, visits long")
