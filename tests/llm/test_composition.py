@@ -5,6 +5,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from campuscard.llm.mixing import mix_documents, mixing_plan, source_targets
 from campuscard.llm.packing import pack_documents, packing_plan
@@ -62,3 +63,28 @@ def test_pieces_hold_the_tokenizer_ids(spark):
         assert (pieces["offset"] == pieces["length"].cumsum() - pieces["length"]).all()
         assert pieces["length"].sum() <= 64
     assert pack_documents(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_documents_are_drawn_with_the_stated_chances(spark):
+    # Many sources alike; half of each is wanted once more, and a few documents hold many of its words.
+    sizes = [5, 40, 300, 2000] * 10 + [10] * 20
+    docs = spark.range(200).select(F.col("id").cast("string").alias("source")).crossJoin(
+        spark.createDataFrame([(i, n) for i, n in enumerate(sizes)], "place int, n int"))
+    docs = docs.select(F.concat_ws("-", "source", "place").alias("doc_id"), F.expr("repeat('w ', n)").alias("text"), "source")
+    plan = mixing_plan(docs, weights=[1]).toPandas()
+    plan["source"] = plan["doc_id"].str.partition("-")[0]
+    assert np.allclose(plan["target"], 1.5 * sum(sizes))
+    assert (plan.groupby("source")["taken"].sum() - 1.5 * sum(sizes)).abs().max() <= 0.02 * 1.5 * sum(sizes)
+    short = sum(n * 500 / (500 + n) for n in sizes) / sum(sizes)
+    for n, copies in plan.groupby("size")["copies"]:
+        stated = 0.5 * (1 + 0.5 * (500 / (500 + n) - short))
+        assert abs(copies.mean() - 1 - stated) < 0.06, (n, copies.mean() - 1, stated)
+
+
+def test_mixing_odd_tables(spark):
+    none = spark.createDataFrame([], SCHEMA)
+    assert mixing_plan(none).count() == mix_documents(none).count() == 0
+    rows = [(1, "one two three", "en", "a", "")] * 4 + [(2, "long " * 300_000, "en", "b", ""), (None, None, None, None, None)]
+    plan = mixing_plan(spark.createDataFrame(rows, SCHEMA)).toPandas()
+    assert len(plan) == 6 and set(plan["size"]) == {3, 300_000, 0}
+    assert plan[plan["doc_id"] == 1]["copies"].nunique() == 1
