@@ -7,8 +7,8 @@ byte with the text that stays, so two texts that only share a hash are told
 apart: their groups are formed again by the text itself.
 
 A hot group never gathers in one task: group sizes and smallest ids combine
-map-side, and every later step is a join of many rows with one row per group,
-which adaptive execution can split.
+map-side and are stored.  Every later step joins many rows with one stored row
+per group, and Spark splits such a join where one group has most of the rows.
 """
 
 from __future__ import annotations
@@ -57,7 +57,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def _with_group(rows: DataFrame, key: str) -> DataFrame:
     """Rows with the size of their group by ``key`` and the id of its first row."""
     first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "tag")).alias("first")
-    groups = rows.groupBy(key).agg(first, F.count(F.lit(1)).alias("group_size"))
+    groups = saved(rows.groupBy(key).agg(first, F.count(F.lit(1)).alias("group_size")), "exact-duplicates-groups")
     return rows.join(groups, key).select(
         "row", "id", "tag", key, "text_sha256", F.col("first.id").alias("keep_id"), "group_size",
         (F.col("tag") == F.col("first.tag")).alias("kept"))

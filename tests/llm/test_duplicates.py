@@ -7,7 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from campuscard.llm.components import components
-from campuscard.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
+from campuscard.llm.exact_dedup import _with_group, drop_exact_duplicates, exact_duplicates
 from campuscard.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from campuscard.llm.passages import remove_repeats
 from tests.llm.made_up import SCHEMA, documents, prose
@@ -101,3 +101,25 @@ def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     for operator in (exact_duplicates, near_duplicates, remove_repeats):
         assert operator(none).count() == 0
+
+
+def test_the_rows_of_a_large_group_are_split_over_tasks(spark):
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+              "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+              "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+              "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+              "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name, None) for name in limits}
+    for name, value in limits.items():
+        spark.conf.set(name, value)
+    try:
+        docs = spark.range(0, 8000, 1, 8).select("id", F.md5(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).cast(
+            "string")).alias("even"), F.monotonically_increasing_id().alias("tag"), F.struct("id").alias("row"),
+            F.lit("").alias("text_sha256"))
+        joined = _with_group(docs, "even")
+        assert joined.where("kept").count() == 4001
+        joined.collect()
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
