@@ -210,9 +210,14 @@ class ToxicityModel:
         return self.chance(self.features(words), len(words))
 
     def chance(self, found: Iterable[int], size: int) -> float:
-        """How likely a text with these terms and ``size`` different tokens is toxic."""
-        signal = self.weights[0] + self.weights[1] * np.log1p(size) + self.weights[2:][list(found)].sum()
-        return float(1 / (1 + np.exp(-signal)))
+        """How likely a text with these terms and ``size`` different tokens is toxic.
+
+        Without any telling term the length alone would decide, so the result is
+        halved: such texts, empty ones among them, are never called toxic.
+        """
+        found = list(found)
+        signal = self.weights[0] + self.weights[1] * np.log1p(size) + self.weights[2:][found].sum()
+        return float((1 if found else 0.49) / (1 + np.exp(-signal)))
 
 
 class Scorer(dict):

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from campuscard.llm import exact_dedup, jobs, mixing, near_duplicates, packing, toxicity
-from campuscard.llm.texts import saved
+from campuscard.llm.texts import discard, saved
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -49,7 +49,10 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply every stage in turn to the documents in ``folder``."""
-    docs = jobs.read(spark, folder, "documents")
+    docs, before = jobs.read(spark, folder, "documents"), None
     for name, stage in STAGES:
         docs = saved(stage(spark, docs, folder), f"corpus-{name}")
+        if before is not None:
+            discard(before)
+        before = docs
     return docs
