@@ -44,7 +44,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     repeated = grouped.where("group_size > 1")
     stays = repeated.where("kept").select("print", text.alias("kept_text"))
     mixed = saved(repeated.where("not kept").select("print", text.alias("even"))
-                  .join(stays, "print").where("even <> kept_text").select("print").distinct(),
+                  .join(stays, "print").where("even <> kept_text").select("print"),
                   "exact-duplicates-collisions")
     if not mixed.isEmpty():
         apart = grouped.join(mixed, "print", "left_semi").select(
