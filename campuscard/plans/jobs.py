@@ -18,7 +18,7 @@ from campuscard.functions.cohorts import EXPORT_BATCHES, REPORTING_HOURS
 from campuscard.operators import accounts as acct
 from campuscard.operators import change_points, classifier, clustering, communities, dimensions, forecasting, joins
 from campuscard.operators import merchants, quality
-from campuscard.operators import recommendations, settlement, similarity, spending, splitting, trips, visits
+from campuscard.operators import recommendations, reconciliation, settlement, similarity, spending, splitting, trips, visits
 from campuscard.plans import exports, folder_run, reports
 from campuscard.session import join_path, new_output_dir
 from campuscard.sources import landing, positional, sinks
@@ -160,6 +160,11 @@ def merchant_settlement(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(join_path(out, "table"))
 
 
+def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """How much money each revenue report leaves out, and for what cause."""
+    return reconciliation.revenue_reconciliation(*_inputs(spark, folder))
+
+
 def refund_report(spark: SparkSession, folder: str) -> DataFrame:
     """Refunds per merchant and reporting hour with their share of gross sales."""
     _, m, t = _inputs(spark, folder)

@@ -5,7 +5,7 @@ from collections import Counter
 from datetime import datetime, timedelta
 
 from campuscard.sources.tables import TRADES_SCHEMA
-from campuscard.streaming import bursts, card_counts, incremental
+from campuscard.streaming import bursts, card_counts, deliveries, incremental
 from campuscard.streaming import jobs as stream_jobs
 from test_streaming import run_in_two_parts
 
@@ -79,3 +79,20 @@ def test_a_batch_without_counted_purchases_is_merged_once(spark, tmp_path):
     for _ in range(2):
         assert [tuple(r) for r in incremental.incremental_batch_revenue(spark, trades, root).collect()] == [(12, 5)]
     assert sorted(p.name for p in (tmp_path / "totals").iterdir()) == ["load=1", "load=2"]
+
+
+def test_a_corrected_batch_replaces_the_faulty_one_and_no_other(spark, tmp_path):
+    def trades(*rows):
+        return spark.createDataFrame([("c", m, 35, NOON, amount, 9) for m, amount in rows], TRADES_SCHEMA)
+
+    root = str(tmp_path)
+    deliveries.deliver_batch(trades(("m1", 5), ("wrong", 5)), root, 1)
+    deliveries.deliver_batch(trades(("m1", 7), ("m2", None)), root, 2)
+    other = {p.name for p in (tmp_path / "purchases" / "load=2").iterdir()}
+    for _ in range(2):
+        deliveries.deliver_batch(trades(("m1", 5), ("m1", -2)), root, 1)
+        assert sorted(map(tuple, deliveries.merchant_totals(spark, root).collect())) == [
+            (1, "m1", 2, 3), (2, "m1", 1, 7), (2, "m2", 1, 0)]
+    assert {p.name for p in (tmp_path / "purchases" / "load=2").iterdir()} == other
+    deliveries.deliver_batch(trades().limit(0), root, 1)
+    assert {r["batch"] for r in deliveries.merchant_totals(spark, root).collect()} == {2}

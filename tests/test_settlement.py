@@ -4,8 +4,8 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from campuscard.operators import settlement
-from campuscard.sources.tables import MERCHANTS_SCHEMA, TRADES_SCHEMA
+from campuscard.operators import reconciliation, settlement
+from campuscard.sources.tables import ACCOUNTS_SCHEMA, MERCHANTS_SCHEMA, TRADES_SCHEMA
 
 NOON = datetime(2014, 9, 1, 12, 0)
 
@@ -48,3 +48,18 @@ def test_unusual_amounts_are_judged_by_the_median_sale(spark):
     _, trades = tables(spark)
     assert [(r["account_id"], r["amount"], r["usual_amount"]) for r in
             settlement.unusual_amounts(trades).collect()] == [("d", 90_000, 500.0)]
+
+
+def test_every_report_accounts_for_all_money(spark):
+    merchants, trades = tables(spark)
+    accounts = spark.createDataFrame([("a", None, "男", None, None, "本科", 1), ("b", None, "男", None, None, "其他", 2)],
+                                     ACCOUNTS_SCHEMA)
+    found = {(r["report"], r["left_out_for"]): (r["n_trades"], r["amount"]) for r in
+             reconciliation.revenue_reconciliation(accounts, merchants, trades).collect()}
+    assert found == {
+        ("hourly_revenue", "counted"): (5, 91_500), ("hourly_revenue", "hour+zone"): (1, 300),
+        ("cohort_hourly_spend", "counted"): (2, 1000), ("cohort_hourly_spend", "cohort"): (3, 90_500),
+        ("cohort_hourly_spend", "cohort+hour"): (1, 300),
+        ("merchant_revenue", "counted"): (5, 91_100), ("merchant_revenue", "merchant"): (1, 700),
+        ("merchant_hourly_revenue", "counted"): (4, 90_800), ("merchant_hourly_revenue", "hour"): (1, 300),
+        ("merchant_hourly_revenue", "merchant"): (1, 700)}
