@@ -117,7 +117,7 @@ def test_vectors_and_distances(spark):
     vectors = visits.vectors_from_counts(sampled, merchants.merchant_index(m))
     assert rows(vectors, "account_id", "vector") == [
         ("100002", [0, 2, 0, 0]), ("100003", [2, 0, 1, 0]), ("100004", [1, 0, 1, 0])]
-    dist = similarity.pair_distances(vectors)
+    dist = similarity.all_pair_distances(similarity.sparse_from_counts(sampled, merchants.merchant_index(m)), tile_rows=2)
     assert rows(dist, "account_a", "account_b", "dist_sq") == [
         ("100002", "100003", 9), ("100002", "100004", 6), ("100003", "100004", 1)]
 
