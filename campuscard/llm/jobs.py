@@ -21,6 +21,7 @@ from campuscard.llm import (
     personal_data,
     toxicity,
 )
+from campuscard.llm.texts import saved
 from campuscard.session import join_path
 
 
@@ -62,13 +63,17 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.score_texts(rows, model).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def identify_languages(spark: SparkSession, folder: str, most_labels: int = 20_000) -> DataFrame:
-    """Per document: its language, learned from at most about ``most_labels`` documents outside the held-out fourth."""
+def identify_languages(spark: SparkSession, folder: str, most_labels: int = 5_000) -> DataFrame:
+    """Per document: its language, learned from documents outside the held-out fourth.
+
+    Each language has at most about ``most_labels`` of them, however rare it is in a large table.
+    """
     docs = read(spark, folder, "documents").select("doc_id", "text", "lang").withColumn(
         "held_out", toxicity.fold(F.col("doc_id"), 4) == 2)
     usable = docs.where("lang is not null and not held_out")
-    share = min(1.0, most_labels / max(1, usable.count()))
-    sample = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    sizes = saved(usable.groupBy("lang").agg(F.count(F.lit(1)).alias("size")), "language-sizes")
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) * F.col("size") < most_labels * 1_000_000
+    sample = usable.join(sizes, "lang").where(drawn).drop("size")
     return language.predict_languages(docs.select("doc_id", "held_out", "text"), language.train(sample))
 
 

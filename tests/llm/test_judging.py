@@ -7,7 +7,7 @@ import tracemalloc
 
 import numpy as np
 
-from campuscard.llm import language, licenses, neighbours, personal_data, toxicity
+from campuscard.llm import jobs, language, licenses, neighbours, personal_data, toxicity
 from tests.llm.made_up import SCHEMA, documents, prose
 
 # Made-up insults and spellings, for the test only.
@@ -217,3 +217,12 @@ def test_readings_are_the_likeliest_of_all_combinations():
     restorer = toxicity.Restorer(model)
     for written in ["1d10t", "d1!m6|t", "a$$", "iidd00", "h3ll0.w", "+4€1", "x"]:
         assert restorer.read(written) == best_reading(model, written)
+
+
+def test_a_rare_language_is_learned_from_a_large_table(spark, tmp_path):
+    rows = [(i, f"the house and the garden with a window they were painting {i}", "en") for i in range(3000)]
+    rows += [(i, f"das haus und der garten mit einem fenster die nicht gestrichen wurden {i}", "de") for i in range(3000, 3012)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = jobs.identify_languages(spark, str(tmp_path), most_labels=50)
+    assert found.where("doc_id >= 3000 and lang_pred = 'de'").count() == 12
+    assert found.where("lang_pred = 'en'").count() == 3000
