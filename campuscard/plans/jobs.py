@@ -18,7 +18,8 @@ from campuscard.functions.cohorts import EXPORT_BATCHES, REPORTING_HOURS
 from campuscard.operators import accounts as acct
 from campuscard.operators import change_points, classifier, clustering, communities, dimensions, forecasting, joins
 from campuscard.operators import merchants, quality
-from campuscard.operators import recommendations, reconciliation, settlement, similarity, spending, splitting, trips, visits
+from campuscard.operators import recommendations, reconciliation, release, settlement, similarity, spending, splitting, trips
+from campuscard.operators import visits
 from campuscard.plans import exports, folder_run, reports
 from campuscard.session import join_path, new_output_dir
 from campuscard.sources import landing, positional, sinks
@@ -57,6 +58,12 @@ def account_dimension(spark: SparkSession, folder: str) -> DataFrame:
     return _publish(spark, dimensions.account_dimension(read_accounts(spark, folder)), "account_dimension")
 
 
+def anonymous_student_release(spark: SparkSession, folder: str) -> DataFrame:
+    """Spending per student with traits blurred until at least five look alike, written as a table."""
+    return _publish(spark, release.anonymous_release(read_accounts(spark, folder), read_trades(spark, folder)),
+                    "anonymous_student_release")
+
+
 def merchant_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """The merchant file reduced to one row per merchant id, written as a table."""
     return _publish(spark, dimensions.merchant_dimension(read_merchants(spark, folder)), "merchant_dimension")
