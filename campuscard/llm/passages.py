@@ -105,16 +105,16 @@ def _parsed(docs: DataFrame, width: int) -> DataFrame:
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in in_slices(batches):
-            texts = batch.column(1).cast(pa.binary())
+            texts = batch.column("text").cast(pa.binary())
             parser = Parser(texts, hasher, width)
             names = pa.ListArray.from_arrays(pa.array(parser.symbols - parser.symbols[0], pa.int32()),
                                              pa.array(parser.names[parser.symbols[0]:].view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.diff(parser.first).astype(np.int64)),
+                [batch.column("doc_id"), batch.column("row"), pa.array(np.diff(parser.first).astype(np.int64)),
                  pa.array([_sha((t.as_py() or b"").split()) for t in texts], pa.string()), names],
-                names=["doc_id", "n_words", "sha", "names"])
+                names=["doc_id", "row", "n_words", "sha", "names"])
 
-    return docs.mapInArrow(parse, "doc_id long, n_words long, sha string, names array<long>")
+    return docs.mapInArrow(parse, "doc_id long, row long, n_words long, sha string, names array<long>")
 
 
 def _windows(docs: DataFrame, width: int) -> DataFrame:
@@ -130,11 +130,11 @@ def _windows(docs: DataFrame, width: int) -> DataFrame:
             if rows:
                 taken, starts, hashes = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(taken)), batch.column("text").take(pa.array(taken)),
+                    [batch.column("row").take(pa.array(taken)), batch.column("text").take(pa.array(taken)),
                      pa.array(starts, pa.list_(pa.int32())), pa.array(hashes, pa.list_(pa.int64()))],
-                    names=["doc_id", "text", "starts", "hashes"])
+                    names=["row", "text", "starts", "hashes"])
 
-    return docs.mapInArrow(find, "doc_id long, text string, starts array<int>, hashes array<long>")
+    return docs.mapInArrow(find, "row long, text string, starts array<int>, hashes array<long>")
 
 
 def _removed(docs: DataFrame, width: int) -> DataFrame:
@@ -150,11 +150,11 @@ def _removed(docs: DataFrame, width: int) -> DataFrame:
                 covered = np.cumsum(change)[:-1] > 0
                 removed.append(int(covered.sum()))
                 kept.append(b" ".join(w for w, c in zip(words, covered) if not c))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(removed, pa.int64()),
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(removed, pa.int64()),
                                               pa.array(kept, pa.binary()).cast(pa.string())],
-                                             names=["doc_id", "n_removed", "kept_text"])
+                                             names=["row", "n_removed", "kept_text"])
 
-    return docs.mapInArrow(remove, "doc_id long, n_removed long, kept_text string")
+    return docs.mapInArrow(remove, "row long, n_removed long, kept_text string")
 
 
 def remove_repeats(docs: DataFrame, width: int = 35, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -164,32 +164,35 @@ def remove_repeats(docs: DataFrame, width: int = 35, id_col: str = "doc_id", tex
     at another place too, in any text.  ``kept_sha256`` is the hash of the
     words left, joined by one space; ``kept_text`` has them where some but not
     all words went and is null elsewhere.  Null texts have no words.  Ids are
-    unique whole numbers.
+    whole numbers; rows that share one, or are equal as a whole, are judged as
+    texts of their own.
     """
     ship_package(docs.sparkSession)
+    # Ids can repeat, so steps meet by a hash of id and text.  Rows equal in both are copies, which go as a whole below.
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    texts = texts.withColumn("row", F.xxhash64("doc_id", "text"))
     parsed = saved(_parsed(texts, width), "passages-symbols")
     texts_seen = saved(parsed.drop("names"), "passages-counts")
-    groups = texts_seen.groupBy("sha").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
-    single = saved(parsed.where(f"n_words >= {width}").join(groups.hint("merge"), "sha").where("doc_id = first_id")
-                   .select("doc_id", "names"), "passages-texts")
+    groups = texts_seen.groupBy("sha").agg(F.min("row").alias("first_row"), F.count(F.lit(1)).alias("copies"))
+    single = saved(parsed.where(f"n_words >= {width}").join(groups.hint("merge"), "sha").where("row = first_row")
+                   .select("row", "names"), "passages-texts")
     discard(parsed)
-    names = single.select("doc_id", F.posexplode("names").alias("number", "name"))
+    names = single.select("row", F.posexplode("names").alias("number", "name"))
     twice = names.groupBy("name").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("name")
-    repeated = names.join(twice.hint("merge"), "name").groupBy("doc_id").agg(F.collect_list("number").alias("repeated"))
+    repeated = names.join(twice.hint("merge"), "name").groupBy("row").agg(F.collect_list("number").alias("repeated"))
 
-    left = saved(_windows(texts.join(single.select("doc_id").join(repeated, "doc_id", "left").hint("merge"), "doc_id"),
-                          width), "passages-windows")
+    open_rows = single.select("row").distinct().join(repeated, "row", "left")
+    left = saved(_windows(texts.select("row", "text").join(open_rows.hint("merge"), "row"), width), "passages-windows")
     discard(single)
-    places = left.select("doc_id", F.explode(F.arrays_zip("starts", "hashes")).alias("at")).select(
-        "doc_id", "at.starts", "at.hashes")
+    places = left.select("row", F.explode(F.arrays_zip("starts", "hashes")).alias("at")).select(
+        "row", "at.starts", "at.hashes")
     again = places.groupBy("hashes").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("hashes")
-    found = places.join(again.hint("merge"), "hashes").groupBy("doc_id").agg(F.collect_list("starts").alias("starts"))
-    removed = _removed(left.select("doc_id", "text").join(found.hint("merge"), "doc_id"), width)
+    found = places.join(again.hint("merge"), "hashes").groupBy("row").agg(F.collect_list("starts").alias("starts"))
+    removed = _removed(left.select("row", "text").join(found.hint("merge"), "row"), width)
 
     whole = (F.col("copies") > 1) & (F.col("n_words") >= width)
-    rows = texts_seen.join(groups, "sha").join(removed, "doc_id", "left")
-    return rows.select(
+    rows = texts_seen.join(groups, "sha").withColumn("row", F.when(F.col("copies") == 1, F.col("row")))
+    return rows.join(removed, "row", "left").select(
         "doc_id", "n_words",
         F.when(whole, F.col("n_words")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
         F.when(whole, F.sha2(F.lit(""), 256)).when(F.col("n_removed") > 0, F.sha2("kept_text", 256))

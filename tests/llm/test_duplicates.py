@@ -97,6 +97,16 @@ def test_repeated_passages_match_brute_force(spark):
     assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept_sha256"]) for r in found} == expected
 
 
+def test_repeated_rows_and_ids_keep_a_row_each(spark):
+    copied, other, passage = prose(21, 60), prose(22, 70), prose(23, 40)
+    docs = [(1, copied), (1, copied), (2, other), (2, f"{other[:9]} {passage}"), (3, f"{passage} end"), (4, None), (4, None)]
+    found = remove_repeats(spark.createDataFrame(docs, "doc_id long, text string"), 35).collect()
+    assert sorted((r["doc_id"], r["n_words"], r["n_removed"]) for r in found) == sorted(
+        [(1, 60, 60)] * 2 + [(2, 70, 0), (2, len(docs[3][1].split()), 40), (3, 41, 40)] + [(4, 0, 0)] * 2)
+    rows = spark.createDataFrame([(5, "same words", "en", "a", "")] * 3, SCHEMA)
+    assert [r["component_id"] for r in near_duplicates(rows).collect()] == [5, 5, 5]
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     for operator in (exact_duplicates, near_duplicates, remove_repeats):
