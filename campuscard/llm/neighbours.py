@@ -29,20 +29,23 @@ def collision_search(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray,
                      enough: int, threshold: float = 0.75) -> Iterator[tuple[int, int, float]]:
     """``query, vector, distance`` of the ``k`` nearest found for each query, nearest first, ties by id."""
     lines = np.random.default_rng(11).normal(size=(vectors.shape[1], LINES))
-    values = vectors @ lines
-    order = np.argsort(values, axis=0, kind="stable")
-    sorted_values = np.take_along_axis(values, order, axis=0)
-    start = max(float(values.std(axis=0).mean()) / 2, 1e-12)
+    values = np.ascontiguousarray((vectors @ lines).T)
+    order = np.argsort(values, axis=1, kind="stable")
+    values = np.take_along_axis(values, order, axis=1)
+    start = max(float(values.std(axis=1).mean()) / 2, 1e-12)
     for query, query_id in zip(queries, query_ids):
-        at, width = query @ lines, start
+        at, width, hits = query @ lines, start, np.zeros(len(vectors), dtype=np.int64)
+        seen = [(place, place) for place in map(np.searchsorted, values, at)]
         while True:
-            met = [order[np.searchsorted(sorted_values[:, i], at[i] - width):
-                         np.searchsorted(sorted_values[:, i], at[i] + width, side="right"), i] for i in range(LINES)]
-            hits = np.bincount(np.concatenate(met), minlength=len(vectors))
+            window = [(np.searchsorted(own, x - width), np.searchsorted(own, x + width, side="right"))
+                      for own, x in zip(values, at)]
+            # Only what the wider windows add is counted.
+            added = [part for own, (low, high), (first, last) in zip(order, seen, window) for part in (own[first:low], own[high:last])]
+            hits += np.bincount(np.concatenate(added), minlength=len(vectors))
             near = np.flatnonzero(hits >= threshold * LINES)
             if len(near) >= min(enough, len(vectors)):
                 break
-            width *= WIDEN
+            seen, width = window, width * WIDEN
         near = near[ids[near] != query_id]
         distance = np.sqrt(((vectors[near] - query) ** 2).sum(axis=1))
         for i in np.lexsort((ids[near], distance))[:k]:
