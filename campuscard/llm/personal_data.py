@@ -104,11 +104,16 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def shape(word: str) -> str:
-    """The form of a word: runs of digits by length, runs of letters as one sign, the rest as it is."""
-    word = re.sub(r"[0-9]+", lambda m: "d" * min(len(m[0]), 5), word[:64].translate(_PLAIN))
-    return re.sub(r"a+", "a", re.sub(r"[^\W\d_]+", lambda m: m[0] if set(m[0]) == {"d"} else "a", word))
+    """The form of a word: runs of digits by length, runs of letters as one sign, the rest as it is.
+
+    Forms longer than any labelled one are all unknown, and share a blank.
+    """
+    word = re.sub(r"[0-9]+", lambda m: "d" * min(len(m[0]), 5), word.translate(_PLAIN))
+    form = re.sub(r"a+", "a", re.sub(r"[^\W\d_]+", lambda m: m[0] if set(m[0]) == {"d"} else "a", word))
+    return form if len(form) <= LONGEST_FORM else " "
 
 
+LONGEST_FORM = 64
 _PLAIN = str.maketrans({"d": "a", "D": "A"})
 CUES = frozenset("at dot phone tel fax mobile call number card mail email contact server ping ip".split())
 WORD = re.compile(r"\S+")
