@@ -104,14 +104,21 @@ PARTS = r"[\r\n]+|[.;]\s+|(?=all rights reserved)"
 MOST_PARTS = 10
 _ID = r"\(*[a-z0-9][a-z0-9.+-]*\)*"
 SPDX = rf"(?i)spdx-license-identifier:[ \t]*({_ID}(?:[ \t]+(?:or|and|with)[ \t]+{_ID})*)"
-LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice|copyright)(\.[a-z]+)?$"
+LICENSE_FILE = r"(?i)^(licen[cs]es?|copying|notice|copyright)([._-][a-z0-9._-]+)?$"
 THRESHOLD = 0.75
 
 
 def full_texts() -> dict[str, str]:
-    """Full licence texts by SPDX name."""
+    """Full licence texts by SPDX name.
+
+    AGPL-3.0 is GPL-3.0 under another name and date, but for its section 13.
+    """
     folder = resources.files("campuscard.llm.license_texts")
-    return {p.name[:-4]: p.read_text(encoding="utf-8") for p in folder.iterdir() if p.name.endswith(".txt")}
+    texts = {p.name[:-4]: p.read_text(encoding="utf-8") for p in folder.iterdir() if p.name.endswith(".txt")}
+    affero = texts["GPL-3.0"].replace("29 June 2007", "19 November 2007")
+    affero = affero.replace("GNU GENERAL", "GNU AFFERO GENERAL").replace("GNU General", "GNU Affero General")
+    affero = affero.replace("13. Use with the GNU Affero General", "13. Remote Network Interaction; Use with the GNU General")
+    return texts | {"AGPL-3.0": affero}
 
 
 def template_weights(templates: list[tuple[str, str]]) -> tuple[list[dict[str, float]], dict[str, float], float]:

@@ -148,7 +148,10 @@ modification, are permitted provided that the following conditions are met:
 def test_wrapped_notices_spdx_lines_and_full_texts_name_their_licence(spark):
     full = {f"{name}/COPYING": (name, "Frobnicate is covered by these terms.\n\n" + " ".join(text.split()))
             for name, text in licenses.full_texts().items()}
-    wanted = NOTICES | full
+    affero = licenses.full_texts()["GPL-3.0"].replace("GNU GENERAL", "GNU AFFERO GENERAL").replace(
+        "GNU General", "GNU Affero General").replace("29 June 2007", "19 November 2007")
+    wanted = NOTICES | full | {"web/LICENSE-AGPL": ("AGPL-3.0", affero), "web/x.txt": ("AGPL-3.0", "no notice here"),
+                               "two/LICENSE-MIT": ("MIT", "MIT License"), "two/x.txt": ("MIT", "license to fish")}
     found = {r["path"]: r["license"] for r in licenses.scan_licenses(spark.createDataFrame(
         [(path, text) for path, (_, text) in wanted.items()], "path string, text string")).collect()}
     assert found == {path: name for path, (name, _) in wanted.items()}
@@ -170,6 +173,20 @@ def test_vector_search_finds_nine_in_ten_and_breaks_ties_by_id(spark):
     assert hits >= 0.9 * 180
 
 
+def test_empty_tables_and_long_texts_have_defined_results(spark):
+    files = spark.createDataFrame([], "path string, text string")
+    assert licenses.scan_licenses(files).count() == 0
+    vectors = spark.createDataFrame([], "vec_id long, embedding array<double>")
+    assert neighbours.nearest_vectors(vectors, vectors).count() == 0
+    texts = spark.createDataFrame([(1, "1.2.3.4 " + "x9" * 200_000 + " a@b.org")] * 2 + [(2, None)], "doc_id long, text string")
+    assert personal_data.find_personal_data(texts.limit(0)).count() == 0
+    found = personal_data.find_personal_data(texts).collect()
+    assert sorted((r["doc_id"], r["n_email"], r["n_ip"]) for r in found) == [(1, 1, 1), (1, 1, 1), (2, 0, 0)]
+    long = "\n".join([prose(7, 200_000), "Released under the MIT License.", prose(8, 50_000)])
+    named = licenses.scan_licenses(spark.createDataFrame([("a.txt", long)], "path string, text string")).collect()
+    assert [r["license"] for r in named] == ["MIT"]
+
+
 def test_words_are_labelled_alike_alone_and_beside_longer_sequences():
     field = personal_data.trained_field()
     sequences = [words for words, _ in personal_data.labelled_sentences()] + [["12"] * 300]
