@@ -243,3 +243,15 @@ def test_a_rare_language_is_learned_from_a_large_table(spark, tmp_path):
     found = jobs.identify_languages(spark, str(tmp_path), most_labels=50)
     assert found.where("doc_id >= 3000 and lang_pred = 'de'").count() == 12
     assert found.where("lang_pred = 'en'").count() == 3000
+
+
+def test_languages_of_empty_tables_long_texts_and_repeated_rows(spark):
+    rows = [(i, f"the house and the garden with a window they were painting {i}", "en") for i in range(40)]
+    rows += [(i, f"das haus und der garten mit einem fenster die nicht gestrichen wurden {i}", "de") for i in range(40, 80)]
+    model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    texts = spark.createDataFrame([(1, "und das haus mit dem garten " * 40_000)] + [(2, "the garden and the house")] * 2
+                                  + [(3, None), (3, "12 !")], "doc_id long, text string")
+    found = language.predict_languages(texts, model)
+    assert sorted((r["doc_id"], r["lang_pred"]) for r in found.collect()) == [
+        (1, "de"), (2, "en"), (2, "en"), (3, "und"), (3, "und")]
+    assert language.predict_languages(texts.limit(0), model).count() == 0
