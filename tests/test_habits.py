@@ -6,6 +6,7 @@ from collections import Counter
 from datetime import datetime, timedelta
 from itertools import combinations
 
+from campuscard.operators import products
 from campuscard.operators.recommendations import merchant_recommendations
 from campuscard.operators.trips import merchant_baskets, merchant_sequences, shopping_trips
 from campuscard.sources.tables import ACCOUNTS_SCHEMA, MERCHANTS_SCHEMA, TRADES_SCHEMA
@@ -38,6 +39,24 @@ def test_students_get_the_merchants_of_similar_students(spark):
         ("c", 1, "m2", round(2 / math.sqrt(6), 6)), ("c", 2, "m3", round(1 / math.sqrt(3), 6))]
 
 
+def test_recommendations_from_several_bands_of_merchants_match_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(products, "BAND_CELLS", 60)  # three of the 20 merchants in a band
+    rnd = random.Random(5)
+    shops, cards = [f"m{i:02}" for i in range(20)], [f"c{i}" for i in range(30)]
+    visits = {c: set(rnd.sample(shops, rnd.randrange(1, 9))) for c in cards}
+    accounts = spark.createDataFrame([(c, None, None, None, None, None, i) for i, c in enumerate(cards)], ACCOUNTS_SCHEMA)
+    merchants = spark.createDataFrame([(1, "z", m, m, None) for m in shops], MERCHANTS_SCHEMA)
+    trades = frame(spark, [(c, m, 0, 1) for c in cards for m in visits[c]])
+    guests = {m: {c for c in cards if m in visits[c]} for m in shops}
+    expected = set()
+    for c in cards:
+        score = {m: round(sum(len(guests[m] & guests[n]) / math.sqrt(len(guests[m]) * len(guests[n])) for n in visits[c]), 6)
+                 for m in shops if m not in visits[c] and guests[m]}
+        best = sorted((-s, m) for m, s in score.items() if s > 0)[:5]
+        expected |= {(c, rank, m, -s) for rank, (s, m) in enumerate(best, 1)}
+    assert {tuple(r) for r in merchant_recommendations(accounts, merchants, trades).collect()} == expected
+
+
 def test_a_gap_of_exactly_the_limit_starts_a_new_trip(spark):
     rows = [("a", "m1", 0, 100), ("a", "m2", 29, -30), ("a", "m1", 58.99, None), ("a", "m3", 88.99, 7), ("a", "m3", 88.99, 7),
             ("a", "m1", None, 50), ("b", "m1", 700, None), ("b", "m1", 729, None)]
