@@ -3,6 +3,9 @@
 import random
 from collections import Counter
 from datetime import datetime, timedelta
+from types import SimpleNamespace
+
+import pandas as pd
 
 from campuscard.sources.tables import TRADES_SCHEMA
 from campuscard.streaming import bursts, card_counts, deliveries, incremental
@@ -48,6 +51,23 @@ def test_alerts_follow_late_purchases_that_lengthen_and_join_bursts(spark, tmp_p
     assert ("c7", burst[0][3], burst[4][3], burst[11][3], 12, 1) in found
 
 
+def test_a_term_of_purchases_takes_few_calls_for_state():
+    calls = []
+
+    class State:
+        """Stands in for the stored state of a new card."""
+
+        def __getattr__(self, name):
+            return lambda *values: calls.append(name)
+
+    tracker = bursts.BurstTracker(600_000_000, 2)
+    tracker.init(SimpleNamespace(getMapState=lambda *schema: State()))
+    times = [datetime(2014, 9, 1, 12) + timedelta(days=day, minutes=minute) for day in range(140) for minute in (0, 5)]
+    found = list(tracker.handleInputRows(("c",), iter([pd.DataFrame({"ts": times, "merchant_id": "m"})]), None))
+    assert len(found[0]) == 140
+    assert len(calls) < 20
+
+
 def test_purchases_exactly_ten_minutes_apart_are_two_bursts():
     minute = 60_000_000
     purchases = [(i * minute, "m") for i in (0, 1, 2, 12, 13, 14)]
