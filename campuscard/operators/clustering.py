@@ -32,6 +32,9 @@ from pyspark.sql import types as T
 from campuscard.operators.similarity import sparse_vectors
 from campuscard.session import shared_dir, ship_package
 
+#: Visit counts that a task compares with the centres at once, about.
+ENTRIES_AT_ONCE = 500_000
+
 ASSIGNED_SCHEMA = T.StructType([
     T.StructField("account_id", T.StringType()),
     T.StructField("cluster", T.IntegerType()),
@@ -45,27 +48,33 @@ def _assigner(centres: np.ndarray):
     """A mapInPandas function assigning sparse vectors to the nearest of ``centres``."""
     centre_norms = (centres * centres).sum(axis=1)
 
+    def assign_some(pdf: pd.DataFrame) -> pd.DataFrame:
+        n = len(pdf)
+        # Only the slots that a student uses enter the products.
+        sizes = pdf["slots"].map(len).to_numpy()
+        rows = np.repeat(np.arange(n), sizes)
+        slots = np.concatenate([np.asarray(s, dtype=np.int64) for s in pdf["slots"]] or [np.zeros(0, np.int64)])
+        counts = np.concatenate([np.asarray(c, dtype=np.float64) for c in pdf["counts"]] or [np.zeros(0)])
+        norms = np.bincount(rows, counts * counts, minlength=n)
+        products = np.stack([np.bincount(rows, counts * centre[slots], minlength=n) for centre in centres], axis=1)
+        dist = norms[:, None] - 2.0 * products + centre_norms[None, :]
+        # Distances that differ by rounding alone are ties, which go to the smaller cluster.
+        slack = 1e-12 * (norms + centre_norms.max() + 1.0)
+        best = np.argmax(dist <= (dist.min(axis=1) + slack)[:, None], axis=1)
+        return pd.DataFrame({
+            "account_id": pdf["account_id"],
+            "cluster": best.astype(np.int32),
+            "dist_sq": np.maximum(dist[np.arange(n), best], 0.0),
+            "slots": pdf["slots"],
+            "counts": pdf["counts"],
+        })
+
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            n = len(pdf)
-            # Only the slots that a student uses enter the products.
-            sizes = pdf["slots"].map(len).to_numpy()
-            rows = np.repeat(np.arange(n), sizes)
-            slots = np.concatenate([np.asarray(s, dtype=np.int64) for s in pdf["slots"]] or [np.zeros(0, np.int64)])
-            counts = np.concatenate([np.asarray(c, dtype=np.float64) for c in pdf["counts"]] or [np.zeros(0)])
-            norms = np.bincount(rows, counts * counts, minlength=n)
-            products = np.stack([np.bincount(rows, counts * centre[slots], minlength=n) for centre in centres], axis=1)
-            dist = norms[:, None] - 2.0 * products + centre_norms[None, :]
-            # Distances that differ by rounding alone are ties, which go to the smaller cluster.
-            slack = 1e-12 * (norms + centre_norms.max() + 1.0)
-            best = np.argmax(dist <= (dist.min(axis=1) + slack)[:, None], axis=1)
-            yield pd.DataFrame({
-                "account_id": pdf["account_id"],
-                "cluster": best.astype(np.int32),
-                "dist_sq": np.maximum(dist[np.arange(n), best], 0.0),
-                "slots": pdf["slots"],
-                "counts": pdf["counts"],
-            })
+            # Some students at a time: a batch may hold millions of counts.
+            part = pdf["slots"].map(len).cumsum() // ENTRIES_AT_ONCE
+            for _, some in pdf.groupby(part.to_numpy()):
+                yield assign_some(some)
     return assign
 
 

@@ -1,8 +1,10 @@
 """Nearest students, clusters and the cohort classifier against brute force and held-out data."""
 
 import random
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from campuscard.operators import clustering, similarity
@@ -91,6 +93,20 @@ def test_approximate_neighbours_keep_their_recall_with_many_tiles(spark, tiles):
     assert sum(r["dist_sq"] <= want[r["account_id"]][-1][0] for r in got) >= 0.9 * 10 * len(want)
 
 
+def test_assigning_a_batch_of_busy_students_takes_little_memory():
+    slots, counts = np.arange(1000, dtype=np.int32), np.ones(1000, dtype=np.int64)
+    batch = pd.DataFrame({"account_id": [f"s{i}" for i in range(4000)], "slots": [slots] * 4000, "counts": [counts] * 4000})
+    assign = clustering._assigner(np.stack([np.zeros(1000), np.ones(1000)]))
+    tracemalloc.start()
+    try:
+        assigned = [set(part["cluster"]) for part in assign(iter([batch]))]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert set().union(*assigned) == {1}
+    assert peak < 50_000_000  # the batch has 4 million counts
+
+
 def test_kmeans_reaches_a_fixed_point(spark):
     rows = random_counts(n_students=120, seed=11)
     df = spark.createDataFrame(rows, "account_id string, idx int, visits long")
