@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campuscard.operators.dimensions import distinct_keys
+from campuscard.operators.merchants import merchant_index
+from campuscard.operators.products import column_products
 from campuscard.session import ship_package
 from campuscard.sources.sinks import stored
 
@@ -39,20 +41,28 @@ def shared_student_graph(accounts: DataFrame, merchants: DataFrame, trades: Data
     drawn from all and another one from the same student's.  Students with a
     single purchase are left out.
     """
+    index = stored(merchant_index(merchants), "merchant-index")
     counts = (trades.groupBy("account_id", "merchant_id").agg(F.count(F.lit(1)).alias("n"))
-              .join(distinct_keys(accounts, "account_id"), "account_id", "left_semi")
-              .join(stored(distinct_keys(merchants, "merchant_id"), "join-sides"), "merchant_id", "left_semi"))
-    students = stored(counts.groupBy("account_id").agg(F.collect_list(F.struct("merchant_id", "n")).alias("shops"),
-                                                       F.sum("n").alias("total")).where("total > 1"), "students-merchants")
+              .join(distinct_keys(accounts, "account_id"), "account_id", "left_semi").join(index, "merchant_id"))
+    students = stored(counts.groupBy("account_id").agg(
+        F.sort_array(F.collect_list(F.struct(F.col("idx").cast("int").alias("slot"), "n"))).alias("shops"),
+        F.sum("n").alias("total")).where("total > 1"), "students-merchants")
     everything = students.agg(F.sum("total")).first()[0] or 1
-    pairs = (students.select("total", "shops", F.explode("shops").alias("one"))
-             .select("total", "one", F.explode("shops").alias("other")))
-    others = F.col("other.n") - F.when(F.col("one.merchant_id") == F.col("other.merchant_id"), 1).otherwise(0)
-    links = (pairs.groupBy(F.col("one.merchant_id").alias("a"), F.col("other.merchant_id").alias("b"))
-             .agg((F.sum(F.col("one.n") * others / (F.col("total") - 1)) / everything).alias("weight")))
-    shares = students.select(F.explode("shops").alias("shop")).groupBy(F.col("shop.merchant_id").alias("merchant_id")).agg(
-        (F.sum("shop.n") / everything).alias("share"))
-    return stored(links, "merchant-links"), shares
+    rows = students.select(F.col("shops.slot").alias("slots"), F.col("shops.n").alias("counts"),
+                           (1 / (F.col("total") - 1) / everything).alias("factor"))
+    visits = (rows.select("factor", F.explode(F.arrays_zip("slots", "counts")).alias("shop"))
+              .groupBy(F.col("shop.slots").alias("slot"))
+              .agg((F.sum("shop.counts") / everything).alias("share"), F.sum(F.col("shop.counts") * F.col("factor")).alias("same")))
+    named = stored(visits.join(index, visits["slot"] == index["idx"]).select("slot", "merchant_id", "share", "same"),
+                   "merchant-shares")
+    one, other = (named.select(F.col("slot").alias(f"slot_{side}"), F.col("merchant_id").alias(side), "same") for side in "ab")
+    # A purchase is not drawn twice, which the product of a merchant with itself includes.
+    weight = F.col("weight") - F.when(F.col("slot_a") == F.col("slot_b"), F.col("same")).otherwise(0.0)
+    links = (column_products(rows, index.count())
+             .select(F.col("slot").alias("slot_a"), F.explode(F.arrays_zip("slots", "counts")).alias("link"))
+             .select("slot_a", F.col("link.slots").alias("slot_b"), F.col("link.counts").alias("weight"))
+             .join(one, "slot_a").join(other.drop("same"), "slot_b").select("a", "b", weight.alias("weight")))
+    return stored(links, "merchant-links"), named.select("merchant_id", "share")
 
 
 def _between(links: DataFrame, home: DataFrame) -> DataFrame:

@@ -1,11 +1,11 @@
 """Merchant communities on made-up students who shop in one of two groups of merchants."""
 
 import random
-from itertools import combinations
+from itertools import combinations, permutations, product
 
 import pytest
 
-from campuscard.operators import communities
+from campuscard.operators import communities, products
 from campuscard.operators.communities import merchant_communities
 from campuscard.sources.tables import ACCOUNTS_SCHEMA, MERCHANTS_SCHEMA, TRADES_SCHEMA
 
@@ -56,5 +56,27 @@ def test_no_merge_and_no_move_makes_the_grouping_better(spark, monkeypatch, bloc
             assert grouping_quality(purchases, home | {merchant: community}) <= reached + 1e-9
 
 
+def test_links_from_several_bands_of_merchants_match_all_pairs_of_purchases(spark, monkeypatch):
+    monkeypatch.setattr(products, "BAND_CELLS", 36)  # three of the 12 merchants in a band
+    rnd = random.Random(4)
+    shops = "abcdefghijkl"
+    purchases = [(f"s{i % 15}", rnd.choice(shops[i % 5:i % 5 + 6])) for i in range(90)] + [("single", "a")]
+    accounts, merchants, trades = tables(spark, [*purchases, (None, "a"), ("s1", None), ("unknown", "b")],
+                                         [*{a for a, _ in purchases}, "s1", None], [*shops, "a", None])
+    links, shares = communities.shared_student_graph(accounts, merchants, trades)
+    students = {}
+    for a, m in purchases[:-1]:
+        students.setdefault(a, []).append(m)
+    weights = dict.fromkeys(product(shops, shops), 0.0)
+    for bought in students.values():
+        for pair in permutations(bought, 2):
+            weights[pair] += 1 / (len(bought) - 1) / 90
+    found = {(r["a"], r["b"]): r["weight"] for r in links.collect()}
+    assert len(found) == links.count()
+    assert {pair: found.get(pair, 0.0) for pair in weights} == pytest.approx(weights, abs=1e-12)
+    assert {r["merchant_id"]: r["share"] for r in shares.collect()} == pytest.approx(
+        {m: sum(n == m for _, n in purchases[:-1]) / 90 for m in {m for _, m in purchases[:-1]}})
+
+
 def test_no_purchases(spark):
     assert [tuple(r) for r in merchant_communities(*tables(spark, [], ["s"], ["m"])).collect()] == [("m", "m")]
