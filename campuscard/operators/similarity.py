@@ -72,11 +72,14 @@ def _with_norm(entries: DataFrame) -> DataFrame:
                                       lambda acc, v: acc + v * v).alias("norm_sq"))
 
 
-def _dense(slots: pd.Series, counts: pd.Series, columns: dict[int, int]) -> np.ndarray:
-    out = np.zeros((len(slots), max(len(columns), 1)), dtype=np.int64)
-    for row, (s, c) in enumerate(zip(slots, counts)):
-        if len(s):
-            out[row, [columns[int(x)] for x in s]] = np.asarray(c, dtype=np.int64)
+def _joined(arrays: pd.Series) -> np.ndarray:
+    return np.concatenate([np.empty(0, np.int64), *arrays], dtype=np.int64, casting="unsafe")
+
+
+def _dense(slots: pd.Series, counts: pd.Series, used: np.ndarray) -> np.ndarray:
+    """One row per vector, one column per slot of ``used`` (sorted)."""
+    out = np.zeros((len(slots), max(len(used), 1)), dtype=np.int64)
+    out[np.repeat(np.arange(len(slots)), [len(s) for s in slots]), np.searchsorted(used, _joined(slots))] = _joined(counts)
     return out
 
 
@@ -114,10 +117,9 @@ PAIR_SCHEMA = T.StructType([
 
 
 def _squared_distances(queries: pd.DataFrame, refs: pd.DataFrame) -> np.ndarray:
-    used = sorted({int(x) for s in pd.concat([queries["slots"], refs["slots"]]) for x in s})
-    columns = {slot: j for j, slot in enumerate(used)}
-    q = _dense(queries["slots"], queries["counts"], columns)
-    r = _dense(refs["slots"], refs["counts"], columns)
+    used = np.unique(_joined(pd.concat([queries["slots"], refs["slots"]])))
+    q = _dense(queries["slots"], queries["counts"], used)
+    r = _dense(refs["slots"], refs["counts"], used)
     qn = queries["norm_sq"].to_numpy(dtype=np.int64)
     rn = refs["norm_sq"].to_numpy(dtype=np.int64)
     if max(qn.max(initial=0), rn.max(initial=0)) < 2 ** 52:

@@ -1,6 +1,7 @@
 """Nearest students, clusters and the cohort classifier against brute force and held-out data."""
 
 import random
+import time
 import tracemalloc
 
 import numpy as np
@@ -201,3 +202,21 @@ def test_exact_neighbours_for_any_number_of_tiles(spark, tiles):
     for r in sorted(similarity.nearest_neighbours(df, k=4, tile_rows=-(-60 // tiles)).collect(), key=lambda r: r["rank"]):
         found.setdefault(r["account_id"], []).append((r["dist_sq"], r["neighbour_id"]))
     assert found == brute_knn(rows, 4)
+
+
+def test_comparing_long_vectors_takes_less_than_a_plain_pass_over_their_slots():
+    rnd = np.random.default_rng(3)
+    slots = [np.sort(rnd.choice(30_000, 20_000, replace=False)).astype(np.int32) for _ in range(40)]
+    students = pd.DataFrame({"account_id": [f"s{i:02}" for i in range(40)], "slots": slots,
+                             "counts": [np.ones(20_000, np.int64)] * 40, "norm_sq": 20_000})
+    compare, plain = [], []
+    for _ in range(3):
+        start = time.perf_counter()
+        found = similarity._tile_kernel(1)(students, students)
+        compare.append(time.perf_counter() - start)
+        start = time.perf_counter()
+        assert len({int(slot) for some in slots * 2 for slot in some}) == 30_000
+        plain.append(time.perf_counter() - start)
+    assert min(compare) < min(plain)
+    first = found.iloc[0]
+    assert first["dist_sq"] == min(len(np.setxor1d(slots[0], other)) for other in slots[1:])
