@@ -11,12 +11,13 @@
   (``|a - b| >= | |a| - |b| |``).  Pairs are never materialised as rows, a
   task holds two tiles at most, and the per-student merge sees at most k
   rows per tile pair.
-* :func:`approximate_neighbours` -- the same kernel where each tile first
-  meets only its neighbours in a few one-dimensional orderings; students that
-  share a neighbour are then compared until the lists settle.
+* :func:`approximate_neighbours` -- each tile first meets only its neighbours
+  in a few one-dimensional orderings; students that share a neighbour are then
+  compared, many in one group, until the lists settle.  Groups compare in a
+  fixed number of columns and measure only the nearest in full.
 
-Vectors enter in sparse form, ``(account_id, idx, visits)``; tasks densify
-only the slots their two tiles use.  Squared distances are exact integers:
+Vectors enter in sparse form, ``(account_id, idx, visits)``; the exact searches
+densify only the slots their two tiles use.  Squared distances are exact integers:
 dot products run through float64 BLAS only when every squared norm is below
 2**52 (which makes every partial sum exact), else through int64.
 """
@@ -290,20 +291,107 @@ def _projection(j: int) -> F.Column:
         lambda acc, e: acc + e["counts"] * ((F.pmod(F.xxhash64(e["slots"], F.lit(j)), F.lit(2001)) - 1000) / 1000.0))
 
 
-def _met_through_neighbours(best: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
-    """Candidates among students who share a neighbour, with exact distances.
+# Columns in which a group of students is first compared.
+_COLUMNS = 1024
 
-    Around every student meet its listed neighbours and the ``k`` nearest of
-    those that list it, so a student whom many list costs no more than others.
+
+def _columns(used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A column and a sign for every slot: its own column while there are enough, else hashed ones.
+
+    Sums over hashed columns keep squared distances to a few percent, however
+    many merchants there are.
+    """
+    if len(used) <= _COLUMNS:
+        return np.arange(len(used)), np.ones(len(used), dtype=np.int64)
+    mixed = (used.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.int64)
+    return mixed % _COLUMNS, 1 - 2 * (mixed // _COLUMNS % 2)
+
+
+def _group_kernel(k: int, slice_rows: int = 512):
+    """The k nearest of every student within a group (student, slots, counts, norm_sq).
+
+    Students are compared in a bounded number of columns.  Where those are
+    hashed, the 4k that look nearest are compared again in all their slots, so
+    the distances returned are exact.
+    """
+    def kernel(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("student", ignore_index=True)
+        n = len(group)
+        ends = np.cumsum(group["slots"].map(len))
+        codes, used = pd.factorize(_joined(group["slots"]))
+        counts = _joined(group["counts"])
+        norms = group["norm_sq"].to_numpy(dtype=np.int64)
+        columns, signs = _columns(used)
+        exact = len(used) <= _COLUMNS and 4 * n * int(norms.max()) < 2 ** 52
+        vectors = list(zip(np.split(codes, ends[:-1]), np.split(counts, ends[:-1])))
+        folded = np.stack([np.bincount(columns[c], weights=signs[c] * v, minlength=min(len(used), _COLUMNS))
+                           for c, v in vectors])
+        if not exact:  # half the bytes are enough once what all have in common is taken off
+            folded = (folded - folded.mean(axis=0)).astype(np.float32)
+        lengths = (folded * folded).sum(axis=1)
+        keep = min(k if exact else 4 * k, n - 1)
+        # Exact squared distances are whole numbers: a fraction orders ties by student.
+        fraction = (np.arange(n) / n).astype(folded.dtype)
+        visits = np.zeros(len(used), dtype=np.int64)
+        found = []
+        for first in range(0, n if keep else 0, slice_rows):
+            rows = np.arange(first, min(first + slice_rows, n))
+            looks = folded[rows] @ folded.T
+            looks *= -2
+            looks += lengths[rows, None]
+            looks += lengths
+            looks += fraction
+            looks[rows - first, rows] = np.inf
+            near = np.sort(np.argpartition(looks, keep - 1, axis=1)[:, :keep], axis=1)
+            if exact:
+                dist = np.floor(np.take_along_axis(looks, near, axis=1)).astype(np.int64)
+            else:
+                dots = np.empty(near.shape, dtype=np.int64)
+                for i, others in enumerate(near):
+                    mine, amounts = vectors[first + i]
+                    visits[mine] = amounts
+                    slots, amounts = zip(*[vectors[j] for j in others])
+                    shared = visits.take(np.concatenate(slots)) * np.concatenate(amounts)
+                    dots[i] = np.add.reduceat(shared, np.cumsum([0] + [len(c) for c in slots[:-1]]))
+                    visits[mine] = 0
+                dist = norms[rows, None] + norms[near] - 2 * dots
+            order = np.argsort(dist, axis=1, kind="stable")[:, :k]
+            found.append((np.repeat(rows, order.shape[1]), np.take_along_axis(near, order, axis=1).ravel(),
+                          np.take_along_axis(dist, order, axis=1).ravel()))
+        owners, others, dists = (np.concatenate(x) for x in zip(*found)) if found else [np.empty(0, np.int64)] * 3
+        numbers = group["student"].to_numpy(dtype=np.int64)
+        return pd.DataFrame({"student": numbers[owners], "neighbour": numbers[others], "dist_sq": dists})
+    return kernel
+
+
+def _nearest_met(members: DataFrame, vectors: DataFrame, k: int, known: DataFrame | None = None) -> DataFrame:
+    """The k nearest among the students each one meets in its groups, and among those ``known``.
+
+    ``members`` holds (ordering, part, student), one row per student and group.
     """
-    listing = Window.partitionBy("neighbour_id").orderBy("dist_sq", "account_id")
+    met = (members.join(vectors.select("student", "slots", "counts", "norm_sq"), "student")
+           .groupBy("ordering", "part")
+           .applyInPandas(_group_kernel(k), "student long, neighbour long, dist_sq long"))
+    nearest = Window.partitionBy("student").orderBy("dist_sq", "neighbour")
+    return ((met if known is None else met.unionByName(known)).distinct()
+            .withColumn("n", F.row_number().over(nearest)).where(F.col("n") <= k).drop("n")
+            .checkpoint(eager=True))
+
+
+def _around(best: DataFrame, homes: DataFrame, k: int) -> DataFrame:
+    """Groups of students that may be near each other because they share neighbours.
+
+    A group holds the students of one part, their listed neighbours and, for
+    each of them, the ``k`` nearest of those that list it, so a student whom
+    many list costs no more than others.
+    """
+    listing = Window.partitionBy("neighbour").orderBy("dist_sq", "student")
     back = best.withColumn("n", F.row_number().over(listing)).where(F.col("n") <= k)
-    around = (best.select(F.col("account_id").alias("middle"), F.col("neighbour_id").alias("account_id"))
-              .unionByName(back.select(F.col("neighbour_id").alias("middle"), "account_id"))
-              .unionByName(vectors.select(F.col("account_id").alias("middle"), "account_id")).distinct())
-    kernel = _tile_kernel(k)
-    return (around.join(vectors, "account_id").groupBy("middle")
-            .applyInPandas(lambda group: kernel(group, group), NEIGHBOUR_SCHEMA))
+    links = (best.select("student", F.col("neighbour").alias("other"))
+             .unionByName(back.select(F.col("neighbour").alias("student"), F.col("student").alias("other"))))
+    return (links.join(homes, "student").select("part", F.col("other").alias("student"))
+            .unionByName(homes.select("part", "student")).distinct()
+            .withColumn("ordering", F.lit(0)))
 
 
 def approximate_neighbours(long_counts: DataFrame, k: int = 10, tile_rows: int = 2048,
@@ -315,33 +403,38 @@ def approximate_neighbours(long_counts: DataFrame, k: int = 10, tile_rows: int =
     ``tile_rows`` and every tile meets its ``reach`` neighbours on both sides.
     The more tiles there are, the more true neighbours lie outside these
     windows.  Neighbours of a student are mostly near each other, so students
-    that share a neighbour are compared next, over and over until a round
-    changes at most one listed neighbour in a thousand.  Returns
-    (account_id, neighbour_id, dist_sq) with exact distances.
+    that share a neighbour are compared next, an eighth of a tile with all its
+    neighbours at a time, over and over until a round changes at most one
+    listed neighbour in a thousand.  Returns (account_id, neighbour_id,
+    dist_sq) with exact distances.
     """
     spark = long_counts.sparkSession
     shared_dir(spark)
-    vectors = sparse_vectors(long_counts).checkpoint(eager=True)
-
-    def partners(tile):
-        # Tiles past the last one simply have no members; their groups are empty.
-        return F.sequence(F.greatest(tile - reach, F.lit(0)), tile + reach)
-
-    candidates = None
-    for j in range(max(1, orderings)):
-        keyed = vectors.withColumn("_key", _projection(j))
-        ranked = with_position(keyed, [F.col("_key").asc(), F.col("account_id").asc()], "pos", start=0)
-        tiled = (ranked.withColumn("tile", F.floor(F.col("pos") / F.lit(tile_rows)).cast("int"))
-                 .drop("pos", "_key")
-                 .checkpoint(eager=True))
-        found = _tiled_neighbours(tiled, partners, k).select("account_id", "neighbour_id", "dist_sq")
-        candidates = found if candidates is None else candidates.unionByName(found)
-    columns = ["account_id", "neighbour_id", "dist_sq"]
-    best = _best_k(candidates.distinct(), k).select(columns).checkpoint(eager=True)
-    while True:
-        more = best.unionByName(_met_through_neighbours(best, vectors, k)).distinct()
-        better = _best_k(more, k).select(columns).checkpoint(eager=True)
+    ship_package(spark)
+    # Numbers in the order of the ids stand for them until the end.
+    vectors = with_position(sparse_vectors(long_counts).checkpoint(eager=True), ["account_id"], "student", start=0)
+    keys = [f"_key{j}" for j in range(max(1, orderings))]
+    students = (vectors.select("student", "account_id", *[_projection(j).alias(key) for j, key in enumerate(keys)])
+                .checkpoint(eager=True))
+    tiles = max(1, math.ceil(students.count() / tile_rows))
+    last = max(0, tiles - 1 - reach)  # the last window of reach + 1 tiles
+    members = homes = None
+    for j, key in enumerate(keys if last else keys[:1]):
+        ranked = with_position(students.select("student", key), [key, "student"], "pos", start=0)
+        tile = F.floor(F.col("pos") / F.lit(tile_rows))
+        windows = ranked.select("student", F.lit(j).alias("ordering"), F.explode(F.sequence(
+            F.greatest(tile - reach, F.lit(0)), F.least(tile, F.lit(last)))).alias("part"))
+        members = windows if members is None else members.unionByName(windows)
+        if homes is None:
+            homes = ranked.select("student", F.floor(F.col("pos") / F.lit(max(1, tile_rows // 8))).alias("part"))
+    best = _nearest_met(members, vectors, k)
+    while last:  # else all have met
+        better = _nearest_met(_around(best, homes, k), vectors, k, known=best)
         changed = better.exceptAll(best).count()
         best = better
         if changed * 1000 <= best.count():
-            return best
+            break
+    names = students.select("student", "account_id")
+    return (best.join(names, "student")
+            .join(names.select(F.col("student").alias("neighbour"), F.col("account_id").alias("neighbour_id")), "neighbour")
+            .select("account_id", "neighbour_id", "dist_sq"))

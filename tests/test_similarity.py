@@ -94,6 +94,50 @@ def test_approximate_neighbours_keep_their_recall_with_many_tiles(spark, tiles):
     assert sum(r["dist_sq"] <= want[r["account_id"]][-1][0] for r in got) >= 0.9 * 10 * len(want)
 
 
+def test_students_with_many_merchants_are_compared_in_little_memory():
+    rnd = np.random.default_rng(4)
+    slots = [np.sort(rnd.choice(60_000, 100, replace=False)).astype(np.int32) for _ in range(60)]
+    counts = [rnd.integers(1, 9, 100) for _ in slots]
+    # Ten students around each of the 60 patterns, apart in how often they visit.
+    group = pd.DataFrame({"student": np.arange(600), "slots": slots * 10,
+                          "counts": [c + rnd.integers(0, 3, 100) for _ in range(10) for c in counts]})
+    group["norm_sq"] = [int((c * c).sum()) for c in group["counts"]]
+    tracemalloc.start()
+    try:
+        found = similarity._group_kernel(5)(group)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 40_000_000  # all merchants visited would take 28 MB for each copy of the group
+    x = np.zeros((600, 60_000), dtype=np.float32)
+    for i, (s, c) in enumerate(zip(group["slots"], group["counts"])):
+        x[i, s] = c
+    dist = np.array(group["norm_sq"])[:, None] + np.array(group["norm_sq"]) - 2 * (x @ x.T).astype(np.int64)
+    assert (found["dist_sq"] == dist[found["student"], found["neighbour"]]).all()
+    np.fill_diagonal(dist, np.iinfo(np.int64).max)
+    assert (found["dist_sq"].to_numpy().reshape(600, 5) == np.sort(dist, axis=1)[:, :5]).all()
+
+
+def test_students_who_share_neighbours_are_compared_many_at_a_time(spark, monkeypatch):
+    rnd = random.Random(5)
+    rows = [(f"{100000 + s}", slot, v) for s in range(400) for slot in range(12) if (v := rnd.choice([0, 0, 0, 1, 2, 5]))]
+    df = spark.createDataFrame(rows, "account_id string, idx int, visits long")
+    groups = spark.sparkContext.accumulator(0)
+    kernel_of = similarity._group_kernel
+
+    def counting(k):
+        kernel = kernel_of(k)
+
+        def counted(group):
+            groups.add(1)
+            return kernel(group)
+        return counted
+
+    monkeypatch.setattr(similarity, "_group_kernel", counting)
+    similarity.approximate_neighbours(df, k=10, tile_rows=80).collect()
+    assert 0 < groups.value < 400
+
+
 def test_assigning_a_batch_of_busy_students_takes_little_memory():
     slots, counts = np.arange(1000, dtype=np.int32), np.ones(1000, dtype=np.int64)
     batch = pd.DataFrame({"account_id": [f"s{i}" for i in range(4000)], "slots": [slots] * 4000, "counts": [counts] * 4000})
